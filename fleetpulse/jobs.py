@@ -14,7 +14,10 @@ Defaults follow the monthly run: snapshot 2026-09-01, run time
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+import json
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +29,13 @@ from fleetpulse.operators import quality as dq
 from fleetpulse.operators import reports as rep
 from fleetpulse.operators import reviews as rev
 from fleetpulse.operators import scoring as sc
-from fleetpulse.functions.hashing import md5_hash32, row_fingerprint as _fingerprint, split_from_hash
+from fleetpulse.functions.hashing import md5_hash32, row_fingerprint as _fingerprint, seeded_uniform, split_from_hash
+from fleetpulse.ml import explain
+from fleetpulse.ml import matrix as mx
+from fleetpulse.ml import training as tr
 from fleetpulse.operators.common import cut_lineage
 from fleetpulse.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_NAMES, SNAPSHOT_SCHEMA
+from fleetpulse.sources import extract
 from fleetpulse.sources.tables import Tables
 from fleetpulse.warehouse import Warehouse
 
@@ -530,3 +537,260 @@ def review_feedback_capture(spark: SparkSession, data_dir: str,
     accepted = rev.accepted_reviews(reviews, known)
     wh.write_table("predictions/review_rejects", rev.rejected_reviews(reviews, known))
     return wh.write_table("predictions/human_review_feedback", accepted)
+
+
+# ---------------------------------------------------------------------------
+# Extract loading
+# ---------------------------------------------------------------------------
+
+DEFAULT_EXTRACT_DATE = "2027-01-01"
+
+
+def load_snapshot_extract(spark: SparkSession, data_dir: str, batch_id: int = 1,
+                          run_time=DEFAULT_RUN_TIME, snapshot_date=DEFAULT_EXTRACT_DATE,
+                          warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the CSV extract into typed raw rows stamped with batch, load time and
+    snapshot date; rejected lines are set aside with their reason.  The raw table
+    is partitioned by (snapshot_date, load_batch_id), so rerunning a batch
+    replaces exactly its earlier rows."""
+    wh = warehouse or Warehouse.create(spark, data_dir)
+    lines = Tables(spark, data_dir).extract_lines()
+    classified = cut_lineage(extract.classify_lines(lines))
+    rows = extract.load_rows_from(classified, batch_id, _ts(run_time), _date(snapshot_date))
+    rejects = classified.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "reason", F.lit(int(batch_id)).cast("long").alias("load_batch_id"))
+    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_batch_id").parquet(wh.path("raw/extract_rejects")))
+    raw = wh.raw()
+    raw.write(rows)
+    return raw.read().where((F.col("snapshot_date") == F.lit(_date(snapshot_date)))
+                            & (F.col("load_batch_id") == F.lit(int(batch_id))))
+
+
+def extract_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every extract line that cannot be loaded, with its reason."""
+    return extract.parse_errors(Tables(spark, data_dir).extract_lines())
+
+
+def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each extract field that does not convert to its declared column type."""
+    return extract.nonconforming_fields(Tables(spark, data_dir).extract_lines())
+
+
+# ---------------------------------------------------------------------------
+# Models
+# ---------------------------------------------------------------------------
+
+MODEL_PROJECT = "fleet_failure_30d"
+INTENDED_USE = ("Rank fleet, trailer and material-handling assets by 30-day failure risk to "
+                "prioritise maintenance planning and inspections; not a sole basis for "
+                "safety-critical decisions.")
+KNOWN_LIMITATIONS = ("Trained on one monthly snapshot; labels of the newest month are incomplete; "
+                     "safety-critical asset classes need human review of Critical scores.")
+ALGORITHM_RISK = {tr.GBT: "Elevated", tr.LOGISTIC: "Standard", tr.SVM: "Standard", tr.NEURAL_NET: "Standard"}
+
+_FITTED: dict = {}
+
+
+def _data_stamp(data_dir: str) -> str:
+    """Modification stamp of a local data folder (empty for remote paths)."""
+    try:
+        return str(max(os.stat(os.path.join(data_dir, f)).st_mtime_ns for f in os.listdir(data_dir)))
+    except OSError:
+        return ""
+
+
+def trained_model(spark: SparkSession, data_dir: str, algorithm: str, version: str,
+                  snapshot_date=DEFAULT_SNAPSHOT, params: dict | None = None,
+                  eval_split: str = "test") -> tr.TrainedModel:
+    """Fit (or reuse, within this Spark application) a model on the features of S.
+
+    Fitting is deterministic for the same data, parameters and seed, so a
+    model fitted earlier in the same application is reused under the new
+    version name."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _data_stamp(data_dir),
+           str(_date(snapshot_date)), algorithm, json.dumps(params or {}, sort_keys=True), eval_split)
+    if key not in _FITTED:
+        features = feature_table(spark, data_dir, snapshot_date)
+        _FITTED[key] = tr.train(features, algorithm, version, params, eval_split=eval_split)
+    return dataclasses.replace(_FITTED[key], version=version)
+
+
+def _model_card_row(trained: tr.TrainedModel, snapshot_date, run_time) -> tuple:
+    summary = (f"train_rows={trained.train_rows} test_rows={trained.test_rows} "
+               f"snapshot_date={_date(snapshot_date).isoformat()} split=md5_hash_70_15_15")
+    return (MODEL_PROJECT, trained.version, trained.algorithm, summary,
+            tr.hyperparameters_json(trained), tr.metrics_json(trained), INTENDED_USE,
+            KNOWN_LIMITATIONS, _ts(run_time), None, ALGORITHM_RISK.get(trained.algorithm, "Standard"))
+
+
+def register_model(spark: SparkSession, wh: Warehouse, trained: tr.TrainedModel, snapshot_date,
+                   run_time) -> DataFrame:
+    """Save the fitted pipeline under its version and append its model card."""
+    trained.model.write().overwrite().save(wh.model_path(trained.version))
+    if trained.coefficients is not None:
+        coef = spark.createDataFrame(sorted(trained.coefficients.items()), "input_name string, coefficient double")
+        coef.coalesce(1).write.mode("overwrite").parquet(wh.model_path(trained.version) + "_coefficients")
+    schema = "project_name string, model_version string, algorithm string, training_data_summary string, " \
+             "hyperparameters string, performance_metrics string, intended_use string, " \
+             "known_limitations string, trained_at timestamp, approved_by string, risk_classification string"
+    card = spark.createDataFrame([_model_card_row(trained, snapshot_date, run_time)], schema)
+    return wh.model_cards().append(card, f"{trained.version}-{_ts(run_time).isoformat()}")
+
+
+def _quality_row(spark: SparkSession, trained: tr.TrainedModel) -> DataFrame:
+    m = trained.metrics
+    return spark.createDataFrame(
+        [(trained.version, trained.algorithm, trained.train_rows, trained.test_rows,
+          m.get("auc"), m.get("accuracy"), m.get("precision"), m.get("recall"))],
+        "model_version string, algorithm string, train_rows long, test_rows long, auc double, "
+        "accuracy double, precision double, recall double")
+
+
+def _train_job(spark, data_dir, algorithm, version, snapshot_date, run_time, warehouse, params=None):
+    wh = warehouse or Warehouse.create(spark, data_dir)
+    trained = trained_model(spark, data_dir, algorithm, version, snapshot_date, params)
+    register_model(spark, wh, trained, snapshot_date, run_time)
+    return _quality_row(spark, trained)
+
+
+def train_failure_model(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
+                        version: str = "gbt_v1", run_time=DEFAULT_RUN_TIME,
+                        warehouse: Warehouse | None = None) -> DataFrame:
+    """Fit the main boosted-tree model, save it, record its card, report test quality."""
+    return _train_job(spark, data_dir, tr.GBT, version, snapshot_date, run_time, warehouse)
+
+
+def train_challenger_logistic(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
+                              version: str = "logit_v1", run_time=DEFAULT_RUN_TIME,
+                              warehouse: Warehouse | None = None) -> DataFrame:
+    """Fit the L2 logistic challenger (coefficients kept per input), report test quality."""
+    return _train_job(spark, data_dir, tr.LOGISTIC, version, snapshot_date, run_time, warehouse)
+
+
+def train_svm(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
+              version: str = "svm_v1", run_time=DEFAULT_RUN_TIME,
+              warehouse: Warehouse | None = None) -> DataFrame:
+    """Fit a linear SVM with margin calibration, report test quality."""
+    return _train_job(spark, data_dir, tr.SVM, version, snapshot_date, run_time, warehouse)
+
+
+def train_neural_net(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
+                     version: str = "mlp_v1", run_time=DEFAULT_RUN_TIME,
+                     warehouse: Warehouse | None = None) -> DataFrame:
+    """Fit a small feed-forward network on standardised inputs, report test quality."""
+    return _train_job(spark, data_dir, tr.NEURAL_NET, version, snapshot_date, run_time, warehouse)
+
+
+def model_card_record(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
+                      version: str = "gbt_v1", run_time=DEFAULT_RUN_TIME,
+                      warehouse: Warehouse | None = None) -> DataFrame:
+    """Train the main model and return the governance card appended for it."""
+    wh = warehouse or Warehouse.create(spark, data_dir)
+    trained = trained_model(spark, data_dir, tr.GBT, version, snapshot_date)
+    return register_model(spark, wh, trained, snapshot_date, run_time)
+
+
+def training_matrix(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT) -> DataFrame:
+    """Labelled feature rows as (asset_id, data_split, label, features array)."""
+    return mx.training_matrix(feature_table(spark, data_dir, snapshot_date))
+
+
+def random_holdout(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
+                   seed: int = 42, fraction: float = 0.15) -> DataFrame:
+    """Seeded 15% holdout decided only by (asset_id, seed)."""
+    f = feature_table(spark, data_dir, snapshot_date)
+    return f.select("asset_id", (seeded_uniform(F.col("asset_id"), seed) < F.lit(fraction)).alias("is_holdout"))
+
+
+def retrain_model(spark: SparkSession, data_dir: str, previous_snapshot="2026-10-01",
+                  snapshot_date="2026-11-01", version: str = "gbt_retrained",
+                  run_time=DEFAULT_RUN_TIME, warehouse: Warehouse | None = None) -> DataFrame:
+    """Refit the main model on the newest labelled snapshot under a new version
+    and compare it with the previous month's model on the same test rows."""
+    wh = warehouse or Warehouse.create(spark, data_dir)
+    previous = trained_model(spark, data_dir, tr.GBT, f"{version}_previous", previous_snapshot)
+    current = trained_model(spark, data_dir, tr.GBT, version, snapshot_date)
+    register_model(spark, wh, current, snapshot_date, run_time)
+    test = mx.labelled(feature_table(spark, data_dir, snapshot_date)).where(F.col("data_split") == "test")
+    test = cut_lineage(test)
+    rows = []
+    for label, m in (("previous", previous), ("current", current)):
+        scored = tr.score(m.model, test, m.numeric_inputs).select("label", "p").cache()
+        n = scored.count()
+        metrics = tr.evaluate(scored)
+        scored.unpersist()
+        rows.append((label, n, metrics["auc"], metrics["recall"]))
+    return spark.createDataFrame(rows, "model_version string, test_rows long, auc double, recall double")
+
+
+def tune_boosted_trees(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
+                       depths=(4, 6), trees=(100, 300), version: str = "gbt_tuned",
+                       run_time=DEFAULT_RUN_TIME, warehouse: Warehouse | None = None) -> DataFrame:
+    """Grid search over depth and tree count, chosen by validation AUC (ties to
+    fewer trees, then lower depth); the chosen model is saved with its card."""
+    wh = warehouse or Warehouse.create(spark, data_dir)
+    results = []
+    for depth in depths:
+        for n in trees:
+            params = {"max_depth": depth, "n_estimators": n}
+            m = trained_model(spark, data_dir, tr.GBT, f"{version}_d{depth}_t{n}", snapshot_date,
+                              params, eval_split="validation")
+            results.append((depth, n, m))
+    best = max(results, key=lambda r: (r[2].metrics["auc"] if r[2].metrics["auc"] is not None else -1.0,
+                                       -r[1], -r[0]))
+    register_model(spark, wh, dataclasses.replace(best[2], version=version), snapshot_date, run_time)
+    rows = [(d, n, m.test_rows, m.metrics["auc"], (d, n) == (best[0], best[1])) for d, n, m in results]
+    return spark.createDataFrame(
+        rows, "max_depth int, n_trees int, validation_rows long, validation_auc double, chosen boolean")
+
+
+def holdout_comparison(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT) -> DataFrame:
+    """Main model and challenger side by side on held-out test assets only."""
+    main = trained_model(spark, data_dir, tr.GBT, "main", snapshot_date)
+    challenger = trained_model(spark, data_dir, tr.LOGISTIC, "challenger", snapshot_date)
+    test = cut_lineage(mx.labelled(feature_table(spark, data_dir, snapshot_date))
+                       .where(F.col("data_split") == "test"))
+    out = None
+    for name, m in (("main", main), ("challenger", challenger)):
+        scored = tr.score(m.model, test, m.numeric_inputs).select(
+            F.lit(name).alias("model_version"),
+            F.bround(F.col("p"), 0).cast("smallint").alias("predicted_class"),
+            F.col("failure_within_30d").alias("actual_failure_within_30d"))
+        out = scored if out is None else out.unionByName(scored)
+    return rep.classification_quality(out, "model_version")
+
+
+def _model_scores(spark, data_dir, snapshot_date, version, run_time):
+    trained = trained_model(spark, data_dir, tr.GBT, version, snapshot_date)
+    features = feature_table(spark, data_dir, snapshot_date)
+    scored = tr.score(trained.model, features, trained.numeric_inputs)
+    return trained, sc.assign_scores(scored, "p", version, _ts(run_time))
+
+
+def score_fleet(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
+                version: str = "gbt_v1", run_time=DEFAULT_RUN_TIME,
+                warehouse: Warehouse | None = None) -> DataFrame:
+    """Score every feature row with model ``version``, assign class and tier, and
+    upsert into the score table (a new version, switched after success)."""
+    wh = warehouse or Warehouse.create(spark, data_dir)
+    trained, new = _model_scores(spark, data_dir, snapshot_date, version, run_time)
+    trained.model.write().overwrite().save(wh.model_path(version))
+    new = cut_lineage(new)
+    sc.assert_unique_keys(new)
+    scores = wh.scores()
+    return scores.write(sc.upsert_scores(scores.read(), new))
+
+
+def top_contributing_feature(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
+                             warehouse: Warehouse | None = None) -> DataFrame:
+    """Per feature row, the input that pushes the logistic score up the most
+    (coefficient x (value - train mean)); the names are written into the score
+    table's top_contributing_feature column."""
+    wh = warehouse or Warehouse.create(spark, data_dir)
+    m = trained_model(spark, data_dir, tr.LOGISTIC, "challenger", snapshot_date)
+    features = feature_table(spark, data_dir, snapshot_date)
+    tops = explain.top_contributions(features, m)
+    scores = wh.scores()
+    scores.write(explain.with_top_feature(scores.read(), tops))
+    return tops

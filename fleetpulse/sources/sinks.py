@@ -153,20 +153,20 @@ class VersionedTable:
 
 
 class PartitionedTable:
-    """A snapshot table partitioned by ``snapshot_date``."""
+    """A snapshot table partitioned by ``snapshot_date`` (and optionally more keys)."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 partition_col: str = "snapshot_date"):
+                 partition_cols: list[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.partition_col = partition_col
+        self.partition_cols = partition_cols or ["snapshot_date"]
 
     def write(self, df: DataFrame) -> None:
         """Replace only the partitions present in ``df``."""
         (df.select(*self.schema.names).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_col).parquet(self.path))
+         .partitionBy(*self.partition_cols).parquet(self.path))
 
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.path):

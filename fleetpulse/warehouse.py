@@ -74,7 +74,8 @@ class Warehouse:
 
     # --- partitioned tables -----------------------------------------------
     def raw(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path("raw/fleet_health_snapshot"), S.SNAPSHOT_SCHEMA)
+        return PartitionedTable(self.spark, self.path("raw/fleet_health_snapshot"), S.SNAPSHOT_SCHEMA,
+                                ["snapshot_date", "load_batch_id"])
 
     def curated(self) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path("curated/fleet_health"), S.SNAPSHOT_SCHEMA)
