@@ -42,6 +42,7 @@ def with_exact_ratio(df: DataFrame, out: str, num: str, den: str, places: int,
     df = df.withColumn(r, F.abs(F.col(n)) - F.col(q).cast(_INT38) * F.abs(F.col(d)))
     magnitude = F.col(q) + F.when(F.lit(2) * F.col(r) >= F.abs(F.col(d)), 1).otherwise(0)
     signed = F.when((F.col(n) < 0) != (F.col(d) < 0), -magnitude).otherwise(magnitude)
-    value = (signed.cast(_INT38) * F.lit(10 ** -places if places else 1).cast(
-        T.DecimalType(places + 1, places))).cast(T.DecimalType(precision, places))
+    # decimal(36-k,0) * decimal(k+1,k) has precision 38 and keeps all k places
+    unit = F.lit(10 ** -places if places else 1).cast(T.DecimalType(places + 1, places))
+    value = (signed.cast(T.DecimalType(36 - places, 0)) * unit).cast(T.DecimalType(precision, places))
     return df.withColumn(out, value).drop(n, d, q, r)

@@ -36,7 +36,8 @@ from fleetpulse.ml import training as tr
 from fleetpulse.operators.common import cut_lineage
 from fleetpulse.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_NAMES, SNAPSHOT_SCHEMA
 from fleetpulse.sources import extract
-from fleetpulse.sources.tables import Tables
+from fleetpulse.plans import catalog, refresh
+from fleetpulse.sources.tables import Tables, table_path
 from fleetpulse.warehouse import Warehouse
 
 DEFAULT_SNAPSHOT = "2026-09-01"
@@ -794,3 +795,46 @@ def top_contributing_feature(spark: SparkSession, data_dir: str, snapshot_date=D
     scores = wh.scores()
     scores.write(explain.with_top_feature(scores.read(), tops))
     return tops
+
+
+# ---------------------------------------------------------------------------
+# Whole-pipeline plans
+# ---------------------------------------------------------------------------
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_EXTRACT_DATE,
+                       run_time=DEFAULT_RUN_TIME, batch_id: int = 1,
+                       warehouse: Warehouse | None = None) -> DataFrame:
+    """The monthly run on the new extract: load, check, curate, build features,
+    train, score and upsert, check drift and log the distribution.  Restartable:
+    rerunning with the same warehouse and run time resumes at the first
+    unfinished stage.  Returns (stage, row_count)."""
+    wh = warehouse or Warehouse.create(spark, data_dir)
+    return refresh.monthly_refresh(spark, data_dir, wh, _date(snapshot_date), _ts(run_time), batch_id)
+
+
+def publish_layers(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
+                   run_time=DEFAULT_RUN_TIME, warehouse: Warehouse | None = None) -> DataFrame:
+    """Register the layers' tables and the bi views in the catalog, described."""
+    wh = warehouse or Warehouse.create(spark, data_dir)
+    curate_snapshot(spark, data_dir, snapshot_date, run_time, wh)
+    build_feature_table(spark, data_dir, snapshot_date, "v1", wh)
+    src = lambda name: table_path(data_dir, name)
+    tables = {
+        ("raw", "fleet_health_snapshot"): (src("fleet_snapshot"), "Raw monthly fleet-health rows as landed"),
+        ("raw", "extract_lines"): (src("extract_lines"), "Received CSV extract, one row per line"),
+        ("curated", "dim_asset_type"): (src("asset_type_dim"), "Asset type to asset class"),
+        ("curated", "fleet_health"): (wh.path("curated/fleet_health"), "Validated snapshot rows"),
+        ("features", "fleet_health_features_v1"): (wh.path("features/fleet_health_features/version=v1"),
+                                                   "Feature table version v1"),
+        ("models", "model_card"): (src("model_cards"), "Governance cards of trained models"),
+        ("predictions", "fleet_failure_scores"): (src("fleet_scores"), "Current failure score per asset"),
+        ("predictions", "human_review_feedback"): (src("review_feedback"), "Reviewer overrides"),
+        ("monitoring", "dq_quarantine"): (wh.path("monitoring/dq_quarantine"), "Quality violations"),
+        ("monitoring", "feature_baseline"): (src("feature_baseline"), "Baseline means of drift features"),
+        ("monitoring", "feature_drift_log"): (src("drift_log"), "Drift checks"),
+        ("monitoring", "prediction_distribution_log"): (src("distribution_log"), "Tier distribution logs"),
+    }
+    # the quarantine log is the given history plus this run's appends
+    wh.write_table("monitoring/dq_quarantine_all", wh.quarantine_log().read())
+    tables[("monitoring", "dq_quarantine")] = (wh.path("monitoring/dq_quarantine_all"), "Quality violations")
+    return catalog.publish(spark, wh.root, tables)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetpulse.functions.numeric import with_exact_ratio
 from fleetpulse.operators.common import bounded_broadcast
 
 MEAN_TYPE = T.DecimalType(24, 12)
@@ -21,18 +22,27 @@ PROFILE_FEATURES = ["active_fault_code_count", "days_since_last_maintenance",
                     "unscheduled_repair_count_last_12m", "brake_wear_pct", "vibration_index"]
 
 
-def _decimal_mean(col: str) -> F.Column:
-    return F.round(F.avg(F.col(col).cast(T.DecimalType(20, 6))), 12).cast(MEAN_TYPE)
+def _scale_of(df: DataFrame, col: str) -> int:
+    t = df.schema[col].dataType
+    return t.scale if isinstance(t, T.DecimalType) else 0
 
 
 def feature_means(features: DataFrame, names: list[str], group_cols: list[str] | None = None,
                   all_groups: DataFrame | None = None) -> DataFrame:
     """(group..., feature_name, current_mean) for each name; NULL for names
     that are not columns of ``features``.  ``all_groups`` lists groups to keep
-    even when ``features`` has no rows for them."""
+    even when ``features`` has no rows for them.
+
+    Means are exact: one aggregate takes each feature's decimal sum and count,
+    and the quotient is rounded half away from zero to 12 places with integer
+    arithmetic (Spark's decimal ``avg`` keeps fewer places)."""
     group_cols = group_cols or []
     present = [n for n in names if n in features.columns]
-    aggs = [_decimal_mean(n).alias(f"m_{i}") for i, n in enumerate(present)]
+    aggs = []
+    for i, n in enumerate(present):
+        scale = _scale_of(features, n)
+        aggs.append(F.sum(F.col(n).cast(T.DecimalType(38, scale))).alias(f"s_{i}"))
+        aggs.append(F.count(n).cast("long").alias(f"c_{i}"))
     if group_cols:
         wide = features.groupBy(*group_cols).agg(*aggs) if aggs else \
             features.select(*group_cols).distinct()
@@ -40,10 +50,12 @@ def feature_means(features: DataFrame, names: list[str], group_cols: list[str] |
             wide = all_groups.select(*group_cols).distinct().join(wide, group_cols, "left")
     else:
         wide = features.agg(*aggs) if aggs else features.sparkSession.range(1).drop("id")
+    for i, n in enumerate(present):
+        wide = with_exact_ratio(wide, f"m_{i}", f"s_{i}", f"c_{i}", 12, _scale_of(features, n), 0, 24)
     entries = []
     for n in names:
         value = F.col(f"m_{present.index(n)}") if n in present else F.lit(None).cast(MEAN_TYPE)
-        entries.append(F.struct(F.lit(n).alias("feature_name"), value.alias("current_mean")))
+        entries.append(F.struct(F.lit(n).alias("feature_name"), value.cast(MEAN_TYPE).alias("current_mean")))
     return wide.select(*group_cols, F.inline(F.array(*entries)))
 
 

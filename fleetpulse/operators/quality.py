@@ -71,8 +71,9 @@ def duplicate_id_violations(rows: DataFrame) -> DataFrame:
                     F.lit("count>1").alias("detail")))
 
 
-def row_rule_violations(rows: DataFrame, dim: DataFrame) -> DataFrame:
-    """The three row rules in one pass over ``rows``."""
+def row_rule_violations(rows: DataFrame, dim: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The three row rules in one pass over ``rows``; ``carry`` columns are kept
+    after ``asset_id`` on each violation row."""
     marked = with_known_type(rows, dim)
     u = F.col("utilization_rate_pct")
     checks = F.array(
@@ -87,8 +88,8 @@ def row_rule_violations(rows: DataFrame, dim: DataFrame) -> DataFrame:
                         F.col("asset_type").alias("detail"))),
     )
     found = F.filter(checks, lambda x: x.isNotNull())
-    return (marked.select("asset_id", F.inline(found))
-            .select(*VIOLATION_COLUMNS))
+    return (marked.select("asset_id", *carry, F.inline(found))
+            .select("asset_id", *carry, "rule_violated", "detail"))
 
 
 def quality_violations(rows: DataFrame, dim: DataFrame) -> DataFrame:

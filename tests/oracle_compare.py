@@ -1,0 +1,80 @@
+"""Compare a Spark job's result with DuckDB reference SQL over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = ["fleet_snapshot", "extract_lines", "asset_type_dim", "quarantine_log", "fleet_scores",
+          "review_feedback", "feature_baseline", "drift_log", "model_cards", "distribution_log"]
+
+
+def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return str(v.normalize()) if v == v else "nan"
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def normalize(rows) -> list[tuple]:
+    out = [tuple(_norm(x) for x in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def spark_rows(df) -> list[tuple]:
+    return normalize([tuple(r) for r in df.collect()])
+
+
+def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+    res = con.execute(sql)
+    cols = [d[0] for d in res.description]
+    return cols, normalize(res.fetchall())
+
+
+def compare(df, con, sql: str, float_tol: float = 0.0) -> str | None:
+    """None when equal, else a short description of the first difference."""
+    cols, expected = duck_rows(con, sql)
+    if [c.lower() for c in cols] != [c.lower() for c in df.columns]:
+        return f"columns differ: {df.columns} vs {cols}"
+    got = spark_rows(df)
+    if len(got) != len(expected):
+        return f"row counts differ: spark {len(got)} vs sql {len(expected)}"
+    for g, e in zip(got, expected):
+        if g != e:
+            if float_tol and all(_close(a, b, float_tol) for a, b in zip(g, e)):
+                continue
+            return f"first differing row: spark {g} vs sql {e}"
+    return None
+
+
+def _close(a, b, tol):
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol
+    return a == b
