@@ -115,6 +115,8 @@ def train(features: DataFrame, algorithm: str, version: str, params: dict | None
           seed: int = 42, eval_split: str = "test") -> TrainedModel:
     """Fit ``algorithm`` on labelled train rows and evaluate on ``eval_split`` rows."""
     params = dict(params or {})
+    if algorithm == GBT:
+        params = {**DEFAULT_GBT_PARAMS, **params}
     prep, numeric, _ = fit_preparation(features)
     rows = labelled(features)
     train_in = prep.transform(numeric_inputs(rows.where(F.col("data_split") == "train"), numeric))
