@@ -42,15 +42,18 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     """Strip CR and BOM, drop ignored lines, and split the rest into raw fields.
 
     Adds ``text`` (cleaned line), ``fields`` (array of raw field texts, NULL
-    when the quoting is malformed)."""
-    text = F.regexp_replace(F.regexp_replace(F.col("line"), "\r$", ""), "^﻿", "")
+    when the quoting is malformed) and ``_texts`` (the fields unquoted).  Two native regex passes: one captures the
+    fields, one checks that the field pattern covers the whole line."""
+    text = F.regexp_replace(F.regexp_replace(F.col("line"), "\r$", ""), "^\ufeff", "")
     cleaned = lines.withColumn("text", text)
     kept = cleaned.where(~((F.trim(F.col("text")) == "") | F.col("text").startswith("#")))
     prefixed = F.concat(F.lit(","), F.col("text"))
-    pieces = F.regexp_extract_all(prefixed, F.lit(_FIELD), 0)
-    whole = F.array_join(pieces, "") == prefixed
-    fields = F.transform(pieces, lambda p: F.substring(p, 2, 1 << 30))
-    return kept.withColumn("fields", F.when(whole, fields))
+    fields = F.regexp_extract_all(prefixed, F.lit(_FIELD), 1)
+    whole = F.regexp_replace(prefixed, _FIELD, "") == F.lit("")
+    # unquote every field once per line, before the per-file header join, so
+    # per-column checks index this array instead of re-parsing the line
+    return (kept.withColumn("fields", F.when(whole, fields))
+            .withColumn("_texts", F.transform(F.col("fields"), _unquoted)))
 
 
 def _unquoted(raw: Column) -> Column:
@@ -59,11 +62,11 @@ def _unquoted(raw: Column) -> Column:
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(raw)
 
 
-def _field_value(text: Column, quoted: Column, raw_empty: Column, dtype: T.DataType):
-    """(typed value, ok flag) of one field given its unquoted text."""
-    empty_unquoted = (~quoted) & raw_empty
+def _field_value(raw: Column, text: Column, dtype: T.DataType):
+    """(typed value, ok flag, unquoted text) of one field, given its raw and unquoted text."""
+    empty_unquoted = raw == F.lit("")
     if isinstance(dtype, T.StringType):
-        return F.when(empty_unquoted, F.lit(None).cast("string")).otherwise(text), F.lit(True)
+        return F.when(empty_unquoted, F.lit(None).cast("string")).otherwise(text), F.lit(True), text
     if isinstance(dtype, (T.IntegerType, T.ShortType, T.LongType)):
         pattern = _INTEGER
     elif isinstance(dtype, T.DecimalType):
@@ -74,50 +77,51 @@ def _field_value(text: Column, quoted: Column, raw_empty: Column, dtype: T.DataT
         raise TypeError(f"unsupported column type {dtype}")
     converted = F.when(text.rlike(pattern), text.try_cast(dtype))
     ok = empty_unquoted | converted.isNotNull()
-    return converted, ok
+    return converted, ok, text
 
 
 def _file_headers(clean: DataFrame) -> DataFrame:
     """One row per file: whether line 1 names the 45 source columns in order."""
     expected = F.array(*[F.lit(n) for n in SOURCE_NAMES])
-    header_ok = F.coalesce(F.transform(F.col("fields"), _unquoted) == expected, F.lit(False))
+    header_ok = F.coalesce(F.col("_texts") == expected, F.lit(False))
     files = clean.select("file_name").distinct()
     heads = clean.where(F.col("line_no") == 1).select("file_name", header_ok.alias("_header_ok"))
     return (files.join(heads, "file_name", "left")
             .select("file_name", F.coalesce(F.col("_header_ok"), F.lit(False)).alias("_header_ok")))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every non-ignored line with its typed values, per-field checks and reason.
-
-    ``reason`` is NULL for a valid data line and for a good header line."""
+def _with_headers(lines: DataFrame) -> DataFrame:
     clean = clean_lines(lines)
     headers = bounded_broadcast(_file_headers(clean))
-    j = clean.join(headers, "file_name", "left")
     n_fields = F.size(F.col("fields"))
     good_shape = F.col("fields").isNotNull() & (n_fields == len(SOURCE_COLUMNS))
-    # unquote once per line; per-column expressions then read array elements
-    staged = (j.withColumn("_good_shape", good_shape)
-              .withColumn("_texts", F.when(F.col("_good_shape"), F.transform(F.col("fields"), _unquoted)))
-              .withColumn("_quoted", F.when(F.col("_good_shape"),
-                                            F.transform(F.col("fields"), lambda x: x.startswith('"'))))
-              .withColumn("_empty", F.when(F.col("_good_shape"),
-                                           F.transform(F.col("fields"), lambda x: x == ""))))
-    parsed, checks = [], []
+    return clean.join(headers, "file_name", "left").withColumn("_good_shape", good_shape)
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every non-ignored line with its typed values and reason.
+
+    ``reason`` is NULL for a valid data line and for a good header line.  All
+    per-field work is plain column expressions in one projection (shared
+    sub-expressions are evaluated once)."""
+    staged = _with_headers(lines)
+    parsed, oks = [], []
     for i, (name, dtype) in enumerate(SOURCE_COLUMNS):
-        text = F.col("_texts")[i]
-        value, ok = _field_value(text, F.col("_quoted")[i], F.col("_empty")[i], dtype)
+        value, ok, _ = _field_value(F.col("fields")[i], F.col("_texts")[i], dtype)
         parsed.append(value.alias(name))
-        checks.append(F.struct(F.lit(name).alias("column_name"), text.alias("raw_value"), ok.alias("ok")))
-    typed = (staged.withColumn("_values", F.when(F.col("_good_shape"), F.struct(*parsed)))
-             .withColumn("_checks", F.when(F.col("_good_shape"), F.array(*checks))))
-    all_ok = F.forall(F.col("_checks"), lambda c: c["ok"])
+        oks.append(ok)
+    all_ok = oks[0]
+    for ok in oks[1:]:
+        all_ok = all_ok & ok
     is_header = F.col("line_no") == 1
     reason = (F.when(~F.col("_header_ok"), F.lit(BAD_HEADER))
               .when(is_header, F.lit(None).cast("string"))
               .when(~F.col("_good_shape"), F.lit(FIELD_COUNT))
               .when(~all_ok, F.lit(BAD_VALUE)))
-    return typed.withColumn("reason", reason)
+    return staged.select(
+        "file_name", "line_no", "_header_ok", "_good_shape",
+        F.when(F.col("_good_shape"), F.struct(*parsed)).alias("_values"),
+        reason.alias("reason"))
 
 
 def parse_errors(lines: DataFrame) -> DataFrame:
@@ -144,8 +148,14 @@ def load_rows_from(c: DataFrame, batch_id: int, loaded_at, snapshot_date) -> Dat
 def nonconforming_fields(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, column_name, raw_value) for each field that fails
     conversion on 45-field data lines of correctly headed files."""
-    c = classify_lines(lines)
-    rows = c.where(F.col("_header_ok") & (F.col("line_no") != 1) & F.col("_good_shape"))
-    bad = F.filter(F.col("_checks"), lambda x: ~x["ok"])
+    staged = _with_headers(lines)
+    rows = staged.where(F.col("_header_ok") & (F.col("line_no") != 1) & F.col("_good_shape"))
+    checks = []
+    for i, (name, dtype) in enumerate(SOURCE_COLUMNS):
+        if isinstance(dtype, T.StringType):
+            continue
+        _, ok, text = _field_value(F.col("fields")[i], F.col("_texts")[i], dtype)
+        checks.append(F.when(~ok, F.struct(F.lit(name).alias("column_name"), text.alias("raw_value"))))
+    bad = F.filter(F.array(*checks), lambda x: x.isNotNull())
     return (rows.select("file_name", "line_no", F.inline(bad))
             .select("file_name", "line_no", "column_name", "raw_value"))
