@@ -125,10 +125,13 @@ def run_quality_checks(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT
 # Curation and raw-row maintenance
 # ---------------------------------------------------------------------------
 
-def curated_snapshot(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT) -> DataFrame:
-    """C(S): validated rows of snapshot S against the quarantine history (no writes)."""
+def curated_snapshot(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
+                     columns: list[str] | None = None) -> DataFrame:
+    """C(S): validated rows of snapshot S against the quarantine history (no
+    writes), limited to ``columns`` when given."""
     t = Tables(spark, data_dir)
-    return cur.curated_rows(t.snapshot_rows(_date(snapshot_date)), t.asset_type_dim(), t.quarantine_log())
+    return cur.curated_rows(t.snapshot_rows(_date(snapshot_date)), t.asset_type_dim(), t.quarantine_log(),
+                            columns)
 
 
 def curate_snapshot(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
@@ -196,19 +199,21 @@ def dimension_seed(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
 def asset_class_enrichment(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT) -> DataFrame:
     """Each curated asset with the class of its exact asset type."""
     t = Tables(spark, data_dir)
-    c = curated_snapshot(spark, data_dir, snapshot_date)
-    return feat.enrich_asset_class(c.select("asset_id", "asset_type"), t.asset_type_dim()) \
+    c = curated_snapshot(spark, data_dir, snapshot_date, ["asset_id", "asset_type"])
+    return feat.enrich_asset_class(c, t.asset_type_dim()) \
         .select("asset_id", "asset_type", "asset_class")
 
 
 def flag_encoding(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT) -> DataFrame:
     """Recall and critical-fault flags as 0/1 integers (exactly 'Y' is 1)."""
-    c = curated_snapshot(spark, data_dir, snapshot_date)
+    c = curated_snapshot(spark, data_dir, snapshot_date,
+                         ["asset_id", "open_recall_flag", "critical_fault_code_flag"])
     return feat.encode_flags(c).select("asset_id", "open_recall_flag_num", "critical_fault_flag_num")
 
 
 def _ratio_job(spark, data_dir, snapshot_date, name):
-    c = curated_snapshot(spark, data_dir, snapshot_date)
+    num, den = next((r[1], r[3]) for r in feat.RATIO_FEATURES if r[0] == name)
+    c = curated_snapshot(spark, data_dir, snapshot_date, ["asset_id", num, den])
     return feat.add_ratios(c, [name]).select("asset_id", name)
 
 
@@ -234,8 +239,9 @@ def fault_codes_per_age_year(spark: SparkSession, data_dir: str, snapshot_date=D
 
 def fault_code_zscore(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT) -> DataFrame:
     """Fault-code count standardised within asset type (sample deviation)."""
-    c = curated_snapshot(spark, data_dir, snapshot_date)
-    z = feat.cohort_zscore(c.select("asset_id", "asset_type", "snapshot_date", "active_fault_code_count"),
+    c = curated_snapshot(spark, data_dir, snapshot_date,
+                         ["asset_id", "asset_type", "snapshot_date", "active_fault_code_count"])
+    z = feat.cohort_zscore(c,
                            "active_fault_code_count", ["snapshot_date", "asset_type"],
                            "fault_codes_z_within_type")
     return z.select("asset_id", "asset_type", "fault_codes_z_within_type")
@@ -243,26 +249,35 @@ def fault_code_zscore(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_
 
 def maintenance_recency_quintile(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT) -> DataFrame:
     """Exact quintile of days since maintenance (1 = longest), ties by id."""
-    c = curated_snapshot(spark, data_dir, snapshot_date).select(
-        "asset_id", "snapshot_date", "days_since_last_maintenance")
+    c = curated_snapshot(spark, data_dir, snapshot_date,
+                         ["asset_id", "snapshot_date", "days_since_last_maintenance"])
     return feat.recency_quintile(c, exact=True).select(
         "asset_id", "days_since_last_maintenance", "maintenance_recency_quintile")
 
 
 def approx_recency_quintile(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT) -> DataFrame:
     """Recency quintile from sampled bucket edges: map-only, bounded rank error."""
-    c = curated_snapshot(spark, data_dir, snapshot_date).select(
-        "asset_id", "days_since_last_maintenance")
+    c = curated_snapshot(spark, data_dir, snapshot_date, ["asset_id", "days_since_last_maintenance"])
     return feat.recency_quintile(cut_lineage(c), exact=False).select(
         "asset_id", "days_since_last_maintenance", "maintenance_recency_quintile")
 
 
-def feature_table(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
+                  needed: set[str] | None = None) -> DataFrame:
     """The feature table for one snapshot (no writes); curated rows are
-    checkpointed once since the features reuse them several times."""
+    checkpointed once since the features reuse them several times.  ``needed``
+    limits the derived columns computed."""
     t = Tables(spark, data_dir)
-    c = cut_lineage(curated_snapshot(spark, data_dir, snapshot_date))
-    return feat.build_features(c, t.asset_type_dim())
+    c = curated_snapshot(spark, data_dir, snapshot_date)
+    if needed is None or needed & {"fault_codes_z_within_type", "maintenance_recency_quintile"}:
+        c = cut_lineage(c)
+    return feat.build_features(c, t.asset_type_dim(), needed=needed)
+
+
+def _baseline_names(baseline: DataFrame) -> list[str]:
+    """Feature names of a baseline table (a few rows)."""
+    return [r["feature_name"] for r in baseline.select("feature_name").distinct().collect()
+            if r["feature_name"] is not None]
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
@@ -311,7 +326,8 @@ def temporal_split(spark: SparkSession, data_dir: str, cut_a="2026-10-01", cut_b
 # ---------------------------------------------------------------------------
 
 def _overview(spark, data_dir, snapshot_date) -> DataFrame:
-    return rep.asset_risk_overview(curated_snapshot(spark, data_dir, snapshot_date),
+    cols = rep.OVERVIEW_ASSET_COLUMNS + ["failure_within_30d"]
+    return rep.asset_risk_overview(curated_snapshot(spark, data_dir, snapshot_date, cols),
                                    Tables(spark, data_dir).fleet_scores())
 
 
@@ -377,7 +393,8 @@ def risk_tier(spark: SparkSession, data_dir: str, cuts=(0.60, 0.35, 0.15)) -> Da
 def standin_scores(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
                    run_time=DEFAULT_RUN_TIME, version: str = "fixed_v0") -> DataFrame:
     """A rule-based score run over C(S), used when no trained model is involved."""
-    c = curated_snapshot(spark, data_dir, snapshot_date)
+    c = curated_snapshot(spark, data_dir, snapshot_date,
+                         ["asset_id", "active_fault_code_count", "unscheduled_repair_count_last_12m"])
     return sc.assign_scores(sc.standin_probability(c), "_p", version, _ts(run_time))
 
 
@@ -405,7 +422,7 @@ def stale_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     raw = t.fleet_snapshot()
     latest = raw.agg(F.max("snapshot_date")).first()[0]
-    return sc.stale_scores(t.fleet_scores(), curated_snapshot(spark, data_dir, latest), raw)
+    return sc.stale_scores(t.fleet_scores(), curated_snapshot(spark, data_dir, latest, ["asset_id"]), raw)
 
 
 # ---------------------------------------------------------------------------
@@ -461,7 +478,7 @@ def refresh_feature_baseline(spark: SparkSession, data_dir: str, snapshot_date=D
                              warehouse: Warehouse | None = None) -> DataFrame:
     """Set the drift-feature baseline means from the feature table (new version)."""
     wh = warehouse or Warehouse.create(spark, data_dir)
-    features = feature_table(spark, data_dir, snapshot_date)
+    features = feature_table(spark, data_dir, snapshot_date, needed=set(mon.BASELINE_FEATURES))
     table = wh.feature_baseline()
     return table.write(mon.refresh_baseline(features, table.read()))
 
@@ -473,8 +490,9 @@ def check_feature_drift(spark: SparkSession, data_dir: str, snapshot_date=DEFAUL
     append the checks to the drift log (a retry with the same time replaces them)."""
     wh = warehouse or Warehouse.create(spark, data_dir)
     now = _ts(run_time)
-    features = feature_table(spark, data_dir, snapshot_date)
-    rows = mon.check_drift(features, wh.feature_baseline().read(), now, threshold)
+    baseline = wh.feature_baseline().read()
+    features = feature_table(spark, data_dir, snapshot_date, needed=set(_baseline_names(baseline)))
+    rows = mon.check_drift(features, baseline, now, threshold)
     written = wh.drift_log().append(rows, now.isoformat())
     return written.select("feature_name", "baseline_mean", "current_mean", "pct_change",
                           "drift_flag", "checked_at")
@@ -483,11 +501,12 @@ def check_feature_drift(spark: SparkSession, data_dir: str, snapshot_date=DEFAUL
 def drift_by_snapshot(spark: SparkSession, data_dir: str, threshold: float = 15.0) -> DataFrame:
     """Drift of every snapshot's feature means against the stored baselines."""
     t = Tables(spark, data_dir)
-    curated_all = cut_lineage(cur.curated_rows(t.fleet_snapshot(), t.asset_type_dim(), t.quarantine_log()))
-    features = feat.build_features(curated_all, t.asset_type_dim())
     baseline = t.feature_baseline()
-    names = [r["feature_name"] for r in baseline.select("feature_name").distinct().collect()
-             if r["feature_name"] is not None]
+    names = _baseline_names(baseline)
+    curated_all = cur.curated_rows(t.fleet_snapshot(), t.asset_type_dim(), t.quarantine_log())
+    if set(names) & {"fault_codes_z_within_type", "maintenance_recency_quintile"}:
+        curated_all = cut_lineage(curated_all)
+    features = feat.build_features(curated_all, t.asset_type_dim(), needed=set(names))
     dates = t.fleet_snapshot().select("snapshot_date").distinct()
     # one row per (date present, baseline feature); dates without curated rows get NULL means
     means = mon.feature_means(features, names, ["snapshot_date"], all_groups=dates)
@@ -512,7 +531,7 @@ def review_override_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_labels(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT) -> DataFrame:
     """Next-cycle labels: latest reviewer override, else the observed label."""
-    return rev.feedback_labels(curated_snapshot(spark, data_dir, snapshot_date),
+    return rev.feedback_labels(curated_snapshot(spark, data_dir, snapshot_date, ["asset_id", "failure_within_30d"]),
                                Tables(spark, data_dir).review_feedback())
 
 

@@ -24,16 +24,18 @@ def row_passes_rules(dim_marked: DataFrame):
             & F.col("_known_type"))
 
 
-def curated_rows(rows: DataFrame, dim: DataFrame, quarantine: DataFrame) -> DataFrame:
+def curated_rows(rows: DataFrame, dim: DataFrame, quarantine: DataFrame,
+                 columns: list[str] | None = None) -> DataFrame:
     """Validated rows per snapshot date (pass one date's rows for one snapshot).
 
     Equivalent to: run the four rules on each date's rows, add the violating
     ids to the quarantine history, and keep rows whose id is non-NULL and not
     in it.  Dates are independent: a repeat on one date does not drop the id
-    on another.
+    on another.  ``columns`` limits the output (and so the scan and the
+    shuffle) to the columns a caller needs; the default is all 48.
     """
     marked = with_known_type(rows.where(F.col("asset_id").isNotNull()), dim)
-    payload = F.struct(*[F.col(c) for c in SNAPSHOT_NAMES])
+    payload = F.struct(*[F.col(c) for c in (columns or SNAPSHOT_NAMES)])
     per_id = (marked.groupBy("snapshot_date", "asset_id")
               .agg(F.count(F.lit(1)).alias("_n"),
                    F.min(F.when(row_passes_rules(marked), 1).otherwise(0)).alias("_ok"),
@@ -46,7 +48,7 @@ def curated_rows(rows: DataFrame, dim: DataFrame, quarantine: DataFrame) -> Data
 
 def known_asset_ids(raw: DataFrame, dim: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Distinct ids that curation keeps for at least one snapshot date present."""
-    return curated_rows(raw.select(*SNAPSHOT_NAMES), dim, quarantine).select("asset_id").distinct()
+    return curated_rows(raw, dim, quarantine, ["asset_id"]).distinct()
 
 
 def dedup_latest(raw: DataFrame) -> DataFrame:

@@ -113,17 +113,27 @@ def add_hash_split(df: DataFrame, mode: str = "uniform", key: str = "asset_id",
     return df.withColumn(out_col, split_from_hash(md5_hash32(F.col(key)), mode))
 
 
-def build_features(curated: DataFrame, dim: DataFrame, exact_quintile: bool = True) -> DataFrame:
+def build_features(curated: DataFrame, dim: DataFrame, exact_quintile: bool = True,
+                   needed: set[str] | None = None) -> DataFrame:
     """The feature table: curated columns in order, then the derived columns.
 
     Cohorts (z-score) and buckets (quintile) are computed within each snapshot
-    date, so curated rows of several dates give each date's own features."""
+    date, so curated rows of several dates give each date's own features.
+    ``needed`` limits the derived columns to those named (the quintile needs a
+    global sort, so jobs that do not use it skip it)."""
+    wanted = [c for c in DERIVED_COLUMNS if needed is None or c in needed]
     base_cols = curated.columns
-    df = enrich_asset_class(curated, dim)
-    df = encode_flags(df)
-    df = add_ratios(df)
-    df = cohort_zscore(df, "active_fault_code_count", ["snapshot_date", "asset_type"],
-                       "fault_codes_z_within_type")
-    df = recency_quintile(df, exact=exact_quintile)
-    df = add_hash_split(df)
-    return df.select(*base_cols, *DERIVED_COLUMNS)
+    df = curated
+    if "asset_class" in wanted:
+        df = enrich_asset_class(df, dim)
+    if {"open_recall_flag_num", "critical_fault_flag_num"} & set(wanted):
+        df = encode_flags(df)
+    df = add_ratios(df, [c for c in wanted if c in {r[0] for r in RATIO_FEATURES}])
+    if "fault_codes_z_within_type" in wanted:
+        df = cohort_zscore(df, "active_fault_code_count", ["snapshot_date", "asset_type"],
+                           "fault_codes_z_within_type")
+    if "maintenance_recency_quintile" in wanted:
+        df = recency_quintile(df, exact=exact_quintile)
+    if "data_split" in wanted:
+        df = add_hash_split(df)
+    return df.select(*base_cols, *wanted)
