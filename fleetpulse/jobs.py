@@ -623,16 +623,23 @@ def _data_stamp(data_dir: str) -> str:
 def trained_model(spark: SparkSession, data_dir: str, algorithm: str, version: str,
                   snapshot_date=DEFAULT_SNAPSHOT, params: dict | None = None,
                   eval_split: str = "test") -> tr.TrainedModel:
-    """Fit (or reuse, within this Spark application) a model on the features of S.
-
-    Fitting is deterministic for the same data, parameters and seed, so a
-    model fitted earlier in the same application is reused under the new
-    version name."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _data_stamp(data_dir),
-           str(_date(snapshot_date)), algorithm, json.dumps(params or {}, sort_keys=True), eval_split)
+    """Fit (or reuse, within this Spark application) a model on the features of S,
+    evaluated on ``eval_split``.
+
+    Fitting is deterministic for the same data, effective parameters and seed,
+    so a model fitted earlier in the same application is reused under the new
+    version name (and re-evaluated when another split is asked for)."""
+    fit_key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _data_stamp(data_dir),
+               str(_date(snapshot_date)), algorithm,
+               json.dumps(tr.effective_params(algorithm, params), sort_keys=True))
+    key = fit_key + (eval_split,)
     if key not in _FITTED:
         features = feature_table(spark, data_dir, snapshot_date)
-        _FITTED[key] = tr.train(features, algorithm, version, params, eval_split=eval_split)
+        fitted = next((m for k, m in _FITTED.items() if k[:-1] == fit_key), None)
+        if fitted is None:
+            _FITTED[key] = tr.train(features, algorithm, version, params, eval_split=eval_split)
+        else:
+            _FITTED[key] = tr.evaluate_on(fitted, features, eval_split)
     return dataclasses.replace(_FITTED[key], version=version)
 
 

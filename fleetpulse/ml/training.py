@@ -20,7 +20,7 @@ Algorithms:
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression,
@@ -145,12 +145,7 @@ def train(features: DataFrame, algorithm: str, version: str, params: dict | None
     model = PipelineModel(stages=list(prep.stages) + fitted)
     train_rows.unpersist()
 
-    test = rows.where(F.col("data_split") == eval_split)
-    scored = probability_of_failure(model.transform(numeric_inputs(test, numeric)))
-    scored = scored.select("label", "p").cache()
-    n_test = scored.count()
-    metrics = evaluate(scored)
-    scored.unpersist()
+    n_test, metrics = _evaluate_split(model, rows, numeric, eval_split)
 
     coefficients = None
     means = {}
@@ -165,6 +160,28 @@ def train(features: DataFrame, algorithm: str, version: str, params: dict | None
                         coefficients, numeric, means)
 
 
+def _evaluate_split(model: PipelineModel, labelled_rows: DataFrame, numeric: list[str], split: str):
+    test = labelled_rows.where(F.col("data_split") == split)
+    scored = probability_of_failure(model.transform(numeric_inputs(test, numeric)))
+    scored = scored.select("label", "p").cache()
+    n = scored.count()
+    metrics = evaluate(scored)
+    scored.unpersist()
+    return n, metrics
+
+
+def evaluate_on(trained: TrainedModel, features: DataFrame, split: str) -> TrainedModel:
+    """The same fitted model with its metrics taken on another split's labelled rows."""
+    n, metrics = _evaluate_split(trained.model, labelled(features), trained.numeric_inputs, split)
+    return replace(trained, test_rows=n, metrics=metrics)
+
+
+def effective_params(algorithm: str, params: dict | None) -> dict:
+    """Parameters with the algorithm's defaults filled in."""
+    params = dict(params or {})
+    return {**DEFAULT_GBT_PARAMS, **params} if algorithm == GBT else params
+
+
 def score(model: PipelineModel, features: DataFrame, numeric: list[str] | None = None) -> DataFrame:
     """Add ``p``, the probability of failure within 30 days, to every feature row."""
     if numeric is None:
