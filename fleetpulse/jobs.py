@@ -864,3 +864,19 @@ def publish_layers(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNA
     wh.write_table("monitoring/dq_quarantine_all", wh.quarantine_log().read())
     tables[("monitoring", "dq_quarantine")] = (wh.path("monitoring/dq_quarantine_all"), "Quality violations")
     return catalog.publish(spark, wh.root, tables)
+
+
+def fleet_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot date and asset type over the curated history: assets, mean
+    active fault codes, mean brake wear, labelled assets and the observed 30-day
+    failure rate among them - the month-on-month wear and failure signal."""
+    t = Tables(spark, data_dir)
+    cols = ["snapshot_date", "asset_type", "active_fault_code_count", "brake_wear_pct", "failure_within_30d"]
+    c = cur.curated_rows(t.fleet_snapshot(), t.asset_type_dim(), t.quarantine_log(), cols)
+    label = F.col("failure_within_30d")
+    return c.groupBy("snapshot_date", "asset_type").agg(
+        F.count(F.lit(1)).alias("assets"),
+        F.round(F.avg(F.col("active_fault_code_count").cast("double")), 4).alias("mean_fault_codes"),
+        F.round(F.avg(F.col("brake_wear_pct").cast("double")), 4).alias("mean_brake_wear_pct"),
+        F.count(label).alias("labelled_assets"),
+        F.avg(label.cast("double")).alias("failure_rate"))
