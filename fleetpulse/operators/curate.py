@@ -56,17 +56,13 @@ def dedup_latest(raw: DataFrame) -> DataFrame:
 
     NULL ids are dropped, exact copies count once, and for each key the rows
     with the greatest ``loaded_at`` are kept (all of them when several differ).
-    A first aggregate finds each key's latest load time (map-side combined,
-    so a hot id is cheap); the distinct rows are then joined to it.
+    A first aggregate finds each key's latest load time (map-side combined, so
+    a hot id is cheap).  Rows are semi-joined to it on (id, date, load time);
+    identical rows share those three values, so the all-column de-duplication
+    that follows reuses the join's partitioning instead of shuffling again.
     """
-    rows = raw.where(F.col("asset_id").isNotNull())
+    rows = raw.where(F.col("asset_id").isNotNull()).select(*SNAPSHOT_NAMES)
     latest = (rows.groupBy("asset_id", "snapshot_date")
-              .agg(F.max("loaded_at").alias("_latest")))
-    distinct_rows = rows.dropDuplicates(SNAPSHOT_NAMES)
-    joined = distinct_rows.join(
-        latest,
-        (distinct_rows["asset_id"] == latest["asset_id"])
-        & (distinct_rows["snapshot_date"] == latest["snapshot_date"])
-        & (distinct_rows["loaded_at"] == latest["_latest"]),
-        "left_semi")
-    return joined.select(*SNAPSHOT_NAMES)
+              .agg(F.max("loaded_at").alias("loaded_at")))
+    current = rows.join(latest, ["asset_id", "snapshot_date", "loaded_at"], "left_semi")
+    return current.dropDuplicates(SNAPSHOT_NAMES).select(*SNAPSHOT_NAMES)
