@@ -159,3 +159,19 @@ def nonconforming_fields(lines: DataFrame) -> DataFrame:
     bad = F.filter(F.array(*checks), lambda x: x.isNotNull())
     return (rows.select("file_name", "line_no", F.inline(bad))
             .select("file_name", "line_no", "column_name", "raw_value"))
+
+
+def read_csv_lines(spark, path: str) -> DataFrame:
+    """Land CSV extract files as (file_name, line_no, line) rows for the parser.
+
+    Each file is read whole (``wholetext``) so line numbers are exact, then
+    split on newlines with ``posexplode``; files are parsed in parallel, one
+    task per file.  A trailing newline does not produce an extra line.  A
+    carriage return before the newline stays on the line and is removed by the
+    parser, like a byte-order mark at the start of the file.
+    """
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+                     F.regexp_replace(F.col("value"), "\\n$", "").alias("value")))
+    return files.select("file_name", F.posexplode(F.split(F.col("value"), "\\n")).alias("pos", "line")) \
+        .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")

@@ -149,3 +149,17 @@ def test_every_line_is_loaded_or_rejected(spark, sf001):
     loaded = classified.where("reason IS NULL AND line_no != 1").count()
     rejected = classified.where("reason IS NOT NULL").count()
     assert loaded + rejected + n_ignored + good_headers == len(rows)
+
+
+def test_csv_files_read_as_lines(spark, tmp_path):
+    # made-up CSV files for the test: a BOM header with CRLF endings, and a plain file
+    header = ",".join(SOURCE_NAMES)
+    row = ",".join(["A9", "Tractor", '"m, x"', "mf"] + [""] * 41)
+    (tmp_path / "a.csv").write_bytes(("﻿" + header + "\r\n" + row + "\r\n# end\r\n").encode("utf-8"))
+    (tmp_path / "b.csv").write_text(header + "\n" + row + "\n\n" + row)
+    lines = extract.read_csv_lines(spark, str(tmp_path))
+    got = sorted((r["file_name"], r["line_no"]) for r in lines.collect())
+    assert got == [("a.csv", 1), ("a.csv", 2), ("a.csv", 3), ("b.csv", 1), ("b.csv", 2), ("b.csv", 3), ("b.csv", 4)]
+    loaded = extract.load_rows(lines, 1, "2027-01-02T00:00:00Z", "2027-01-01")
+    assert sorted(r["asset_subtype_model"] for r in loaded.collect()) == ["m, x"] * 3
+    assert extract.parse_errors(lines).count() == 0
