@@ -3,16 +3,17 @@
 Numeric inputs are every numeric column of the feature table except the
 label, the label-derived censoring count and audit columns; the service date
 enters as days since the epoch.  Categorical inputs are the text columns
-(except the id), indexed by frequency and one-hot encoded; unseen categories
-get their own slot.  NULL numerics are replaced by train-row means.  The
+(except the id), indexed by train frequency; narrow ones are one-hot encoded
+and wide ones enter as their frequency rank; unseen categories get their own
+slot.  NULL numerics are replaced by train-row means.  The
 preparation is an MLlib ``PipelineModel`` fitted on train rows only and saved
 with the classifier, so training and scoring encode identically.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,33 +50,47 @@ def numeric_inputs(df: DataFrame, numeric: list[str]) -> DataFrame:
     return df.withColumns(cols)
 
 
-def preparation(numeric: list[str], categorical: list[str]) -> Pipeline:
-    """Imputation, category encoding and assembly (fit on train rows only)."""
+MAX_ONE_HOT_LEVELS = 32
+
+
+def fit_preparation(features: DataFrame) -> tuple[PipelineModel, list[str], list[str]]:
+    """Fit imputation and category encoding on labelled train rows.
+
+    Numeric NULLs become train means.  Categories are indexed by train
+    frequency (unseen ones get the last index); columns with at most
+    ``MAX_ONE_HOT_LEVELS`` levels are one-hot encoded, wider ones (model and
+    depot names) enter as their frequency rank, which keeps the vector narrow
+    for trees and linear models alike."""
+    numeric, categorical = feature_columns(features)
+    train = numeric_inputs(labelled(features).where(F.col("data_split") == "train"), numeric)
     num_in = [f"n_{c}" for c in numeric]
     num_out = [f"i_{c}" for c in numeric]
-    stages = [Imputer(inputCols=num_in, outputCols=num_out, strategy="mean")]
+    stages = [Imputer(inputCols=num_in, outputCols=num_out, strategy="mean").fit(train)]
+    inputs = list(num_out)
     if categorical:
         idx = [f"ix_{c}" for c in categorical]
-        ohe = [f"oh_{c}" for c in categorical]
-        stages.append(StringIndexer(inputCols=categorical, outputCols=idx, handleInvalid="keep",
-                                    stringOrderType="frequencyDesc"))
-        stages.append(OneHotEncoder(inputCols=idx, outputCols=ohe, handleInvalid="keep", dropLast=True))
-    else:
-        ohe = []
-    stages.append(VectorAssembler(inputCols=num_out + ohe, outputCol=FEATURES, handleInvalid="error"))
-    return Pipeline(stages=stages)
+        indexer = StringIndexer(inputCols=categorical, outputCols=idx, handleInvalid="keep",
+                                stringOrderType="frequencyDesc").fit(train)
+        stages.append(indexer)
+        narrow = [c for c, labels in zip(categorical, indexer.labelsArray) if len(labels) <= MAX_ONE_HOT_LEVELS]
+        wide = [c for c in categorical if c not in narrow]
+        if narrow:
+            stages.append(OneHotEncoder(inputCols=[f"ix_{c}" for c in narrow],
+                                        outputCols=[f"oh_{c}" for c in narrow],
+                                        handleInvalid="keep", dropLast=True).fit(indexer.transform(train)))
+        if wide:
+            # a computed column carries no nominal metadata, so models read the rank as a number
+            ranks = ", ".join(f"`ix_{c}` + 0.0 AS `rk_{c}`" for c in wide)
+            stages.append(SQLTransformer(statement=f"SELECT *, {ranks} FROM __THIS__"))
+        inputs += [f"oh_{c}" for c in narrow] + [f"rk_{c}" for c in wide]
+    stages.append(VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid="error"))
+    return PipelineModel(stages=stages), numeric, categorical
 
 
 def labelled(df: DataFrame) -> DataFrame:
     return df.where(F.col(LABEL).isNotNull()).withColumn("label", F.col(LABEL).cast("double"))
 
 
-def fit_preparation(features: DataFrame) -> tuple[PipelineModel, list[str], list[str]]:
-    numeric, categorical = feature_columns(features)
-    train = numeric_inputs(labelled(features).where(F.col("data_split") == "train"), numeric)
-    return preparation(numeric, categorical).fit(train), numeric, categorical
-
-
 def training_matrix(features: DataFrame) -> DataFrame:
     """(asset_id, data_split, label, features array<double>) for labelled rows."""
     prep, numeric, _ = fit_preparation(features)

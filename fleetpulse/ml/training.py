@@ -39,6 +39,7 @@ SVM = "linear_svm"
 NEURAL_NET = "neural_net"
 
 ROWS_PER_PARTITION = 50_000
+MIN_ROWS_PER_PARTITION = 2_000
 
 DEFAULT_GBT_PARAMS = {"n_estimators": 300, "max_depth": 6, "learning_rate": 0.05,
                       "subsample": 0.8, "colsample": 0.8}
@@ -123,7 +124,8 @@ def train(features: DataFrame, algorithm: str, version: str, params: dict | None
     n_train = train_in.count()
     # Iterative learners run many small jobs per pass; size partitions to the
     # data (about ROWS_PER_PARTITION rows each) instead of the shuffle default.
-    parts = max(1, min(n_train // ROWS_PER_PARTITION + 1, train_in.rdd.getNumPartitions() * 4))
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cores, n_train // MIN_ROWS_PER_PARTITION + 1), n_train // ROWS_PER_PARTITION + 1)
     train_rows = train_in.select("label", FEATURES).repartition(parts).cache()
     train_rows.count()
     if algorithm == LOGISTIC and "reg_param" not in params:
