@@ -1,12 +1,15 @@
 """Streaming jobs over landed Parquet files.
 
 ``start_snapshot_ingest`` keeps the current version per (asset_id,
-snapshot_date) as raw rows, corrections and late rows arrive.  Each
+snapshot_date) as raw rows, corrections and late rows arrive.  The current
+table is partitioned by snapshot date and a hash bucket of the asset id.  Each
 micro-batch is reduced to its own latest rows, merged with the stored rows of
-the snapshot dates it touches, and those date partitions are replaced (dynamic
-partition overwrite).  The merge keeps, per key, the distinct rows with the
-greatest ``loaded_at``; it is idempotent and order-free, so results do not
-depend on batch boundaries and a replayed batch changes nothing.
+the (date, bucket) partitions it touches, and only those partitions are
+replaced (dynamic partition overwrite), so a late correction rewrites one
+bucket of its date, not the whole date.  The merge keeps, per key, the
+distinct rows with the greatest ``loaded_at``; it is idempotent and
+order-free, so results do not depend on batch boundaries and a replayed batch
+changes nothing.
 
 ``start_quality_checks`` runs the quality rules continuously.  Row rules are
 stateless and written per batch.  The uniqueness rule keeps a running count
@@ -20,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.operators.curate import dedup_latest
@@ -43,22 +47,40 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
 
 # --- ingest -------------------------------------------------------------------
 
+KEY_BUCKETS = 64
+_BUCKET = "key_bucket"
+
+
+def _bucket(col: str = "asset_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def current_table(spark: SparkSession, path: str) -> PartitionedTable:
+    schema = T.StructType(SNAPSHOT_SCHEMA.fields + [T.StructField(_BUCKET, T.IntegerType())])
+    return PartitionedTable(spark, path, schema, ["snapshot_date", _BUCKET])
+
+
 def merge_snapshot_batch(spark: SparkSession, current: PartitionedTable, batch: DataFrame) -> None:
     """Upsert one batch of raw rows into the current-version table."""
-    latest = dedup_latest(batch.select(*SNAPSHOT_NAMES))
-    # one row per snapshot date touched by the batch (a handful per batch)
-    dates = [r["snapshot_date"] for r in latest.select("snapshot_date").distinct().collect()]
-    if not dates:
+    latest = dedup_latest(batch.select(*SNAPSHOT_NAMES)).withColumn(_BUCKET, _bucket())
+    # the (date, bucket) partitions the batch touches: at most dates x buckets rows
+    touched = [(r["snapshot_date"], r[_BUCKET]) for r in
+               latest.select("snapshot_date", _BUCKET).distinct().collect()]
+    if not touched:
         return
-    stored = current.read().where(F.col("snapshot_date").isin(dates))
-    merged = dedup_latest(stored.unionByName(latest)).checkpoint(eager=True)
-    current.write(merged)
+    cond = None
+    for d, b in touched:
+        e = (F.col("snapshot_date") == F.lit(d)) & (F.col(_BUCKET) == F.lit(b))
+        cond = e if cond is None else (cond | e)
+    stored = current.read().where(cond).select(*SNAPSHOT_NAMES)
+    merged = dedup_latest(stored.unionByName(latest.select(*SNAPSHOT_NAMES)))
+    current.write(merged.withColumn(_BUCKET, _bucket()).checkpoint(eager=True))
 
 
 def start_snapshot_ingest(spark: SparkSession, source_path: str, current_path: str,
                           checkpoint_path: str, files_per_batch: int | None = 1,
                           trigger: dict | None = None) -> StreamingQuery:
-    current = PartitionedTable(spark, current_path, SNAPSHOT_SCHEMA)
+    current = current_table(spark, current_path)
     stream = _reader(spark, source_path, SNAPSHOT_SCHEMA, files_per_batch)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint_path)
               .foreachBatch(lambda df, batch_id: merge_snapshot_batch(spark, current, df)))
@@ -70,7 +92,7 @@ def run_snapshot_ingest(spark: SparkSession, source_path: str, current_path: str
     """Process everything available, stop, and return the current-version table."""
     q = start_snapshot_ingest(spark, source_path, current_path, checkpoint_path, files_per_batch)
     q.awaitTermination()
-    return PartitionedTable(spark, current_path, SNAPSHOT_SCHEMA).read()
+    return current_table(spark, current_path).read().select(*SNAPSHOT_NAMES)
 
 
 # --- quality checks -----------------------------------------------------------
