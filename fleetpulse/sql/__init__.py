@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating the results of the deterministic queries.
+"""Expected-result SQL (DuckDB dialect) stating the results of the deterministic queries.
 
 Each ``<query>.sql`` file is one statement over the input tables registered as
 views under their own names.  The test suite runs these with DuckDB and
@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
-    """{query name: SQL text} for every reference SQL file."""
+def expected_sql() -> dict[str, str]:
+    """{query name: SQL text} for every expected-result SQL file."""
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):

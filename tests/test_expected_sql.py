@@ -1,14 +1,14 @@
-"""Every deterministic job equals its reference SQL (DuckDB) on the sf0.01 tables."""
+"""Every deterministic job equals its expected-result SQL (DuckDB) on the sf0.01 tables."""
 
 import pytest
 
 from fleetpulse import jobs
-from fleetpulse.sql import oracle_queries
-from oracle_compare import compare, duck_connection
+from fleetpulse.sql import expected_sql
+from sql_compare import compare, duck_connection
 
 ZSCORE_TOLERANCE = 0.0015  # z-scores near a rounding edge may differ by 0.001
 
-CASES = sorted(n for n in oracle_queries() if hasattr(jobs, n))
+CASES = sorted(n for n in expected_sql() if hasattr(jobs, n))
 
 
 @pytest.fixture(scope="module")
@@ -17,16 +17,16 @@ def duck(sf001):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql(spark, sf001, duck, name):
+def test_job_matches_expected_sql(spark, sf001, duck, name):
     df = getattr(jobs, name)(spark, sf001)
     tol = ZSCORE_TOLERANCE if name == "fault_code_zscore" else 0.0
-    assert compare(df, duck, oracle_queries()[name], tol) is None
+    assert compare(df, duck, expected_sql()[name], tol) is None
 
 
 @pytest.mark.parametrize("name", ["curate_snapshot", "quality_scorecard_by_snapshot", "raw_dedup_latest",
                                   "key_check", "foreign_key_check", "maintenance_recency_quintile",
                                   "recall_threshold", "drift_by_snapshot"])
-def test_job_matches_reference_sql_on_odd_tables(spark, data_root, name):
+def test_job_matches_expected_sql_on_odd_tables(spark, data_root, name):
     odd = f"{data_root}/odd"
     df = getattr(jobs, name)(spark, odd)
-    assert compare(df, duck_connection(odd), oracle_queries()[name]) is None
+    assert compare(df, duck_connection(odd), expected_sql()[name]) is None
