@@ -129,21 +129,26 @@ def approx_profiles(raw: DataFrame, names: list[str] = PROFILE_FEATURES,
                     F.col("_q")[0].alias("q10"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q90")))
 
 
+def _utc_midnight_micros(date_col):
+    """Microseconds since the epoch at midnight UTC of a date (session-zone free)."""
+    return F.unix_date(date_col).cast("long") * F.lit(86400 * 1_000_000)
+
+
 def late_arrivals(raw: DataFrame) -> DataFrame:
     """Per snapshot date: rows, rows at least 7 days late, rows loaded on or after
-    the next snapshot date, and the largest delay in whole days."""
+    the next snapshot date, and the largest delay in whole days.  Times are
+    compared as UTC epoch microseconds, so the session time zone does not matter."""
     dates = raw.select("snapshot_date").distinct()
     w = Window.orderBy("snapshot_date")
     next_dates = dates.withColumn("_next", F.lead("snapshot_date").over(w))
-    start = F.to_timestamp(F.col("snapshot_date"))
-    delay = F.unix_micros(F.col("loaded_at")) - F.unix_micros(start)
+    loaded = F.unix_micros(F.col("loaded_at"))
+    delay = loaded - _utc_midnight_micros(F.col("snapshot_date"))
     per = raw.join(bounded_broadcast(next_dates), "snapshot_date", "left").groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(delay >= F.lit(7 * 86400 * 1_000_000)).alias("late_rows"),
-        F.count_if(F.col("_next").isNotNull() & (F.col("loaded_at") >= F.to_timestamp(F.col("_next"))))
+        F.count_if(F.col("_next").isNotNull() & (loaded >= _utc_midnight_micros(F.col("_next"))))
         .alias("very_late_rows"),
-        F.max(F.col("loaded_at")).alias("_max_loaded"))
-    days = F.floor((F.unix_micros(F.col("_max_loaded")) - F.unix_micros(F.to_timestamp(F.col("snapshot_date"))))
-                   / F.lit(86400 * 1_000_000)).cast("int")
+        F.max(delay).alias("_max_delay"))
+    days = F.floor(F.col("_max_delay") / F.lit(86400 * 1_000_000)).cast("int")
     return per.select("snapshot_date", F.col("rows").cast("long"), F.col("late_rows").cast("long"),
                       F.col("very_late_rows").cast("long"), days.alias("max_delay_days"))

@@ -39,7 +39,8 @@ def cascade_scores(scores: DataFrame, known_ids: DataFrame) -> DataFrame:
 
 
 def override_trend(reviews: DataFrame) -> DataFrame:
-    month = F.trunc(F.to_date(F.col("reviewed_at")), "month").alias("month")
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("reviewed_at")) / F.lit(86400)).cast("int"))
+    month = F.trunc(utc_day, "month").alias("month")
     m, o = F.col("model_predicted_class"), F.col("reviewer_override_class")
     comparable = m.isNotNull() & o.isNotNull()
     flip = comparable & (m != o)
