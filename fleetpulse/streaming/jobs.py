@@ -47,12 +47,12 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
 
 # --- ingest -------------------------------------------------------------------
 
-KEY_BUCKETS = 64
+DEFAULT_KEY_BUCKETS = 16
 _BUCKET = "key_bucket"
 
 
-def _bucket(col: str = "asset_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(KEY_BUCKETS)).cast("int")
+def _bucket(buckets: int, col: str = "asset_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 def current_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -60,9 +60,10 @@ def current_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, schema, ["snapshot_date", _BUCKET])
 
 
-def merge_snapshot_batch(spark: SparkSession, current: PartitionedTable, batch: DataFrame) -> None:
+def merge_snapshot_batch(spark: SparkSession, current: PartitionedTable, batch: DataFrame,
+                         buckets: int = DEFAULT_KEY_BUCKETS) -> None:
     """Upsert one batch of raw rows into the current-version table."""
-    latest = dedup_latest(batch.select(*SNAPSHOT_NAMES)).withColumn(_BUCKET, _bucket())
+    latest = dedup_latest(batch.select(*SNAPSHOT_NAMES)).withColumn(_BUCKET, _bucket(buckets))
     # the (date, bucket) partitions the batch touches: at most dates x buckets rows
     touched = [(r["snapshot_date"], r[_BUCKET]) for r in
                latest.select("snapshot_date", _BUCKET).distinct().collect()]
@@ -74,23 +75,27 @@ def merge_snapshot_batch(spark: SparkSession, current: PartitionedTable, batch:
         cond = e if cond is None else (cond | e)
     stored = current.read().where(cond).select(*SNAPSHOT_NAMES)
     merged = dedup_latest(stored.unionByName(latest.select(*SNAPSHOT_NAMES)))
-    current.write(merged.withColumn(_BUCKET, _bucket()).checkpoint(eager=True))
+    current.write(merged.withColumn(_BUCKET, _bucket(buckets)).checkpoint(eager=True))
 
 
 def start_snapshot_ingest(spark: SparkSession, source_path: str, current_path: str,
                           checkpoint_path: str, files_per_batch: int | None = 1,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None, buckets: int = DEFAULT_KEY_BUCKETS) -> StreamingQuery:
+    """Start the ingest; ``buckets`` (id-hash buckets per date) must stay the
+    same for the life of the current table."""
     current = current_table(spark, current_path)
     stream = _reader(spark, source_path, SNAPSHOT_SCHEMA, files_per_batch)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda df, batch_id: merge_snapshot_batch(spark, current, df)))
+              .foreachBatch(lambda df, batch_id: merge_snapshot_batch(spark, current, df, buckets)))
     return _start(writer, trigger)
 
 
 def run_snapshot_ingest(spark: SparkSession, source_path: str, current_path: str,
-                        checkpoint_path: str, files_per_batch: int | None = 1) -> DataFrame:
+                        checkpoint_path: str, files_per_batch: int | None = 1,
+                        buckets: int = DEFAULT_KEY_BUCKETS) -> DataFrame:
     """Process everything available, stop, and return the current-version table."""
-    q = start_snapshot_ingest(spark, source_path, current_path, checkpoint_path, files_per_batch)
+    q = start_snapshot_ingest(spark, source_path, current_path, checkpoint_path, files_per_batch,
+                              buckets=buckets)
     q.awaitTermination()
     return current_table(spark, current_path).read().select(*SNAPSHOT_NAMES)
 
