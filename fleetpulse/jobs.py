@@ -34,7 +34,7 @@ from fleetpulse.ml import explain
 from fleetpulse.ml import matrix as mx
 from fleetpulse.ml import training as tr
 from fleetpulse.operators.common import cut_lineage
-from fleetpulse.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_NAMES, SNAPSHOT_SCHEMA
+from fleetpulse.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_NAMES
 from fleetpulse.sources import extract
 from fleetpulse.plans import catalog, refresh
 from fleetpulse.sources.tables import Tables, table_path

@@ -31,7 +31,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.ml.matrix import FEATURES, LABEL, fit_preparation, labelled, numeric_inputs, vector_slot_names
+from fleetpulse.ml.matrix import FEATURES, feature_columns, fit_preparation, labelled, numeric_inputs, vector_slot_names
 
 GBT = "gradient_boosted_trees"
 LOGISTIC = "logistic_regression"
@@ -187,7 +187,6 @@ def effective_params(algorithm: str, params: dict | None) -> dict:
 def score(model: PipelineModel, features: DataFrame, numeric: list[str] | None = None) -> DataFrame:
     """Add ``p``, the probability of failure within 30 days, to every feature row."""
     if numeric is None:
-        from fleetpulse.ml.matrix import feature_columns
         numeric, _ = feature_columns(features)
     out = model.transform(numeric_inputs(features, numeric))
     return probability_of_failure(out)
