@@ -127,7 +127,7 @@ def run_quality_checks(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT
 
 def curated_snapshot(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
                      columns: list[str] | None = None) -> DataFrame:
-    """C(S): validated rows of snapshot S against the quarantine history (no
+    """Validated rows of one snapshot against the quarantine history (no
     writes), limited to ``columns`` when given."""
     t = Tables(spark, data_dir)
     return cur.curated_rows(t.snapshot_rows(_date(snapshot_date)), t.asset_type_dim(), t.quarantine_log(),
