@@ -164,7 +164,7 @@ def example_urls(spark: SparkSession) -> DataFrame:
 def fit(labelled: DataFrame) -> PipelineModel:
     """Train on (url, label) rows, label 1 for unwanted URLs."""
     hashing = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="_grams", outputCol="_features")
-    model = LogisticRegression(regParam=0.003, featuresCol="_features", labelCol="label", predictionCol="_prediction",
+    model = LogisticRegression(regParam=0.0005, maxIter=40, featuresCol="_features", labelCol="label", predictionCol="_prediction",
                                probabilityCol="_probability", rawPredictionCol="_raw")
     rows = labelled.select("label", ngrams(*split_url(F.col("url"))).alias("_grams")).coalesce(1)
     return PipelineModel([hashing, model.fit(hashing.transform(rows))])
