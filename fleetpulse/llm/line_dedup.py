@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.set_join import common_shingles, may_hold, membership_filter, signed, similar, verify
+from fleetpulse.llm.set_join import common_shingles, may_hold, membership_filter, signed, similar, tiles, verify
 from fleetpulse.llm.text_hash import ShingleSets, text_groups
 from fleetpulse.session import ensure_checkpoint_dir
 
@@ -57,9 +57,7 @@ def repeated_lines(docs: DataFrame, key: str, text: str, size: int, percent: int
             if len(given) > 1_000_000:
                 given.clear()
 
-    shared_tokens = (texts.mapInArrow(prefixes, "token long, node long").groupBy("token")
-                     .agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a < _b")
-                     .select("token").checkpoint())
+    shared_tokens = tiles(texts.mapInArrow(prefixes, "token long, node long")).select("token")
     shared = share(membership_filter(shared_tokens, "token"))
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,10 +109,10 @@ def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
                  percent: int = 75, count: str = "n_removed") -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and how many went."""
     ensure_checkpoint_dir(docs.sparkSession)
-    repeated = repeated_lines(docs, key, text, size, percent).withColumnsRenamed({"key": "_key", "lines": "_lines"})
+    repeated = repeated_lines(docs, key, text, size, percent).withColumnsRenamed({"key": "__line_key", "lines": "__line_lines"})
     lines = F.split(F.col(text), "\n", -1)
-    numbers = F.array_except(F.sequence(F.lit(0), F.size("_all") - 1), F.transform("_lines", lambda i: i.cast("int")))
-    out = docs.join(repeated.checkpoint(), F.col(key) == F.col("_key"), "left").withColumn("_all", lines)
-    rest = F.array_join(F.transform(numbers, lambda i: F.get("_all", i)), "\n")
-    return out.withColumns({text: F.when(F.col("_lines").isNull(), F.col(text)).otherwise(rest),
-                            count: F.coalesce(F.size("_lines"), F.lit(0)).cast("long")}).drop("_key", "_lines", "_all")
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("__line_all") - 1), F.transform("__line_lines", lambda i: i.cast("int")))
+    out = docs.join(repeated.checkpoint(), F.col(key) == F.col("__line_key"), "left").withColumn("__line_all", lines)
+    rest = F.array_join(F.transform(numbers, lambda i: F.get("__line_all", i)), "\n")
+    return out.withColumns({text: F.when(F.col("__line_lines").isNull(), F.col(text)).otherwise(rest),
+                            count: F.coalesce(F.size("__line_lines"), F.lit(0)).cast("long")}).drop("__line_key", "__line_lines", "__line_all")

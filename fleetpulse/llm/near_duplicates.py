@@ -7,9 +7,9 @@ shingle flips one bit.  Differing bits bound the overlap of two sets from above,
 so most pairs of a tile end there; the others are decided exactly by intersecting
 their sorted shingle arrays.
 
-Copies are one set from the start.  Each set is first held against one other of
-each tile, which joins large groups of near copies in a number of pairs that
-grows with the group, not its square.  After that only pairs of sets that are not
+Copies are one set from the start.  Each set is first held against one other, the
+likeliest of those that stand for its tiles, which joins large groups of near
+copies in a number of pairs that grows with the group, not its square.  After that only pairs of sets that are not
 yet connected are compared, so no link between groups is lost.
 
 Sets are named by a 64-bit hash.  Null and blank texts have no shingles, and link
@@ -25,19 +25,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.set_join import (common_shingles, components, may_hold, membership_filter, signed, similar, verify,
-                                     whole_texts)
+from fleetpulse.llm.set_join import (common_shingles, components, may_hold, membership_filter, signed, similar, tiles,
+                                     verify, whole_texts)
 from fleetpulse.llm.text_hash import ShingleSets, text_groups
 from fleetpulse.session import ensure_checkpoint_dir
 
 BITMAP_WORDS = 8
+WIDE_WORDS = 64
 _BITS = [f"b{i}" for i in range(BITMAP_WORDS)]
 _BAND = 1.34  # sizes of similar sets differ by a factor of at most 4/3
 
 
-def bitmaps(sets: ShingleSets) -> np.ndarray:
+def bitmaps(sets: ShingleSets, words: int) -> np.ndarray:
     """One row of 64-bit words per set: the parity of the shingles hashed to each bit."""
-    width = 64 * BITMAP_WORDS
+    width = 64 * words
     bit = (sets.hashes >> np.uint64(20)).astype(np.int64) % width
     odd = np.bincount(sets.owner * width + bit, minlength=len(sets.sizes) * width) & 1
     return np.packbits(odd.astype(np.uint8).reshape(-1, width), axis=1, bitorder="little").view(np.uint64)
@@ -49,6 +50,16 @@ def _overlap_bound(a: str, b: str) -> Column:
     return F.floor((F.col(f"{a}.n") + F.col(f"{b}.n") - differing) / 2)
 
 
+def _still_possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) pairs whose wide bitmaps, which also tell long documents apart, allow a link."""
+    sets = sets.where("wide is not null")
+    for end in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("n").alias("n_" + end), F.col("wide").alias("w_" + end)), end)
+    differing = F.aggregate(F.zip_with("w_a", "w_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    overlap = F.least("n_a", "n_b", F.floor((F.col("n_a") + F.col("n_b") - differing) / 2))
+    return pairs.where(similar(F.col("n_a"), F.col("n_b"), overlap, percent)).select("a", "b").checkpoint()
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     return similar(F.col(f"{a}.n"), F.col(f"{b}.n"), F.least(F.col(f"{a}.n"), F.col(f"{b}.n"), _overlap_bound(a, b)), percent)
 
@@ -76,10 +87,8 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
             if len(given) > 1_000_000:
                 given.clear()
 
-    tiles = (texts.mapInArrow(prefixes, "token long, node long").groupBy("token")
-             .agg(F.min("node").alias("pivot"), F.max("node").alias("_other"))
-             .where("pivot < _other").select("token", "pivot").checkpoint())
-    shared = share(membership_filter(tiles, "token"))
+    shared_tokens = tiles(texts.mapInArrow(prefixes, "token long, node long"))
+    shared = share(membership_filter(shared_tokens, "token"))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,25 +100,32 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
                 bounds = np.searchsorted(owner[keep], np.arange(len(ends) + 1))
                 yield pa.RecordBatch.from_arrays(
                     [keys.slice(first, len(ends)), signed(sets.keys), pa.array(sets.sizes),
-                     *(signed(w) for w in bitmaps(sets).T),
+                     *(signed(w) for w in bitmaps(sets, BITMAP_WORDS).T),
+                     pa.FixedSizeListArray.from_arrays(signed(bitmaps(sets, WIDE_WORDS).ravel()), WIDE_WORDS)
+                     .cast(pa.list_(pa.int64())),
                      pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), signed(token[keep]))], names)
 
-    names = ["key", "node", "n", *_BITS, "tokens"]
+    names = ["key", "node", "n", *_BITS, "wide", "tokens"]
     kind = docs.schema["key"].dataType.simpleString()
     rows = docs.mapInArrow(profile, f"key {kind}, node long, n long, {', '.join(f'{w} long' for w in _BITS)}, "
-                                    "tokens array<long>").checkpoint()
-    sets = rows.where("n > 0").groupBy("node").agg(F.min("key").alias("least"), *(F.first(c).alias(c) for c in names[2:]))
+                                    "wide array<long>, tokens array<long>")
+    meets = F.size("tokens") > 0  # others share no rare shingle and need no bitmap
+    rows = rows.withColumn("wide", F.when(meets, F.col("wide"))).checkpoint()
+    sets = rows.where("n > 0").groupBy("node").agg(F.min("key").alias("least"), *(F.first(c, ignorenulls=True).alias(c) for c in names[2:]))
     sets = sets.checkpoint()
     signature = F.struct("n", *_BITS)
     members = (sets.select("node", signature.alias("s"), F.explode("tokens").alias("token"))
-               .join(tiles, "token").checkpoint())
+               .join(shared_tokens, "token").checkpoint())
 
     pivots = sets.select(F.col("node").alias("pivot"), signature.alias("t"))
+    shared_part = _overlap_bound("s", "t") / (F.col("s.n") + F.col("t.n"))
     pairs = (members.where("node != pivot").select("node", "pivot", "s").distinct().join(pivots, "pivot")
-             .where(_may_link("s", "t", percent)).select(F.col("node").alias("a"), F.col("pivot").alias("b")).checkpoint())
-    links = verify(pairs, texts, whole_texts, size, percent).checkpoint()
-    near = _unconnected_pairs(members, components(links), percent).join(pairs, ["a", "b"], "left_anti").checkpoint()
-    links = links.union(verify(near, texts, whole_texts, size, percent))
+             .where(_may_link("s", "t", percent)).groupBy(F.col("node").alias("a"))
+             .agg(F.max(F.struct(shared_part.alias("part"), "pivot")).alias("x")).select("a", F.col("x.pivot").alias("b"))
+             .checkpoint())
+    links = verify(_still_possible(pairs, sets, percent), texts, whole_texts, size, percent).checkpoint()
+    near = _unconnected_pairs(members, components(links), percent)
+    links = links.union(verify(_still_possible(near, sets, percent), texts, whole_texts, size, percent))
 
     labels = sets.select("node", "least").join(components(links), "node", "left").withColumn(
         "label", F.coalesce("label", "node"))
@@ -121,17 +137,17 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
 
 
 def _unconnected_pairs(members: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a tile that may link and are in different components so far."""
+    """Pairs of a tile that may link and are in different components so far.
+
+    One of such a pair is outside the tile's largest component, so only those sets
+    are held against all others of their tile."""
     band = F.floor(F.log(F.col("s.n").cast("double")) / F.log(F.lit(_BAND)))
     marked = (members.join(labels, "node", "left")
-              .select("token", "node", "s", F.coalesce("label", "node").alias("label"), band.alias("band")))
-    mixed = (marked.groupBy("token").agg(F.min("label").alias("_a"), F.max("label").alias("_b"))
-             .where("_a < _b").select("token").checkpoint())
-    marked = marked.join(mixed, "token").checkpoint()
-    small = marked.select("token", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("tile"), "band",
-                          F.col("node").alias("a"), F.col("label").alias("label_a"), "s")
-    large = marked.select("token", F.col("band").alias("tile"), F.col("node").alias("b"),
-                          F.col("label").alias("label_b"), F.col("s").alias("t"))
-    once = (F.col("band") < F.col("tile")) | (F.col("a") < F.col("b"))
-    return (small.join(large, ["token", "tile"]).where(once & (F.col("label_a") != F.col("label_b")))
-            .where(_may_link("s", "t", percent)).select("a", "b").distinct())
+              .select("token", "node", "s", F.coalesce("label", "node").alias("label"), band.alias("band")).checkpoint())
+    largest = (marked.groupBy("token", "label").count().groupBy("token")
+               .agg(F.max(F.struct("count", "label")).alias("x")).select("token", F.col("x.label").alias("main")).checkpoint())
+    outside = marked.join(largest, "token").where("label != main").select(
+        "token", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"),
+        F.col("node").alias("other"), F.col("label").alias("other_label"), F.col("s").alias("t"))
+    return (marked.join(outside, ["token", "band"]).where("label != other_label").where(_may_link("s", "t", percent))
+            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.text_hash import ShingleSets, text_groups
 
 FILTER_BITS = 1 << 26
-MAX_COMMON = 1 << 16
+MAX_COMMON = 1 << 18
 Ends = Callable[[bytes, np.ndarray], np.ndarray]
 
 
@@ -34,12 +34,12 @@ def signed(values: np.ndarray) -> pa.Array:
 def common_shingles(texts: DataFrame, ends: Ends, size: int) -> np.ndarray:
     """The most frequent shingles of all sets and their ranks, for ``ShingleSets.prefixes``.
 
-    Each task counts its shingles in groups of texts and reports those that an
-    unusual share of a group's sets hold; the sums of all tasks decide.  The
-    result orders shingles and has no influence on which sets match."""
+    Each task counts its shingles in groups of texts and reports those that three
+    or more sets of a group hold; the sums of all tasks decide.  The result orders
+    shingles and has no influence on which sets match."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, bounds in text_groups(batch.column(0).to_pylist(), 1 << 22):
+            for _, data, bounds in text_groups(batch.column(0).to_pylist(), 1 << 23):
                 sets = ShingleSets(data, ends(data, bounds), size)
                 _, one = np.unique(sets.keys, return_index=True)  # equal sets count once
                 distinct = np.zeros(len(sets.keys), bool)
@@ -47,7 +47,7 @@ def common_shingles(texts: DataFrame, ends: Ends, size: int) -> np.ndarray:
                 found = np.sort(sets.hashes[distinct[sets.owner]])
                 edge = np.flatnonzero(np.diff(found, prepend=found[:1] + np.uint64(1), append=found[-1:] + np.uint64(1)))
                 n = np.diff(edge)
-                often = n >= max(4, len(one) // 1000)
+                often = n >= 3
                 yield pa.RecordBatch.from_arrays([signed(found[edge[:-1]][often]), pa.array(n[often])], ["h", "n"])
 
     top = (texts.mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
@@ -76,6 +76,18 @@ def may_hold(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
+def tiles(tokens: DataFrame) -> DataFrame:
+    """(token, pivot): the shingles that several sets have among their first, with the smallest set.
+
+    Of shingles that the very same sets share, as those of a copied passage, one is kept."""
+    node = F.col("node")
+    return (tokens.groupBy("token")
+            .agg(F.min(node).alias("pivot"), F.max(node).alias("_last"), F.bit_xor(node).alias("_all"),
+                 F.count(F.lit(1)).alias("_n"))
+            .where("pivot < _last").groupBy("pivot", "_last", "_all", "_n").agg(F.min("token").alias("token"))
+            .select("token", "pivot").checkpoint())
+
+
 def similar(n_a: Column, n_b: Column, common: Column, percent: int) -> Column:
     """Whether sets of these sizes with so many common members reach the similarity."""
     return 100 * common >= percent * (n_a + n_b - common)
@@ -100,8 +112,7 @@ def verify(pairs: DataFrame, texts: DataFrame, ends: Ends, size: int, percent: i
             if len(given) > 1_000_000:
                 given.clear()
 
-    found = (texts.mapInArrow(arrays, "k long, s array<long>").join(needed.distinct(), "k", "left_semi")
-             .groupBy("k").agg(F.first("s").alias("s")).checkpoint())
+    found = texts.mapInArrow(arrays, "k long, s array<long>").dropDuplicates(["k"])
     both = (pairs.join(found.select(F.col("k").alias("a"), F.col("s").alias("x")), "a")
             .join(found.select(F.col("k").alias("b"), F.col("s").alias("y")), "b"))
     common = F.size(F.array_intersect("x", "y"))
