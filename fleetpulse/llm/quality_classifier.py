@@ -88,7 +88,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label",
         seed: int = 0) -> tuple[np.ndarray, np.ndarray, float]:
     """Fit on all rows of ``labelled``, which the caller has bounded.
 
-    Featurising is distributed; one task fits the model on the bucket lists."""
+    Without texts of both classes the model scores every text 0.5.  Featurising is distributed; one task fits the model on the bucket lists."""
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [features(t).tobytes() for t in batch.column(0).to_pylist()]
@@ -103,7 +103,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label",
         kept = [np.frombuffer(rows[i], np.int32) for i in order]
         marks = np.array([labels[i] for i in order], np.int64)
         if len(np.unique(marks)) < 2:
-            raise ValueError("the labelled sample needs texts of both classes")
+            return
         ratios = log_count_ratios(kept, marks)
         weights, bias = fit_hinge(kept, marks, ratios, seed=seed)
         yield pa.RecordBatch.from_arrays(
@@ -114,7 +114,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label",
             .mapInArrow(featurise, "row binary, label int").repartition(1))
     model = rows.mapInArrow(train, "ratios binary, weights binary, bias double").first()
     if model is None:
-        raise ValueError("the labelled sample is empty")
+        return np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS, np.float32), 0.0
     return np.frombuffer(model[0], np.float32), np.frombuffer(model[1], np.float32), model[2]
 
 
@@ -130,7 +130,8 @@ def bounded_sample(docs: DataFrame, labels: DataFrame, max_per_class: int, key:
     for value in (0, 1):
         part = sure.where(F.col("label") == value).orderBy(F.xxhash64("_key"), "_key").limit(max_per_class)
         chosen = part if chosen is None else chosen.union(part)
-    return docs.join(F.broadcast(chosen), docs[key] == F.col("_key")).select(docs[text].alias("text"), "label")
+    texts = docs.select(F.col(key).alias("_doc"), F.col(text).alias("text"))
+    return texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_key")).select("text", "label")
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], text: Column | str = "text",

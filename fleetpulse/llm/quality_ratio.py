@@ -15,6 +15,8 @@ words and fail the base rules.  Repeated rows are judged alike, one row each.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,16 +63,16 @@ def _repeated_lines(text: Column) -> Column:
 def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the base counts and ``base_failed``; columns of these names are replaced."""
     t = F.coalesce(F.col(text), F.lit(""))
-    out = docs.withColumn("_words", words(F.col(text)))
+    out = docs.withColumn("__words", words(F.col(text)))
     out = out.withColumns({
-        "n_words": F.size("_words").cast("long"),
+        "n_words": F.size("__words").cast("long"),
         "word_chars": F.length(F.regexp_replace(t, r"[\x20\x09-\x0D]+", "")).cast("long"),
         "n_symbols": (F.length(t) - F.length(F.translate(t, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": _repeated_lines(F.col(text)),
-        "n_repeat_words": _repeated_window_words(F.col("_words")),
+        "n_repeat_words": _repeated_window_words(F.col("__words")),
     })
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return out.withColumn("base_failed", failed).drop("_words")
+    return out.withColumn("base_failed", failed).drop("__words")
 
 
 def form_ngrams(text: Column) -> Column:
@@ -95,12 +97,12 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: s
     ``max_trusted`` keys of ``trusted``, chosen by hash, which are broadcast."""
     chosen = (trusted.where(F.col(key).isNotNull()).select(F.col(key).alias("_key")).distinct()
               .orderBy(F.xxhash64("_key"), "_key").limit(max_trusted).withColumn("_trusted", F.lit(1)))
-    grams = (docs.join(F.broadcast(chosen), docs[key] == F.col("_key"), "left")
-             .select(F.explode(form_ngrams(docs[text])).alias("bucket"), F.coalesce("_trusted", F.lit(0)).alias("t")))
+    texts = docs.select(F.col(key).alias("_doc"), F.col(text).alias("text"))
+    grams = (texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_key"), "left")
+             .select(F.explode(form_ngrams(F.col("text"))).alias("bucket"), F.coalesce("_trusted", F.lit(0)).alias("t")))
     found = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.sum("t").alias("trusted")).collect()
     raw_total = sum(r["raw"] for r in found) + BUCKETS
     trusted_total = sum(r["trusted"] for r in found) + BUCKETS
-    import math
     ratios = [0.0] * BUCKETS
     for r in found:
         value = math.log((r["trusted"] + 1) / trusted_total) - math.log((r["raw"] + 1) / raw_total)

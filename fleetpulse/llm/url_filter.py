@@ -163,10 +163,10 @@ def example_urls(spark: SparkSession) -> DataFrame:
 
 def fit(labelled: DataFrame) -> PipelineModel:
     """Train on (url, label) rows, label 1 for unwanted URLs."""
-    hashing = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="_grams", outputCol="_features")
-    model = LogisticRegression(regParam=0.0005, maxIter=40, featuresCol="_features", labelCol="label", predictionCol="_prediction",
-                               probabilityCol="_probability", rawPredictionCol="_raw")
-    rows = labelled.select("label", ngrams(*split_url(F.col("url"))).alias("_grams")).coalesce(1)
+    hashing = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="__url_grams", outputCol="__url_features")
+    model = LogisticRegression(regParam=0.0005, maxIter=40, featuresCol="__url_features", labelCol="label", predictionCol="__url_prediction",
+                               probabilityCol="__url_probability", rawPredictionCol="__url_raw")
+    rows = labelled.select("label", ngrams(*split_url(F.col("url"))).alias("__url_grams")).coalesce(1)
     return PipelineModel([hashing, model.fit(hashing.transform(rows))])
 
 
@@ -178,8 +178,8 @@ def judge(pages: DataFrame, allow: list[str], block: list[str], model: PipelineM
     host, path = split_url(F.col(url))
     out = pages.withColumns({"host": host, "path": path})
     out = out.withColumns({"rule": match_rule(F.col("host"), F.col("path"), allow + block),
-                           "_grams": ngrams(F.col("host"), F.col("path"))})
-    out = model.transform(out).withColumn("unwanted", vector_to_array("_probability")[1])
+                           "__url_grams": ngrams(F.col("host"), F.col("path"))})
+    out = model.transform(out).withColumn("unwanted", vector_to_array("__url_probability")[1])
     verdict = (F.when(F.col("rule").isin(block), "block").when(F.col("rule").isin(allow), "allow")
                .when(F.col("unwanted") >= threshold, "block").otherwise("allow"))
-    return out.withColumn("verdict", verdict).drop("_grams", "_features", "_raw", "_probability", "_prediction")
+    return out.withColumn("verdict", verdict).drop("__url_grams", "__url_features", "__url_raw", "__url_probability", "__url_prediction")
