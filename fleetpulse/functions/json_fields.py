@@ -9,21 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_NUMBER_TYPES = r"^(BIGINT|DECIMAL.*|DOUBLE|FLOAT)$"
 
 
 def json_number(doc: Column, key: str) -> Column:
     """The top-level numeric value of ``key`` in ``doc``, else NULL.
 
-    ``from_json`` into a map of raw JSON text keeps each value's token text,
-    so a quoted "0.8" (a string) can be told apart from the number 0.8.
-    """
-    as_map = F.from_json(doc, T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"})
-    raw = F.get_json_object(doc, f"$.{key}")
-    # get_json_object returns strings unquoted; the map keeps a number's text
-    # too, so check the token itself: numbers never start with a quote.
-    token = F.regexp_extract(doc, r'"' + key + r'"\s*:\s*("?)', 1)
-    is_number = raw.rlike(_NUMBER) & (token == F.lit("")) & as_map.isNotNull()
-    return F.when(is_number, raw.cast(T.DoubleType()))
+    The value's own type tells the number 0.8 from the string "0.8".  Parsing
+    stops at the end of the first value, so text after it is looked for by reading
+    the document as the only member of an array."""
+    parsed = F.try_parse_json(doc)
+    whole = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    value = F.try_variant_get(parsed, f"$.{key}", "variant")
+    is_number = F.schema_of_variant(value).rlike(_NUMBER_TYPES)
+    return F.when(whole & is_number, F.try_variant_get(parsed, f"$.{key}", "double"))

@@ -3,8 +3,8 @@
 All feature means are computed in one aggregate over the feature table (one
 scan regardless of how many features are monitored), unpivoted to one row per
 feature and joined to the baseline.  Means are taken in decimal and rounded to
-12 places; the percentage change is computed exactly in decimal and rounded to
-2 places before the threshold comparison.
+12 places; the percentage change is computed exactly from them and rounded once,
+to 2 places, before the threshold comparison.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpulse.functions.numeric import with_exact_ratio
+from fleetpulse.functions.numeric import exact_mean, with_exact_ratio
 from fleetpulse.operators.common import bounded_broadcast
 
 MEAN_TYPE = T.DecimalType(24, 12)
@@ -23,21 +23,24 @@ PROFILE_FEATURES = ["active_fault_code_count", "days_since_last_maintenance",
 
 
 def _scale_of(df: DataFrame, col: str) -> int:
+    """Decimal places that count in a column; 12, those of a mean, for floating point."""
     t = df.schema[col].dataType
+    if isinstance(t, (T.DoubleType, T.FloatType)):
+        return MEAN_TYPE.scale
     return t.scale if isinstance(t, T.DecimalType) else 0
 
 
 def feature_means(features: DataFrame, names: list[str], group_cols: list[str] | None = None,
                   all_groups: DataFrame | None = None) -> DataFrame:
     """(group..., feature_name, current_mean) for each name; NULL for names
-    that are not columns of ``features``.  ``all_groups`` lists groups to keep
+    that are not numeric columns of ``features``.  ``all_groups`` lists groups to keep
     even when ``features`` has no rows for them.
 
     Means are exact: one aggregate takes each feature's decimal sum and count,
     and the quotient is rounded half away from zero to 12 places with integer
     arithmetic (Spark's decimal ``avg`` keeps fewer places)."""
     group_cols = group_cols or []
-    present = [n for n in names if n in features.columns]
+    present = [n for n in names if n in features.columns and isinstance(features.schema[n].dataType, T.NumericType)]
     aggs = []
     for i, n in enumerate(present):
         scale = _scale_of(features, n)
@@ -76,11 +79,13 @@ def drift_rows(means: DataFrame, baseline: DataFrame, threshold: float = 15.0) -
     j = b.join(means, "feature_name", "left")
     base = F.col("baseline_mean").cast(T.DecimalType(38, 12))
     cur = F.col("current_mean").cast(T.DecimalType(38, 12))
-    ratio = F.try_divide(cur - base, F.nullif(base, F.lit(0).cast(T.DecimalType(38, 12))))
-    pct = F.round(ratio * F.lit(100), 2)
-    pct = F.when(base.isNull() | (base == 0) | cur.isNull(), F.lit(None)).otherwise(pct).cast(MEAN_TYPE)
-    flag = F.when(pct.isNull(), F.lit(None).cast("boolean")).otherwise(F.abs(pct) > F.lit(threshold))
-    return j.withColumn("pct_change", pct).withColumn("drift_flag", flag)
+    unit = F.lit(10 ** MEAN_TYPE.scale).cast(T.DecimalType(13, 0))
+    whole = T.DecimalType(30, 0)
+    j = j.withColumns({"_shift": ((cur - base).cast(MEAN_TYPE) * unit).cast(whole) * F.lit(100),
+                       "_base": (base.cast(MEAN_TYPE) * unit).cast(whole)})
+    j = with_exact_ratio(j, "pct_change", "_shift", "_base", 2, 0, 0, 26).drop("_shift", "_base")
+    pct = F.col("pct_change").cast(MEAN_TYPE)
+    return j.withColumn("pct_change", pct).withColumn("drift_flag", F.abs(pct) > F.lit(threshold))
 
 
 def check_drift(features: DataFrame, baseline: DataFrame, checked_at,
@@ -96,7 +101,7 @@ def check_drift(features: DataFrame, baseline: DataFrame, checked_at,
 def prediction_distribution(scores: DataFrame, logged_at) -> DataFrame:
     return scores.groupBy("risk_tier").agg(
         F.count(F.lit(1)).alias("asset_count"),
-        F.round(F.avg("predicted_probability"), 5).cast(T.DecimalType(6, 5)).alias("avg_probability"),
+        exact_mean("predicted_probability", 5).cast(T.DecimalType(6, 5)).alias("avg_probability"),
     ).withColumn("logged_at", F.lit(logged_at).cast("timestamp"))
 
 

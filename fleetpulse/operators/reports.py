@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetpulse.functions.json_fields import json_number
+from fleetpulse.functions.numeric import exact_mean
 from fleetpulse.operators.common import bounded_broadcast
 from fleetpulse.operators.quantiles import global_positions
 
@@ -37,7 +38,7 @@ def asset_risk_overview(curated: DataFrame, scores: DataFrame) -> DataFrame:
 def risk_tier_summary(overview: DataFrame, mean_name: str = "avg_predicted_probability") -> DataFrame:
     return overview.groupBy("region", "asset_type", "risk_tier").agg(
         F.count(F.lit(1)).alias("asset_count"),
-        F.round(F.avg("predicted_probability"), 4).cast(T.DecimalType(10, 4)).alias(mean_name))
+        exact_mean("predicted_probability", 4).cast(T.DecimalType(10, 4)).alias(mean_name))
 
 
 def executive_summary(overview: DataFrame) -> DataFrame:
