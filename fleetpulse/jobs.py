@@ -17,7 +17,6 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +32,12 @@ from fleetpulse.functions.hashing import md5_hash32, row_fingerprint as _fingerp
 from fleetpulse.ml import explain
 from fleetpulse.ml import matrix as mx
 from fleetpulse.ml import training as tr
+from fleetpulse.ml.registry import register_model, stored_model
 from fleetpulse.operators.common import cut_lineage
 from fleetpulse.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_NAMES
 from fleetpulse.sources import extract
 from fleetpulse.plans import catalog, refresh
+from fleetpulse.sources.sinks import AppendLog, folder_stamp, path_exists
 from fleetpulse.sources.tables import Tables, table_path
 from fleetpulse.warehouse import Warehouse
 
@@ -145,7 +146,7 @@ def curate_snapshot(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SN
     rows = cur.curated_rows(t.snapshot_rows(_date(snapshot_date)), t.asset_type_dim(),
                             wh.quarantine_log().read())
     curated = wh.curated()
-    curated.write(rows)
+    curated.write(rows, {"snapshot_date": _date(snapshot_date)})
     return curated.read().where(F.col("snapshot_date") == F.lit(_date(snapshot_date)))
 
 
@@ -266,14 +267,21 @@ def feature_table(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAP
                   needed: set[str] | None = None) -> DataFrame:
     """The feature table for one snapshot (no writes); curated rows are
     checkpointed once since the features reuse them several times.  ``needed``
-    limits the derived columns computed."""
+    limits the derived columns computed, and what is read if it names none."""
     t = Tables(spark, data_dir)
-    c = curated_snapshot(spark, data_dir, snapshot_date)
+    c = curated_snapshot(spark, data_dir, snapshot_date, _stored_columns(needed))
     if needed is None or needed & {"fault_codes_z_within_type", "maintenance_recency_quintile"}:
         c = cut_lineage(c)
     return feat.build_features(c, t.asset_type_dim(), needed=needed)
 
 
+def _stored_columns(needed: set[str] | None) -> list[str] | None:
+    """The curated columns that hold all ``needed`` features, or None if some are derived."""
+    if needed is None or needed & set(feat.DERIVED_COLUMNS):
+        return None
+    return ["snapshot_date", "asset_id", *(c for c in SNAPSHOT_NAMES if c in needed - {"snapshot_date", "asset_id"})]
+
+
 def _baseline_names(baseline: DataFrame) -> list[str]:
     """Feature names of a baseline table (a few rows)."""
     return [r["feature_name"] for r in baseline.select("feature_name").distinct().collect()
@@ -503,7 +511,8 @@ def drift_by_snapshot(spark: SparkSession, data_dir: str, threshold: float = 15.
     t = Tables(spark, data_dir)
     baseline = t.feature_baseline()
     names = _baseline_names(baseline)
-    curated_all = cur.curated_rows(t.fleet_snapshot(), t.asset_type_dim(), t.quarantine_log())
+    curated_all = cur.curated_rows(t.fleet_snapshot(), t.asset_type_dim(), t.quarantine_log(),
+                                   _stored_columns(set(names)))
     if set(names) & {"fault_codes_z_within_type", "maintenance_recency_quintile"}:
         curated_all = cut_lineage(curated_all)
     features = feat.build_features(curated_all, t.asset_type_dim(), needed=set(names))
@@ -549,14 +558,16 @@ def foreign_key_check(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def review_feedback_capture(spark: SparkSession, data_dir: str,
                             warehouse: Warehouse | None = None) -> DataFrame:
-    """Accept reviews of known assets into the feedback log; set others aside."""
+    """Add reviews of known assets to the feedback log, those that it has not yet;
+    set others aside.  Returns the given reviews as logged."""
     wh = warehouse or Warehouse.create(spark, data_dir)
     t = Tables(spark, data_dir)
     known = cut_lineage(_known_ids(spark, data_dir))
     reviews = t.review_feedback()
     accepted = rev.accepted_reviews(reviews, known)
-    wh.write_table("predictions/review_rejects", rev.rejected_reviews(reviews, known))
-    return wh.write_table("predictions/human_review_feedback", accepted)
+    wh.add_new("predictions/review_rejects", rev.rejected_reviews(reviews, known), "review_id")
+    log = wh.add_new("predictions/human_review_feedback", accepted, "review_id")
+    return log.join(reviews.select("review_id"), "review_id", "left_semi")
 
 
 # ---------------------------------------------------------------------------
@@ -574,17 +585,7 @@ def load_snapshot_extract(spark: SparkSession, data_dir: str, batch_id: int = 1,
     is partitioned by (snapshot_date, load_batch_id), so rerunning a batch
     replaces exactly its earlier rows."""
     wh = warehouse or Warehouse.create(spark, data_dir)
-    lines = Tables(spark, data_dir).extract_lines()
-    classified = cut_lineage(extract.classify_lines(lines))
-    rows = extract.load_rows_from(classified, batch_id, _ts(run_time), _date(snapshot_date))
-    rejects = classified.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "reason", F.lit(int(batch_id)).cast("long").alias("load_batch_id"))
-    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_batch_id").parquet(wh.path("raw/extract_rejects")))
-    raw = wh.raw()
-    raw.write(rows)
-    return raw.read().where((F.col("snapshot_date") == F.lit(_date(snapshot_date)))
-                            & (F.col("load_batch_id") == F.lit(int(batch_id))))
+    return extract.load_extract(wh, Tables(spark, data_dir).extract_lines(), batch_id, _ts(run_time), _date(snapshot_date))
 
 
 def extract_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -601,25 +602,9 @@ def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models
 # ---------------------------------------------------------------------------
 
-MODEL_PROJECT = "fleet_failure_30d"
-INTENDED_USE = ("Rank fleet, trailer and material-handling assets by 30-day failure risk to "
-                "prioritise maintenance planning and inspections; not a sole basis for "
-                "safety-critical decisions.")
-KNOWN_LIMITATIONS = ("Trained on one monthly snapshot; labels of the newest month are incomplete; "
-                     "safety-critical asset classes need human review of Critical scores.")
-ALGORITHM_RISK = {tr.GBT: "Elevated", tr.LOGISTIC: "Standard", tr.SVM: "Standard", tr.NEURAL_NET: "Standard"}
-
 _FITTED: dict = {}
 
 
-def _data_stamp(data_dir: str) -> str:
-    """Modification stamp of a local data folder (empty for remote paths)."""
-    try:
-        return str(max(os.stat(os.path.join(data_dir, f)).st_mtime_ns for f in os.listdir(data_dir)))
-    except OSError:
-        return ""
-
-
 def trained_model(spark: SparkSession, data_dir: str, algorithm: str, version: str,
                   snapshot_date=DEFAULT_SNAPSHOT, params: dict | None = None,
                   eval_split: str = "test") -> tr.TrainedModel:
@@ -629,7 +614,7 @@ def trained_model(spark: SparkSession, data_dir: str, algorithm: str, version: s
     Fitting is deterministic for the same data, effective parameters and seed,
     so a model fitted earlier in the same application is reused under the new
     version name (and re-evaluated when another split is asked for)."""
-    fit_key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), _data_stamp(data_dir),
+    fit_key = (spark.sparkContext.applicationId, data_dir, folder_stamp(spark, data_dir),
                str(_date(snapshot_date)), algorithm,
                json.dumps(tr.effective_params(algorithm, params), sort_keys=True))
     key = fit_key + (eval_split,)
@@ -643,28 +628,6 @@ def trained_model(spark: SparkSession, data_dir: str, algorithm: str, version: s
     return dataclasses.replace(_FITTED[key], version=version)
 
 
-def _model_card_row(trained: tr.TrainedModel, snapshot_date, run_time) -> tuple:
-    summary = (f"train_rows={trained.train_rows} test_rows={trained.test_rows} "
-               f"snapshot_date={_date(snapshot_date).isoformat()} split=md5_hash_70_15_15")
-    return (MODEL_PROJECT, trained.version, trained.algorithm, summary,
-            tr.hyperparameters_json(trained), tr.metrics_json(trained), INTENDED_USE,
-            KNOWN_LIMITATIONS, _ts(run_time), None, ALGORITHM_RISK.get(trained.algorithm, "Standard"))
-
-
-def register_model(spark: SparkSession, wh: Warehouse, trained: tr.TrainedModel, snapshot_date,
-                   run_time) -> DataFrame:
-    """Save the fitted pipeline under its version and append its model card."""
-    trained.model.write().overwrite().save(wh.model_path(trained.version))
-    if trained.coefficients is not None:
-        coef = spark.createDataFrame(sorted(trained.coefficients.items()), "input_name string, coefficient double")
-        coef.coalesce(1).write.mode("overwrite").parquet(wh.model_path(trained.version) + "_coefficients")
-    schema = "project_name string, model_version string, algorithm string, training_data_summary string, " \
-             "hyperparameters string, performance_metrics string, intended_use string, " \
-             "known_limitations string, trained_at timestamp, approved_by string, risk_classification string"
-    card = spark.createDataFrame([_model_card_row(trained, snapshot_date, run_time)], schema)
-    return wh.model_cards().append(card, f"{trained.version}-{_ts(run_time).isoformat()}")
-
-
 def _quality_row(spark: SparkSession, trained: tr.TrainedModel) -> DataFrame:
     m = trained.metrics
     return spark.createDataFrame(
@@ -677,7 +640,7 @@ def _quality_row(spark: SparkSession, trained: tr.TrainedModel) -> DataFrame:
 def _train_job(spark, data_dir, algorithm, version, snapshot_date, run_time, warehouse, params=None):
     wh = warehouse or Warehouse.create(spark, data_dir)
     trained = trained_model(spark, data_dir, algorithm, version, snapshot_date, params)
-    register_model(spark, wh, trained, snapshot_date, run_time)
+    register_model(spark, wh, trained, _date(snapshot_date), _ts(run_time))
     return _quality_row(spark, trained)
 
 
@@ -715,7 +678,7 @@ def model_card_record(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_
     """Train the main model and return the governance card appended for it."""
     wh = warehouse or Warehouse.create(spark, data_dir)
     trained = trained_model(spark, data_dir, tr.GBT, version, snapshot_date)
-    return register_model(spark, wh, trained, snapshot_date, run_time)
+    return register_model(spark, wh, trained, _date(snapshot_date), _ts(run_time))
 
 
 def training_matrix(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT) -> DataFrame:
@@ -726,7 +689,7 @@ def training_matrix(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SN
 def random_holdout(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
                    seed: int = 42, fraction: float = 0.15) -> DataFrame:
     """Seeded 15% holdout decided only by (asset_id, seed)."""
-    f = feature_table(spark, data_dir, snapshot_date)
+    f = curated_snapshot(spark, data_dir, snapshot_date, ["asset_id"])
     return f.select("asset_id", (seeded_uniform(F.col("asset_id"), seed) < F.lit(fraction)).alias("is_holdout"))
 
 
@@ -738,7 +701,7 @@ def retrain_model(spark: SparkSession, data_dir: str, previous_snapshot="2026-10
     wh = warehouse or Warehouse.create(spark, data_dir)
     previous = trained_model(spark, data_dir, tr.GBT, f"{version}_previous", previous_snapshot)
     current = trained_model(spark, data_dir, tr.GBT, version, snapshot_date)
-    register_model(spark, wh, current, snapshot_date, run_time)
+    register_model(spark, wh, current, _date(snapshot_date), _ts(run_time))
     test = mx.labelled(feature_table(spark, data_dir, snapshot_date)).where(F.col("data_split") == "test")
     test = cut_lineage(test)
     rows = []
@@ -766,7 +729,7 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT
             results.append((depth, n, m))
     best = max(results, key=lambda r: (r[2].metrics["auc"] if r[2].metrics["auc"] is not None else -1.0,
                                        -r[1], -r[0]))
-    register_model(spark, wh, dataclasses.replace(best[2], version=version), snapshot_date, run_time)
+    register_model(spark, wh, dataclasses.replace(best[2], version=version), _date(snapshot_date), _ts(run_time))
     rows = [(d, n, m.test_rows, m.metrics["auc"], (d, n) == (best[0], best[1])) for d, n, m in results]
     return spark.createDataFrame(
         rows, "max_depth int, n_trees int, validation_rows long, validation_auc double, chosen boolean")
@@ -788,22 +751,20 @@ def holdout_comparison(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT
     return rep.classification_quality(out, "model_version")
 
 
-def _model_scores(spark, data_dir, snapshot_date, version, run_time):
-    trained = trained_model(spark, data_dir, tr.GBT, version, snapshot_date)
-    features = feature_table(spark, data_dir, snapshot_date)
-    scored = tr.score(trained.model, features, trained.numeric_inputs)
-    return trained, sc.assign_scores(scored, "p", version, _ts(run_time))
-
-
 def score_fleet(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
                 version: str = "gbt_v1", run_time=DEFAULT_RUN_TIME,
                 warehouse: Warehouse | None = None) -> DataFrame:
-    """Score every feature row with model ``version``, assign class and tier, and
-    upsert into the score table (a new version, switched after success)."""
+    """Score every feature row with the model saved as ``version``, assign class and
+    tier, and upsert into the score table (a new version, switched after success).
+    A version that is not saved yet is first trained and registered."""
     wh = warehouse or Warehouse.create(spark, data_dir)
-    trained, new = _model_scores(spark, data_dir, snapshot_date, version, run_time)
-    trained.model.write().overwrite().save(wh.model_path(version))
-    new = cut_lineage(new)
+    model = stored_model(spark, wh, version)
+    if model is None:
+        trained = trained_model(spark, data_dir, tr.GBT, version, snapshot_date)
+        register_model(spark, wh, trained, _date(snapshot_date), _ts(run_time))
+        model = trained.model
+    scored = tr.score(model, feature_table(spark, data_dir, snapshot_date))
+    new = cut_lineage(sc.assign_scores(scored, "p", version, _ts(run_time)))
     sc.assert_unique_keys(new)
     scores = wh.scores()
     return scores.write(sc.upsert_scores(scores.read(), new))
@@ -840,29 +801,37 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT
 
 def publish_layers(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
                    run_time=DEFAULT_RUN_TIME, warehouse: Warehouse | None = None) -> DataFrame:
-    """Register the layers' tables and the bi views in the catalog, described."""
+    """Register the layers' tables and the bi views in the catalog, described.
+    What the warehouse has written itself is shown in its current state."""
     wh = warehouse or Warehouse.create(spark, data_dir)
     curate_snapshot(spark, data_dir, snapshot_date, run_time, wh)
     build_feature_table(spark, data_dir, snapshot_date, "v1", wh)
     src = lambda name: table_path(data_dir, name)
+    def log(name: str, rows: AppendLog) -> str:
+        """One folder with the given history and all appended runs."""
+        wh.write_table(f"published/{name}", rows.read())
+        return wh.path(f"published/{name}")
+    feedback = wh.path("predictions/human_review_feedback")
     tables = {
         ("raw", "fleet_health_snapshot"): (src("fleet_snapshot"), "Raw monthly fleet-health rows as landed"),
         ("raw", "extract_lines"): (src("extract_lines"), "Received CSV extract, one row per line"),
-        ("curated", "dim_asset_type"): (src("asset_type_dim"), "Asset type to asset class"),
+        ("curated", "dim_asset_type"): (wh.asset_type_dim().location() or src("asset_type_dim"),
+                                        "Asset type to asset class"),
         ("curated", "fleet_health"): (wh.path("curated/fleet_health"), "Validated snapshot rows"),
         ("features", "fleet_health_features_v1"): (wh.path("features/fleet_health_features/version=v1"),
                                                    "Feature table version v1"),
-        ("models", "model_card"): (src("model_cards"), "Governance cards of trained models"),
-        ("predictions", "fleet_failure_scores"): (src("fleet_scores"), "Current failure score per asset"),
-        ("predictions", "human_review_feedback"): (src("review_feedback"), "Reviewer overrides"),
-        ("monitoring", "dq_quarantine"): (wh.path("monitoring/dq_quarantine"), "Quality violations"),
-        ("monitoring", "feature_baseline"): (src("feature_baseline"), "Baseline means of drift features"),
-        ("monitoring", "feature_drift_log"): (src("drift_log"), "Drift checks"),
-        ("monitoring", "prediction_distribution_log"): (src("distribution_log"), "Tier distribution logs"),
+        ("models", "model_card"): (log("model_card", wh.model_cards()), "Governance cards of trained models"),
+        ("predictions", "fleet_failure_scores"): (wh.scores().location() or src("fleet_scores"),
+                                                  "Current failure score per asset"),
+        ("predictions", "human_review_feedback"): (feedback if path_exists(spark, feedback) else src("review_feedback"),
+                                                   "Reviewer overrides"),
+        ("monitoring", "dq_quarantine"): (log("dq_quarantine", wh.quarantine_log()), "Quality violations"),
+        ("monitoring", "feature_baseline"): (wh.feature_baseline().location() or src("feature_baseline"),
+                                             "Baseline means of drift features"),
+        ("monitoring", "feature_drift_log"): (log("feature_drift_log", wh.drift_log()), "Drift checks"),
+        ("monitoring", "prediction_distribution_log"): (log("prediction_distribution_log", wh.distribution_log()),
+                                                        "Tier distribution logs"),
     }
-    # the quarantine log is the given history plus this run's appends
-    wh.write_table("monitoring/dq_quarantine_all", wh.quarantine_log().read())
-    tables[("monitoring", "dq_quarantine")] = (wh.path("monitoring/dq_quarantine_all"), "Quality violations")
     return catalog.publish(spark, wh.root, tables)
 
 

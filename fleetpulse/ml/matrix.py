@@ -3,9 +3,10 @@
 Numeric inputs are every numeric column of the feature table except the
 label, the label-derived censoring count and audit columns; the service date
 enters as days since the epoch.  Categorical inputs are the text columns
-(except the id), indexed by train frequency; narrow ones are one-hot encoded
-and wide ones enter as their frequency rank; unseen categories get their own
-slot.  NULL numerics are replaced by train-row means.  The
+(except the id): those with a fixed set of values are indexed and one-hot
+encoded, with a slot for unseen values, and open ones (names of models, makers
+and depots) are hashed to a fixed number of slots, whatever the number of their
+values.  NULL numerics are replaced by train-row means.  The
 preparation is an MLlib ``PipelineModel`` fitted on train rows only and saved
 with the classifier, so training and scoring encode identically.
 """
@@ -13,7 +14,7 @@ with the classifier, so training and scoring encode identically.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,41 +51,38 @@ def numeric_inputs(df: DataFrame, numeric: list[str]) -> DataFrame:
     return df.withColumns(cols)
 
 
-MAX_ONE_HOT_LEVELS = 32
+OPEN_TEXT = ("asset_subtype_model", "manufacturer", "depot_location")
+HASH_SLOTS = 32
 
 
-def fit_preparation(features: DataFrame) -> tuple[PipelineModel, list[str], list[str]]:
+def fit_preparation(features: DataFrame) -> tuple[PipelineModel, list[str], dict[str, float]]:
     """Fit imputation and category encoding on labelled train rows.
 
-    Numeric NULLs become train means.  Categories are indexed by train
-    frequency (unseen ones get the last index); columns with at most
-    ``MAX_ONE_HOT_LEVELS`` levels are one-hot encoded, wider ones (model and
-    depot names) enter as their frequency rank, which keeps the vector narrow
-    for trees and linear models alike."""
+    Returns the fitted stages, the numeric inputs and their train means, which
+    replace NULLs.  Means are kept to 9 significant digits, so that the order in
+    which partial sums meet does not show."""
     numeric, categorical = feature_columns(features)
     train = numeric_inputs(labelled(features).where(F.col("data_split") == "train"), numeric)
-    num_in = [f"n_{c}" for c in numeric]
-    num_out = [f"i_{c}" for c in numeric]
-    stages = [Imputer(inputCols=num_in, outputCols=num_out, strategy="mean").fit(train)]
-    inputs = list(num_out)
-    if categorical:
-        idx = [f"ix_{c}" for c in categorical]
-        indexer = StringIndexer(inputCols=categorical, outputCols=idx, handleInvalid="keep",
-                                stringOrderType="frequencyDesc").fit(train)
-        stages.append(indexer)
-        narrow = [c for c, labels in zip(categorical, indexer.labelsArray) if len(labels) <= MAX_ONE_HOT_LEVELS]
-        wide = [c for c in categorical if c not in narrow]
-        if narrow:
-            stages.append(OneHotEncoder(inputCols=[f"ix_{c}" for c in narrow],
-                                        outputCols=[f"oh_{c}" for c in narrow],
-                                        handleInvalid="keep", dropLast=True).fit(indexer.transform(train)))
-        if wide:
-            # a computed column carries no nominal metadata, so models read the rank as a number
-            ranks = ", ".join(f"`ix_{c}` + 0.0 AS `rk_{c}`" for c in wide)
-            stages.append(SQLTransformer(statement=f"SELECT *, {ranks} FROM __THIS__"))
-        inputs += [f"oh_{c}" for c in narrow] + [f"rk_{c}" for c in wide]
+    found = train.agg(*(F.avg(f"n_{c}").alias(c) for c in numeric)).first()
+    means = {c: float(f"{found[c] or 0.0:.9g}") for c in numeric}
+    filled = ", ".join(f"coalesce(`n_{c}`, {means[c]!r}D) AS `i_{c}`" for c in numeric)
+    stages = [SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__")]
+    inputs = [f"i_{c}" for c in numeric]
+    fixed = [c for c in categorical if c not in OPEN_TEXT]
+    opened = [c for c in categorical if c in OPEN_TEXT]
+    if fixed:
+        index = [f"ix_{c}" for c in fixed]
+        indexer = StringIndexer(inputCols=fixed, outputCols=index, handleInvalid="keep",
+                                stringOrderType="alphabetAsc").fit(train)
+        one_hot = OneHotEncoder(inputCols=index, outputCols=[f"oh_{c}" for c in fixed], handleInvalid="keep",
+                                dropLast=True).fit(indexer.transform(train))
+        stages += [indexer, one_hot]
+        inputs += [f"oh_{c}" for c in fixed]
+    if opened:
+        stages.append(FeatureHasher(inputCols=opened, outputCol="hashed", numFeatures=HASH_SLOTS))
+        inputs.append("hashed")
     stages.append(VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid="error"))
-    return PipelineModel(stages=stages), numeric, categorical
+    return PipelineModel(stages=stages), numeric, means
 
 
 def labelled(df: DataFrame) -> DataFrame:

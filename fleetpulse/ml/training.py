@@ -39,7 +39,7 @@ SVM = "linear_svm"
 NEURAL_NET = "neural_net"
 
 ROWS_PER_PARTITION = 50_000
-MIN_ROWS_PER_PARTITION = 2_000
+MIN_PARTITIONS = 8
 
 DEFAULT_GBT_PARAMS = {"n_estimators": 300, "max_depth": 6, "learning_rate": 0.05,
                       "subsample": 0.8, "colsample": 0.8}
@@ -118,15 +118,15 @@ def train(features: DataFrame, algorithm: str, version: str, params: dict | None
     params = dict(params or {})
     if algorithm == GBT:
         params = {**DEFAULT_GBT_PARAMS, **params}
-    prep, numeric, _ = fit_preparation(features)
+    prep, numeric, means = fit_preparation(features)
     rows = labelled(features)
     train_in = prep.transform(numeric_inputs(rows.where(F.col("data_split") == "train"), numeric))
     n_train = train_in.count()
-    # Iterative learners run many small jobs per pass; size partitions to the
-    # data (about ROWS_PER_PARTITION rows each) instead of the shuffle default.
-    cores = features.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(cores, n_train // MIN_ROWS_PER_PARTITION + 1), n_train // ROWS_PER_PARTITION + 1)
-    train_rows = train_in.select("label", FEATURES).repartition(parts).cache()
+    # Row sampling depends on partitions and row order.  Both follow from the ids
+    # and the number of rows alone, so any cluster fits the same model.
+    parts = max(MIN_PARTITIONS, n_train // ROWS_PER_PARTITION + 1)
+    train_rows = (train_in.select("asset_id", "label", FEATURES).repartition(parts, "asset_id")
+                  .sortWithinPartitions("asset_id").select("label", FEATURES).cache())
     train_rows.count()
     if algorithm == LOGISTIC and "reg_param" not in params:
         params["reg_param"] = 1.0 / max(n_train, 1) * 10
@@ -150,14 +150,10 @@ def train(features: DataFrame, algorithm: str, version: str, params: dict | None
     n_test, metrics = _evaluate_split(model, rows, numeric, eval_split)
 
     coefficients = None
-    means = {}
     if algorithm == LOGISTIC:
         lr = fitted[-1]
         slots = vector_slot_names(prep.transform(numeric_inputs(rows.limit(1), numeric)))
         coefficients = dict(zip(slots, [float(c) for c in lr.coefficients]))
-        imputer = prep.stages[0]
-        surrogate = imputer.surrogateDF.first().asDict()
-        means = {k[len("n_"):]: (float(v) if v is not None else None) for k, v in surrogate.items()}
     return TrainedModel(version, algorithm, model, params, n_train, n_test, metrics,
                         coefficients, numeric, means)
 

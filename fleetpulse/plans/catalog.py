@@ -23,7 +23,7 @@ LAYERS = {
 
 # Reporting views: (name, description, SQL over the registered tables).
 BI_VIEWS = [
-    ("asset_risk_overview", "Curated assets with current score, tier and actual outcome",
+    ("asset_risk_overview", "Assets of the newest curated snapshot with current score, tier and actual outcome",
      """SELECT c.asset_id, c.asset_type, c.manufacturer, c.region, c.depot_location, c.route_type,
                c.asset_age_years, c.utilization_rate_pct, c.active_fault_code_count,
                c.critical_fault_code_flag, c.open_recall_flag, c.unscheduled_repair_count_last_12m,
@@ -32,10 +32,19 @@ BI_VIEWS = [
                s.risk_tier, s.model_version, s.scored_at,
                c.failure_within_30d AS actual_failure_within_30d
         FROM curated.fleet_health c
-        LEFT JOIN predictions.fleet_failure_scores s ON s.asset_id = c.asset_id"""),
+        LEFT JOIN predictions.fleet_failure_scores s ON s.asset_id = c.asset_id
+        WHERE c.snapshot_date = (SELECT max(snapshot_date) FROM curated.fleet_health)"""),
+    ("model_quality_backtest", "Accuracy, precision and recall of stored classes per model version",
+     """SELECT model_version, count(*) AS scored_assets,
+               count_if(predicted_class = actual_failure_within_30d) / count(*) AS accuracy,
+               try_divide(count_if(predicted_class = 1 AND actual_failure_within_30d = 1),
+                          count_if(predicted_class = 1)) AS precision,
+               try_divide(count_if(predicted_class = 1 AND actual_failure_within_30d = 1),
+                          count_if(actual_failure_within_30d = 1)) AS recall
+        FROM bi.asset_risk_overview GROUP BY model_version"""),
     ("risk_tier_summary", "Assets and mean probability by region, type and tier",
      """SELECT region, asset_type, risk_tier, count(*) AS asset_count,
-               CAST(round(avg(predicted_probability), 4) AS DECIMAL(10,4)) AS avg_predicted_probability
+               CAST(round(sum(predicted_probability) / nullif(count(predicted_probability), 0), 4) AS DECIMAL(10,4)) AS avg_predicted_probability
         FROM bi.asset_risk_overview GROUP BY region, asset_type, risk_tier"""),
     ("data_quality_summary", "Quarantine entries and last time seen per rule",
      """SELECT rule_violated, count(*) AS violation_count, max(quarantined_at) AS last_seen
@@ -63,6 +72,8 @@ def publish(spark: SparkSession, root: str, tables: dict[tuple[str, str], tuple[
         spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
         spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{path}' "
                   f"COMMENT '{_q(description)}'")
+        if any(c.isPartition for c in spark.catalog.listColumns(f"{layer}.{name}")):
+            spark.catalog.recoverPartitions(f"{layer}.{name}")
         listing.append((layer, name, "table", description))
     for name, description, sql in views:
         spark.sql(f"CREATE OR REPLACE VIEW bi.{name} COMMENT '{_q(description)}' AS {sql}")

@@ -7,7 +7,7 @@ stage reads its inputs from the warehouse tables written by earlier stages and
 records a completion marker with its row count under ``runs/<run key>``.  A
 restart with the same run key skips completed stages and resumes at the first
 unfinished one; log appends are keyed by run time, so a rerun duplicates no
-log rows.  If the load fails, nothing downstream is published.
+log rows.  If the load fails or gives no row, nothing downstream is published.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.ml import PipelineModel
 
 from fleetpulse.ml import training as tr
 from fleetpulse.ml.matrix import feature_columns
+from fleetpulse.ml.registry import register_model
 from fleetpulse.operators import curate as cur
 from fleetpulse.operators import features as feat
 from fleetpulse.operators import monitoring as mon
@@ -82,10 +83,10 @@ def monthly_refresh(spark: SparkSession, data_dir: str, wh: Warehouse, snapshot_
                                       & (F.col("load_batch_id") == F.lit(batch_id)))
 
     def load() -> int:
-        classified = cut_lineage(extract.classify_lines(t.extract_lines()))
-        rows = extract.load_rows_from(classified, batch_id, run_time, snapshot_date)
-        raw_table.write(rows)
-        return raw_rows().count()
+        loaded = extract.load_extract(wh, t.extract_lines(), batch_id, run_time, snapshot_date).count()
+        if not loaded:
+            raise ValueError("no line of the extract could be loaded; the reasons are in raw/extract_rejects")
+        return loaded
 
     ledger.run("raw_loaded", load)
 
@@ -103,7 +104,8 @@ def monthly_refresh(spark: SparkSession, data_dir: str, wh: Warehouse, snapshot_
         return curated_table.read().where(F.col("snapshot_date") == F.lit(snapshot_date))
 
     def curate() -> int:
-        curated_table.write(cur.curated_rows(raw_rows(), dim, wh.quarantine_log().read()))
+        curated_table.write(cur.curated_rows(raw_rows(), dim, wh.quarantine_log().read()),
+                            {"snapshot_date": snapshot_date})
         return curated_rows().count()
 
     ledger.run("curated", curate)
@@ -116,7 +118,7 @@ def monthly_refresh(spark: SparkSession, data_dir: str, wh: Warehouse, snapshot_
 
     def train() -> int:
         trained = tr.train(wh.features("v1"), tr.GBT, version, model_params)
-        trained.model.write().overwrite().save(wh.model_path(version))
+        register_model(spark, wh, trained, snapshot_date, run_time)
         return trained.train_rows
 
     ledger.run("train_rows", train)

@@ -182,3 +182,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "distribution_log": DISTRIBUTION_LOG_SCHEMA,
     "extract_lines": EXTRACT_LINES_SCHEMA,
 }
+
+REJECT_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("reason", T.StringType()), T.StructField("load_batch_id", T.LongType())])

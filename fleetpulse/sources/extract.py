@@ -21,11 +21,11 @@ column expressions, so parsing is distributed and stays in generated code:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpulse.operators.common import bounded_broadcast
+from fleetpulse.operators.common import bounded_broadcast, cut_lineage
 from fleetpulse.schemas import SOURCE_COLUMNS, SOURCE_NAMES
 
 _FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
@@ -164,14 +164,33 @@ def nonconforming_fields(lines: DataFrame) -> DataFrame:
 def read_csv_lines(spark, path: str) -> DataFrame:
     """Land CSV extract files as (file_name, line_no, line) rows for the parser.
 
-    Each file is read whole (``wholetext``) so line numbers are exact, then
-    split on newlines with ``posexplode``; files are parsed in parallel, one
-    task per file.  A trailing newline does not produce an extra line.  A
-    carriage return before the newline stays on the line and is removed by the
-    parser, like a byte-order mark at the start of the file.
+    Large files are read in blocks by several tasks.  Lines are numbered within
+    their block, whose size is bounded, and counts per block (one small row each)
+    give the number of lines before it.  A carriage return before the newline stays
+    on the line and is removed by the parser, like a byte-order mark at the start
+    of the file.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-                     F.regexp_replace(F.col("value"), "\\n$", "").alias("value")))
-    return files.select("file_name", F.posexplode(F.split(F.col("value"), "\\n")).alias("pos", "line")) \
-        .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    block = ["_path", "_start"]
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name"),
+                     F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
+                     F.monotonically_increasing_id().alias("_order")))
+    before = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    counts = lines.groupBy(*block).count().select(*block, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(*block).orderBy("_order"))
+    return (lines.withColumn("_within", within).join(counts, block)
+            .select("file_name", (F.col("_before") + F.col("_within")).cast("long").alias("line_no"), "line"))
+
+
+def load_extract(wh, lines: DataFrame, batch_id: int, run_time, snapshot_date) -> DataFrame:
+    """Load extract lines into the raw table and set rejected ones aside with their reason.
+
+    All earlier rows and rejects of the batch are replaced, whatever their date."""
+    classified = cut_lineage(classify_lines(lines))
+    rejects = classified.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "reason", F.lit(int(batch_id)).cast("long").alias("load_batch_id"))
+    batch = {"load_batch_id": int(batch_id)}
+    wh.extract_rejects().write(rejects, batch)
+    wh.raw().write(load_rows_from(classified, batch_id, run_time, snapshot_date), batch)
+    return wh.raw().read().where((F.col("snapshot_date") == F.lit(snapshot_date))
+                                 & (F.col("load_batch_id") == F.lit(int(batch_id))))

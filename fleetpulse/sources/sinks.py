@@ -12,11 +12,13 @@ patterns are built from ordinary Spark writes:
   baselines, dimensions).  Each write goes to a new ``v=<n>`` folder and
   becomes current only once Spark has committed it (``_SUCCESS`` present).
 * ``PartitionedTable`` - snapshot tables partitioned by ``snapshot_date``;
-  writes replace only the dates they contain (dynamic partition overwrite).
+  writes replace the partitions they contain (dynamic partition overwrite) and
+  those the caller names, which become empty if the new rows have none for them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -25,6 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -44,6 +49,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def folder_stamp(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of all files under a folder, in any store."""
+    fs, p = _hadoop_fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
     fs, p = _hadoop_fs(spark, path)
@@ -131,6 +146,11 @@ class VersionedTable:
                 out.append(int(m.group(1)))
         return sorted(out)
 
+    def location(self) -> str | None:
+        """Folder of the current version, if one was written."""
+        v = self.current_version()
+        return None if v is None else f"{self.path}/v={v}"
+
     def current_version(self) -> int | None:
         v = self._versions()
         return v[-1] if v else None
@@ -162,11 +182,29 @@ class PartitionedTable:
         self.schema = schema
         self.partition_cols = partition_cols or ["snapshot_date"]
 
-    def write(self, df: DataFrame) -> None:
-        """Replace only the partitions present in ``df``."""
+    def write(self, df: DataFrame, replaces: dict | None = None) -> None:
+        """Replace the partitions present in ``df``, and all others whose values match ``replaces``."""
+        old = self._partitions(replaces) if replaces else []
         (df.select(*self.schema.names).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_cols).parquet(self.path))
+        if old:
+            new = {self._folder(r) for r in df.select(*self.partition_cols).distinct().collect()}
+            columns = [f for f in self.schema.fields if f.name not in self.partition_cols]
+            for folder in set(old) - new:
+                (self.spark.createDataFrame([], T.StructType(columns)).write.mode("overwrite")
+                 .parquet(f"{self.path}/{folder}"))
+
+    def _folder(self, row) -> str:
+        return "/".join(f"{c}={_HIVE_NULL if row[c] is None else row[c]}" for c in self.partition_cols)
+
+    def _partitions(self, match: dict) -> list[str]:
+        """Folders of the stored partitions that have the values of ``match``."""
+        found = [""]
+        for c in self.partition_cols:
+            found = [f"{f}/{d}".lstrip("/") for f in found for d in list_dirs(self.spark, f"{self.path}/{f}")
+                     if d.startswith(f"{c}=") and (c not in match or d == f"{c}={match[c]}")]
+        return found
 
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.path):

@@ -74,6 +74,9 @@ class Warehouse:
         return PartitionedTable(self.spark, self.path("raw/fleet_health_snapshot"), S.SNAPSHOT_SCHEMA,
                                 ["snapshot_date", "load_batch_id"])
 
+    def extract_rejects(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path("raw/extract_rejects"), S.REJECT_SCHEMA, ["load_batch_id"])
+
     def curated(self) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path("curated/fleet_health"), S.SNAPSHOT_SCHEMA)
 
@@ -99,6 +102,14 @@ class Warehouse:
     def model_path(self, version: str) -> str:
         return self.path(f"models/registry/{version}")
 
+    def add_new(self, name: str, df: DataFrame, key: str) -> DataFrame:
+        """Append the rows whose key the table does not have yet, so that a retry adds nothing."""
+        target = self.path(name)
+        if path_exists(self.spark, target):
+            df = df.join(self.spark.read.parquet(target).select(key), key, "left_anti").select(df.columns)
+        df.write.mode("append").parquet(target)
+        return self.spark.read.parquet(target)
+
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a whole table (used for small derived tables)."""
         target = self.path(name)
