@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.word_tokens import WordTokens
+from fleetpulse.llm.word_tokens import word_tokens
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -88,7 +88,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = WordTokens(tokenizer_file), HarmonicPacker(capacity)
+        words, packer = word_tokens(tokenizer_file), HarmonicPacker(capacity)
         first = TaskContext.get().partitionId() << _BIN_BITS
 
         def rows(placed: list[tuple]) -> pa.RecordBatch:

@@ -1,9 +1,10 @@
 """Token ids of whole texts from a tokenizer that treats words one by one.
 
-For tokenizers that fold A-Z to a-z, drop white space and never join characters
-across it, the ids of a text are those of its lower-cased words in order.  Each
-task keeps the ids of the words it has met, so only new words reach the
-tokenizer, many at a time.
+For tokenizers that fold A-Z to a-z, drop white space, never join characters
+across it and part letters from punctuation, the ids of a text are those of its
+lower-cased words in order, and a comma or full stop after a letter stands for
+itself.  Each Python process keeps the ids of the words it has met, so only new
+words reach the tokenizer, many at a time.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import numpy as np
 _MAX_WORDS = 400_000
 _LONG_WORD = 64
 _GROUP_BYTES = 1 << 20
+_MARKS = (b",", b".")
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -40,11 +42,18 @@ class WordTokens:
         if len(self.known) > _MAX_WORDS:
             self.known.clear()
         known, once = self.known, {}
-        new = list({w for words in group for w in words if w not in known})
+        missing = {w for words in group for w in words if w not in known}
+        marked = [w for w in missing if w[-1:] in _MARKS and w[-2:-1].isalpha()]
+        missing.difference_update(marked)
+        missing.update(w for m in marked for w in (m[:-1], m[-1:]) if w not in known)
+        new = list(missing)
         for at in range(0, len(new), 1000):
             part = new[at:at + 1000]
             for word, ids in zip(part, self._encode([w.decode() for w in part])):
                 (known if len(word) <= _LONG_WORD else once)[word] = ids
+        for word in marked:
+            head, mark = word[:-1], word[-1:]
+            (known if len(word) <= _LONG_WORD else once)[word] = (known.get(head) or once.get(head, b"")) + known[mark]
         for words in group:
             try:
                 yield b"".join([known[w] for w in words])
@@ -57,3 +66,13 @@ class WordTokens:
         owner = np.array(found.word_ids, np.int64)
         edges = np.searchsorted(owner, np.arange(len(words) + 1))
         return [ids[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+
+
+_shared: dict[str, WordTokens] = {}
+
+
+def word_tokens(tokenizer_file: str) -> WordTokens:
+    """This Python process's encoder for a tokenizer file."""
+    if tokenizer_file not in _shared:
+        _shared[tokenizer_file] = WordTokens(tokenizer_file)
+    return _shared[tokenizer_file]
