@@ -2,7 +2,7 @@
 
 The base rules reject texts of too few words and texts in which most words stand
 in repeated three-word windows.  The rest are judged by how much likelier their
-n-grams are in trusted texts than in the raw corpus.  An n-gram is one to three
+n-grams are in trusted texts than in the raw corpus.  An n-gram is one or two
 neighbouring word forms: a word with every run of small letters, of capitals and
 of digits shortened to one sign, so the judgement rests on how text is written,
 not on its language.  n-grams are hashed to a fixed number of buckets; two
@@ -66,7 +66,7 @@ def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     out = docs.withColumn("__words", words(F.col(text)))
     out = out.withColumns({
         "n_words": F.size("__words").cast("long"),
-        "word_chars": F.length(F.regexp_replace(t, r"[\x20\x09-\x0D]+", "")).cast("long"),
+        "word_chars": F.length(F.translate(t, " \t\n\x0b\f\r", "")).cast("long"),
         "n_symbols": (F.length(t) - F.length(F.translate(t, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": _repeated_lines(F.col(text)),
         "n_repeat_words": _repeated_window_words(F.col("__words")),
@@ -84,7 +84,7 @@ def form_ngrams(text: Column) -> Column:
     def grams(w: Column) -> Column:
         return F.flatten(F.transform(w, lambda x, i: F.array(*(
             F.pmod(h, F.lit(BUCKETS)).cast("int") for h in (
-                F.xxhash64(x), F.xxhash64(x, F.get(w, i + 1)), F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))))))
+                F.xxhash64(x), F.xxhash64(x, F.get(w, i + 1)))))))
 
     return _let(F.regexp_extract_all(forms, F.lit(WORD), F.lit(0)), grams)
 
@@ -116,5 +116,5 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = -0.5, text: s
     table = F.from_json(F.lit("[" + ",".join(map(str, ratios)) + "]"), "array<double>")
     total = F.aggregate(form_ngrams(F.col(text)), F.lit(0.0), lambda s, b: s + F.get(table, b))
     out = base_counts(docs, text).withColumn(
-        "quality_ratio", F.when(F.col("n_words") > 0, total / (3 * F.col("n_words"))))
+        "quality_ratio", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words"))))
     return out.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("quality_ratio") >= threshold, F.lit(False)))
