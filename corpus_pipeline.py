@@ -31,8 +31,9 @@ def keep_by_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the lines that repeat an earlier one."""
+    """Documents without the lines that repeat an earlier one; those left without a word go."""
     out = line_dedup.drop_repeats(docs, count="_removed")
+    out = out.where((F.col("_removed") == 0) | F.col("text").rlike(quality_ratio.WORD))
     return out.withColumn("n_chars", F.when(F.col("_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
                           .cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
