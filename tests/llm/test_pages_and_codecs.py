@@ -71,7 +71,7 @@ def _field(number: int, kind: int, value) -> bytes:
     return size(number << 3 | kind) + body
 
 
-def test_pieces_match_the_reference_library():
+def test_pieces_match_sentencepiece():
     """A small unigram model, built here, gives the same ids in both."""
     words = {f"{MARKER}the": -2.0, f"{MARKER}th": -3.5, "e": -3.0, MARKER: -2.5, "n": -3.1, "en": -4.0, "th": -3.3, "t": -4.4, "h": -4.3,
              "é": -5.0, f"{MARKER}{MARKER}": -4.1, "then": -6.2, "hen": -5.5}
