@@ -17,11 +17,13 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import json
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import curate as cur
+from fleetpulse.operators import demand
 from fleetpulse.operators import features as feat
 from fleetpulse.operators import monitoring as mon
 from fleetpulse.operators import quality as dq
@@ -36,7 +38,7 @@ from fleetpulse.ml.registry import register_model, stored_model
 from fleetpulse.operators.common import cut_lineage
 from fleetpulse.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_NAMES
 from fleetpulse.sources import extract
-from fleetpulse.plans import catalog, refresh
+from fleetpulse.plans import catalog, drift, late_rows, refresh
 from fleetpulse.sources.sinks import AppendLog, folder_stamp, path_exists
 from fleetpulse.sources.tables import Tables, table_path
 from fleetpulse.warehouse import Warehouse
@@ -169,6 +171,16 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.late_arrivals(Tables(spark, data_dir).fleet_snapshot())
 
 
+def reprocess_late_snapshots(spark: SparkSession, data_dir: str, processed_until="2026-10-15T00:00:00Z",
+                             run_time=DEFAULT_RUN_TIME, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild the curated rows and features of the snapshots that received rows
+    after they were processed; report the assets each rebuild adds or removes."""
+    wh = warehouse or Warehouse.create(spark, data_dir)
+    t = Tables(spark, data_dir)
+    return late_rows.reprocess(wh, t.fleet_snapshot(), t.asset_type_dim(), t.quarantine_log(),
+                               _ts(processed_until), _ts(run_time))
+
+
 # Standard asset-type → class pairs seeded into the dimension.
 SEED_ASSET_TYPES = [
     ("Tractor", "Motorized-Road"),
@@ -269,25 +281,12 @@ def feature_table(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAP
     checkpointed once since the features reuse them several times.  ``needed``
     limits the derived columns computed, and what is read if it names none."""
     t = Tables(spark, data_dir)
-    c = curated_snapshot(spark, data_dir, snapshot_date, _stored_columns(needed))
+    c = curated_snapshot(spark, data_dir, snapshot_date, feat.stored_columns(needed))
     if needed is None or needed & {"fault_codes_z_within_type", "maintenance_recency_quintile"}:
         c = cut_lineage(c)
     return feat.build_features(c, t.asset_type_dim(), needed=needed)
 
 
-def _stored_columns(needed: set[str] | None) -> list[str] | None:
-    """The curated columns that hold all ``needed`` features, or None if some are derived."""
-    if needed is None or needed & set(feat.DERIVED_COLUMNS):
-        return None
-    return ["snapshot_date", "asset_id", *(c for c in SNAPSHOT_NAMES if c in needed - {"snapshot_date", "asset_id"})]
-
-
-def _baseline_names(baseline: DataFrame) -> list[str]:
-    """Feature names of a baseline table (a few rows)."""
-    return [r["feature_name"] for r in baseline.select("feature_name").distinct().collect()
-            if r["feature_name"] is not None]
-
-
 def build_feature_table(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
                         version: str = "v1", warehouse: Warehouse | None = None) -> DataFrame:
     """Build and publish feature table ``version`` (replacing only that version),
@@ -499,7 +498,7 @@ def check_feature_drift(spark: SparkSession, data_dir: str, snapshot_date=DEFAUL
     wh = warehouse or Warehouse.create(spark, data_dir)
     now = _ts(run_time)
     baseline = wh.feature_baseline().read()
-    features = feature_table(spark, data_dir, snapshot_date, needed=set(_baseline_names(baseline)))
+    features = feature_table(spark, data_dir, snapshot_date, needed=set(mon.baseline_names(baseline)))
     rows = mon.check_drift(features, baseline, now, threshold)
     written = wh.drift_log().append(rows, now.isoformat())
     return written.select("feature_name", "baseline_mean", "current_mean", "pct_change",
@@ -509,19 +508,7 @@ def check_feature_drift(spark: SparkSession, data_dir: str, snapshot_date=DEFAUL
 def drift_by_snapshot(spark: SparkSession, data_dir: str, threshold: float = 15.0) -> DataFrame:
     """Drift of every snapshot's feature means against the stored baselines."""
     t = Tables(spark, data_dir)
-    baseline = t.feature_baseline()
-    names = _baseline_names(baseline)
-    curated_all = cur.curated_rows(t.fleet_snapshot(), t.asset_type_dim(), t.quarantine_log(),
-                                   _stored_columns(set(names)))
-    if set(names) & {"fault_codes_z_within_type", "maintenance_recency_quintile"}:
-        curated_all = cut_lineage(curated_all)
-    features = feat.build_features(curated_all, t.asset_type_dim(), needed=set(names))
-    dates = t.fleet_snapshot().select("snapshot_date").distinct()
-    # one row per (date present, baseline feature); dates without curated rows get NULL means
-    means = mon.feature_means(features, names, ["snapshot_date"], all_groups=dates)
-    out = mon.drift_rows(means, baseline, threshold)
-    return out.select("snapshot_date", "feature_name", "baseline_mean", "current_mean",
-                      "pct_change", "drift_flag")
+    return drift.snapshot_drift(t.fleet_snapshot(), t.asset_type_dim(), t.quarantine_log(), t.feature_baseline(), threshold)
 
 
 # ---------------------------------------------------------------------------
@@ -735,6 +722,44 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT
         rows, "max_depth int, n_trees int, validation_rows long, validation_auc double, chosen boolean")
 
 
+def model_decay_by_snapshot(spark: SparkSession, data_dir: str, cut="2026-10-01", label_days: int = 30) -> DataFrame:
+    """Train once on the snapshots whose outcomes were known at ``cut`` and measure
+    the model on each snapshot from then on, to show when it needs retraining."""
+    t = Tables(spark, data_dir)
+    cut = _date(cut)
+    curated = cut_lineage(cur.curated_rows(t.fleet_snapshot(), t.asset_type_dim(), t.quarantine_log()))
+    features = cut_lineage(feat.build_features(curated, t.asset_type_dim()))
+    past = features.where(F.date_add("snapshot_date", label_days) <= F.lit(cut)).withColumn("data_split", F.lit("train"))
+    later = mx.labelled(features.where(F.col("snapshot_date") >= F.lit(cut)))
+    trained = None if mx.labelled(past).isEmpty() else tr.train(past, tr.GBT, "decay")
+    if trained:
+        later = tr.score(trained.model, later, trained.numeric_inputs)
+    else:
+        later = later.withColumn("p", F.lit(None).cast("double"))
+    scored = cut_lineage(later.select("snapshot_date", "label", "p"))
+    dates = t.fleet_snapshot().where(F.col("snapshot_date") >= F.lit(cut)).select("snapshot_date").distinct().collect()
+    rows = []
+    for (date,) in dates:
+        on_date = scored.where(F.col("snapshot_date") == F.lit(date))
+        metrics = tr.evaluate(on_date) if trained else {}
+        rows.append((date, trained.train_rows if trained else 0, on_date.count(),
+                     metrics.get("auc"), metrics.get("precision"), metrics.get("recall")))
+    return spark.createDataFrame(rows, "snapshot_date date, train_rows long, test_rows long, auc double, "
+                                       "precision double, recall double")
+
+
+def model_fit_timing(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT) -> DataFrame:
+    """Seconds that preparing, fitting and evaluating the boosted-tree model take on
+    the features of one snapshot, which are built beforehand; models fitted earlier
+    are not reused."""
+    features = cut_lineage(feature_table(spark, data_dir, snapshot_date))
+    start = time.perf_counter()
+    trained = tr.train(features, tr.GBT, "timing")
+    seconds = time.perf_counter() - start
+    return spark.createDataFrame([(trained.train_rows, int(trained.params["n_estimators"]), seconds)],
+                                 "train_rows long, n_trees int, fit_seconds double")
+
+
 def holdout_comparison(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT) -> DataFrame:
     """Main model and challenger side by side on held-out test assets only."""
     main = trained_model(spark, data_dir, tr.GBT, "main", snapshot_date)
@@ -849,3 +874,11 @@ def fleet_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         F.round(F.avg(F.col("brake_wear_pct").cast("double")), 4).alias("mean_brake_wear_pct"),
         F.count(label).alias("labelled_assets"),
         F.avg(label.cast("double")).alias("failure_rate"))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, start="2001-10-01") -> DataFrame:
+    """Expected demand per item and shipping region 7, 14 and 30 days ahead, with the
+    safety stock that covers demand 95 times in 100."""
+    t = Tables(spark, data_dir)
+    regions = demand.supplier_regions(t.read("supplier"), t.read("nation"), t.read("region"))
+    return demand.forecast(demand.daily_demand(t.read("lineitem"), regions, _date(start)), _date(start))

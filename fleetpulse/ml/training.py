@@ -125,8 +125,8 @@ def train(features: DataFrame, algorithm: str, version: str, params: dict | None
     # Row sampling depends on partitions and row order.  Both follow from the ids
     # and the number of rows alone, so any cluster fits the same model.
     parts = max(MIN_PARTITIONS, n_train // ROWS_PER_PARTITION + 1)
-    train_rows = (train_in.select("asset_id", "label", FEATURES).repartition(parts, "asset_id")
-                  .sortWithinPartitions("asset_id").select("label", FEATURES).cache())
+    train_rows = (train_in.select("asset_id", "snapshot_date", "label", FEATURES).repartition(parts, "asset_id")
+                  .sortWithinPartitions("asset_id", "snapshot_date").select("label", FEATURES).cache())
     train_rows.count()
     if algorithm == LOGISTIC and "reg_param" not in params:
         params["reg_param"] = 1.0 / max(n_train, 1) * 10

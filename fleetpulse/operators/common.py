@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.session import ensure_checkpoint_dir
+
 # Dimension-like tables are broadcast only below this many rows.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -21,6 +23,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's reliable checkpoint folder."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

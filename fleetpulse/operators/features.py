@@ -23,6 +23,7 @@ from fleetpulse.functions.hashing import md5_hash32, split_from_hash
 from fleetpulse.functions.numeric import with_exact_ratio
 from fleetpulse.operators.common import BROADCAST_ROW_LIMIT, bounded_broadcast
 from fleetpulse.operators.quantiles import approx_ntile, exact_ntile
+from fleetpulse.schemas import SNAPSHOT_NAMES
 
 # Ratio features: (name, numerator, numerator scale, denominator, denominator scale, places).
 RATIO_FEATURES = [
@@ -50,6 +51,13 @@ FEATURE_DESCRIPTIONS = {
 DERIVED_COLUMNS = list(FEATURE_DESCRIPTIONS)
 
 
+def stored_columns(needed: set[str] | None) -> list[str] | None:
+    """The curated columns that hold all ``needed`` features, or None if some are derived."""
+    if needed is None or needed & set(DERIVED_COLUMNS):
+        return None
+    return ["snapshot_date", "asset_id", *(c for c in SNAPSHOT_NAMES if c in needed - {"snapshot_date", "asset_id"})]
+
+
 def enrich_asset_class(df: DataFrame, dim: DataFrame) -> DataFrame:
     """Left-join the class of each row's exact asset_type."""
     classes = bounded_broadcast(dim.select(F.col("asset_type").alias("_t"), "asset_class")

@@ -30,6 +30,12 @@ def _scale_of(df: DataFrame, col: str) -> int:
     return t.scale if isinstance(t, T.DecimalType) else 0
 
 
+def baseline_names(baseline: DataFrame) -> list[str]:
+    """Feature names of a baseline table (a few rows)."""
+    return [r["feature_name"] for r in baseline.select("feature_name").distinct().collect()
+            if r["feature_name"] is not None]
+
+
 def feature_means(features: DataFrame, names: list[str], group_cols: list[str] | None = None,
                   all_groups: DataFrame | None = None) -> DataFrame:
     """(group..., feature_name, current_mean) for each name; NULL for names
@@ -90,9 +96,7 @@ def drift_rows(means: DataFrame, baseline: DataFrame, threshold: float = 15.0) -
 
 def check_drift(features: DataFrame, baseline: DataFrame, checked_at,
                 threshold: float = 15.0) -> DataFrame:
-    names = [r["feature_name"] for r in baseline.select("feature_name").distinct().collect()
-             if r["feature_name"] is not None]
-    means = feature_means(features, names)
+    means = feature_means(features, baseline_names(baseline))
     out = drift_rows(means, baseline, threshold)
     return out.select("feature_name", "baseline_mean", "current_mean", "pct_change", "drift_flag",
                       F.lit(checked_at).cast("timestamp").alias("checked_at"))

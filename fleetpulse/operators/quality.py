@@ -63,11 +63,12 @@ def unknown_type_violations(rows: DataFrame, dim: DataFrame) -> DataFrame:
         F.col("asset_type").alias("detail"))
 
 
-def duplicate_id_violations(rows: DataFrame) -> DataFrame:
-    """One row per asset_id (NULL ids grouped together) seen on two or more rows."""
-    return (rows.groupBy("asset_id").agg(F.count(F.lit(1)).alias("_n"))
+def duplicate_id_violations(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per asset_id (NULL ids grouped together) seen on two or more rows,
+    counted apart for each value of the ``carry`` columns."""
+    return (rows.groupBy("asset_id", *carry).agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") > 1)
-            .select("asset_id", F.lit(DUPLICATE_ID).alias("rule_violated"),
+            .select("asset_id", *carry, F.lit(DUPLICATE_ID).alias("rule_violated"),
                     F.lit("count>1").alias("detail")))
 
 
@@ -92,9 +93,9 @@ def row_rule_violations(rows: DataFrame, dim: DataFrame, carry: tuple[str, ...]
             .select("asset_id", *carry, "rule_violated", "detail"))
 
 
-def quality_violations(rows: DataFrame, dim: DataFrame) -> DataFrame:
-    """All four rules on the rows of one snapshot."""
-    return row_rule_violations(rows, dim).unionByName(duplicate_id_violations(rows))
+def quality_violations(rows: DataFrame, dim: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """All four rules on the rows of one snapshot, or of several with their date in ``carry``."""
+    return row_rule_violations(rows, dim, carry).unionByName(duplicate_id_violations(rows, carry))
 
 
 def percent_range_violations(rows: DataFrame, columns: list[str] = PERCENT_COLUMNS) -> DataFrame:

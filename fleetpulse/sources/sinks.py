@@ -182,9 +182,10 @@ class PartitionedTable:
         self.schema = schema
         self.partition_cols = partition_cols or ["snapshot_date"]
 
-    def write(self, df: DataFrame, replaces: dict | None = None) -> None:
-        """Replace the partitions present in ``df``, and all others whose values match ``replaces``."""
-        old = self._partitions(replaces) if replaces else []
+    def write(self, df: DataFrame, replaces: dict | list[dict] | None = None) -> None:
+        """Replace the partitions present in ``df``, and all others whose values match (one of) ``replaces``."""
+        matches = [replaces] if isinstance(replaces, dict) else replaces or []
+        old = [folder for match in matches for folder in self._partitions(match)]
         (df.select(*self.schema.names).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_cols).parquet(self.path))

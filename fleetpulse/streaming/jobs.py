@@ -17,6 +17,11 @@ per (snapshot_date, asset_id) in Spark's state store (update mode); an id is
 reported once, in the batch where its count first reaches two.
 
 ``start_critical_alerts`` writes one alert per arriving Critical score.
+
+``start_drift_monitor`` keeps each snapshot date's drift up to date.  Rows are
+stored by date and batch, and the dates of a batch are computed anew from all
+their rows, so late rows count for their own date and a replayed batch changes
+nothing.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.operators.curate import dedup_latest
 from fleetpulse.operators.quality import DUPLICATE_ID, row_rule_violations
+from fleetpulse.plans.drift import snapshot_drift
 from fleetpulse.schemas import SCORES_SCHEMA, SNAPSHOT_NAMES, SNAPSHOT_SCHEMA
 from fleetpulse.sources.sinks import PartitionedTable, list_dirs
 
@@ -180,3 +186,37 @@ def run_critical_alerts(spark: SparkSession, source_path: str, sink_path: str, c
                         files_per_batch: int | None = 1) -> DataFrame:
     start_critical_alerts(spark, source_path, sink_path, checkpoint_path, files_per_batch).awaitTermination()
     return _read_batches(spark, sink_path, _ALERT_SCHEMA)
+
+
+# --- drift ----------------------------------------------------------------------
+
+_DRIFT_SCHEMA = T.StructType([
+    T.StructField("snapshot_date", T.DateType()), T.StructField("feature_name", T.StringType()),
+    *(T.StructField(c, T.DecimalType(24, 12)) for c in ("baseline_mean", "current_mean", "pct_change")),
+    T.StructField("drift_flag", T.BooleanType())])
+
+
+def start_drift_monitor(spark: SparkSession, source_path: str, dim: DataFrame, quarantine: DataFrame,
+                        baseline: DataFrame, sink_path: str, checkpoint_path: str, threshold: float = 15.0,
+                        files_per_batch: int | None = 1, trigger: dict | None = None) -> StreamingQuery:
+    stored_schema = T.StructType(SNAPSHOT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+    stored = PartitionedTable(spark, f"{sink_path}/rows", stored_schema, ["snapshot_date", "batch_id"])
+    result = PartitionedTable(spark, f"{sink_path}/drift", _DRIFT_SCHEMA)
+
+    def update(df: DataFrame, batch_id: int) -> None:
+        stored.write(df.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        dates = [r["snapshot_date"] for r in df.select("snapshot_date").distinct().collect()]
+        rows = stored.read().where(F.col("snapshot_date").isin(dates)).select(*SNAPSHOT_NAMES)
+        result.write(snapshot_drift(rows, dim, quarantine, baseline, threshold))
+
+    stream = _reader(spark, source_path, SNAPSHOT_SCHEMA, files_per_batch)
+    return _start(stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(update), trigger)
+
+
+def run_drift_monitor(spark: SparkSession, source_path: str, dim: DataFrame, quarantine: DataFrame, baseline: DataFrame,
+                      sink_path: str, checkpoint_path: str, threshold: float = 15.0,
+                      files_per_batch: int | None = 1) -> DataFrame:
+    """Process everything available, stop, and return the drift of every date so far."""
+    start_drift_monitor(spark, source_path, dim, quarantine, baseline, sink_path, checkpoint_path, threshold,
+                        files_per_batch).awaitTermination()
+    return PartitionedTable(spark, f"{sink_path}/drift", _DRIFT_SCHEMA).read()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetpulse import schemas as S
 from fleetpulse.operators.features import FEATURE_DESCRIPTIONS
@@ -80,6 +81,10 @@ class Warehouse:
     def curated(self) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path("curated/fleet_health"), S.SNAPSHOT_SCHEMA)
 
+    def feature_history(self, schema: T.StructType) -> PartitionedTable:
+        """Features of many snapshots, replaced by snapshot date."""
+        return PartitionedTable(self.spark, self.path("features/fleet_health_history"), schema)
+
     # --- features and models ----------------------------------------------
     def publish_features(self, features: DataFrame, version: str = "v1") -> DataFrame:
         """Write feature table ``version`` (replacing only it) with descriptions.
