@@ -3,10 +3,10 @@
 A line is the set of its word shingles, ordered by rarity.  Lines are similar if
 the Jaccard similarity of their sets reaches the threshold.  Such lines share one
 of their first shingles (prefix filter) at places that leave room for the needed
-overlap (positional filter), and their sizes are close (length filter); what
-passes is verified on the full sets.  Of similar lines the first in order of
-document key and line number stays: a line goes if any earlier line, removed or
-not, is similar to it.
+overlap (positional filter), and their sizes are close (length filter).  Small
+hashed bitmaps rule out most of what passes; the rest is verified on the full sets.
+Of similar lines the first in order of document key and line number stays: a line
+goes if any earlier line, removed or not, is similar to it.
 
 Lines without words always stay.  Null texts stay null; a text may become empty.
 Rows of one key are taken as one document and keep the same line numbers.
@@ -21,10 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.set_join import common_shingles, may_hold, membership_filter, signed, similar, tiles, verify
+from fleetpulse.llm.set_join import (bitmaps, common_shingles, may_hold, membership_filter, overlap_bound, pick_sets,
+                                     signed, similar, tiles, verify)
 from fleetpulse.llm.text_hash import ShingleSets, text_groups
 from fleetpulse.session import ensure_checkpoint_dir
 
+_BITS = [f"b{i}" for i in range(4)]
+
 
 def line_ends(data: bytes, ends: np.ndarray) -> np.ndarray:
     """Segments that are the lines of the texts."""
@@ -35,7 +38,8 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     """Whether sets that share a shingle at these positions of their order can be similar."""
     rest = F.least(F.col(f"{a}.n") - F.col(f"{a}.at"), F.col(f"{b}.n") - F.col(f"{b}.at"))
     before = F.least(F.col(f"{a}.at"), F.col(f"{b}.at"))
-    return similar(F.col(f"{a}.n"), F.col(f"{b}.n"), rest + before, percent)
+    overlap = F.least(rest + before, overlap_bound(a, b, _BITS))
+    return similar(F.col(f"{a}.n"), F.col(f"{b}.n"), overlap, percent)
 
 
 def repeated_lines(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
@@ -72,32 +76,41 @@ def repeated_lines(docs: DataFrame, key: str, text: str, size: int, percent: int
                 keep = may_hold(shared.value, token)
                 token, owner, at = token[keep], owner[keep], at[keep]
                 edges = pa.array(np.searchsorted(owner, np.arange(len(ends) + 1)), pa.int32())
+                meets = np.bincount(owner, minlength=len(ends)) > 0  # the other lines are compared with none
+                spans = pa.array(np.append(0, np.cumsum(np.where(meets, sets.sizes, 0))), pa.int32())
+                bits = pa.array(np.append(0, np.cumsum(meets * len(_BITS))), pa.int32())
                 out = pa.RecordBatch.from_arrays(
                     [keys.take(pa.array(doc + first)), pa.array(number), signed(sets.keys), pa.array(sets.sizes),
-                     pa.ListArray.from_arrays(edges, signed(token)), pa.ListArray.from_arrays(edges, pa.array(at))], names)
+                     pa.ListArray.from_arrays(edges, signed(token)), pa.ListArray.from_arrays(edges, pa.array(at)),
+                     pa.ListArray.from_arrays(bits, signed(bitmaps(sets, len(_BITS))[meets].ravel())),
+                     pa.ListArray.from_arrays(spans, signed(sets.hashes[meets[sets.owner]]))], names)
                 yield out.filter(pa.array(sets.sizes > 0))
 
-    names = ["key", "line", "node", "n", "tokens", "places"]
+    names = ["key", "line", "node", "n", "tokens", "places", "bits", "shingles"]
     kind = docs.schema["key"].dataType.simpleString()
     rows = docs.mapInArrow(lines, f"key {kind}, line long, node long, n long, tokens array<long>, "
-                                  "places array<long>").where("key is not null").checkpoint()
+                                  "places array<long>, bits array<long>, shingles array<long>").where("key is not null").checkpoint()
     first = rows.groupBy("node").agg(F.min(F.struct("key", "line")).alias("first")).checkpoint()
-    members = (rows.where(F.size("tokens") > 0).dropDuplicates(["node"]).join(first, "node")
-               .select("node", "n", "first", F.explode(F.arrays_zip("tokens", "places")).alias("x"))
-               .select(F.col("x.tokens").alias("token"), F.struct("first", "node", "n", F.col("x.places").alias("at")).alias("s"))
+    meeting = rows.where(F.size("tokens") > 0)
+    stored = meeting.select(F.col("node").alias("k"), F.col("shingles").alias("s"))
+    members = (meeting.drop("shingles").dropDuplicates(["node"]).join(first, "node")
+               .select("node", "n", "first", *(F.get("bits", F.lit(i)).alias(w) for i, w in enumerate(_BITS)),
+                       F.explode(F.arrays_zip("tokens", "places")).alias("x"))
+               .select(F.col("x.tokens").alias("token"),
+                       F.struct("first", "node", "n", F.col("x.places").alias("at"), *_BITS).alias("s"))
                .join(shared_tokens, "token").checkpoint())
 
     # Most repeats show against the first line of their shingle; the rest meet all earlier ones.
     heads = members.groupBy("token").agg(F.min("s").alias("t")).checkpoint()
     pairs = (members.join(heads, "token").where("s.node != t.node").where(_may_match("s", "t", percent))
              .select(F.col("s.node").alias("a"), F.col("t.node").alias("b")).distinct().checkpoint())
-    gone = verify(pairs, texts, line_ends, size, percent).select(F.col("a").alias("node")).distinct().checkpoint()
+    gone = verify(pairs, pick_sets(pairs, stored), percent).select(F.col("a").alias("node")).distinct().checkpoint()
     left = members.withColumn("node", F.col("s.node")).join(gone, "node", "left_anti").select("token", "s")
     earlier = members.select("token", F.col("s").alias("t"))
     others = (left.join(earlier, "token").where("t.first < s.first").where(_may_match("s", "t", percent))
               .select(F.col("s.node").alias("a"), F.col("t.node").alias("b")).distinct()
               .join(pairs, ["a", "b"], "left_anti").checkpoint())
-    gone = gone.union(verify(others, texts, line_ends, size, percent).select("a")).distinct()
+    gone = gone.union(verify(others, pick_sets(others, stored), percent).select("a")).distinct()
 
     kept = first.join(gone, "node", "left_anti").select("node", "first").checkpoint()
     again = (rows.select("key", "line", "node").join(kept, "node", "left")

@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.set_join import (common_shingles, components, may_hold, membership_filter, signed, similar, tiles,
-                                     verify, whole_texts)
+from fleetpulse.llm.set_join import (bitmaps, common_shingles, components, may_hold, membership_filter, overlap_bound,
+                                     read_sets, signed, similar, tiles, verify, whole_texts)
 from fleetpulse.llm.text_hash import ShingleSets, text_groups
 from fleetpulse.session import ensure_checkpoint_dir
 
@@ -36,20 +36,6 @@ _BITS = [f"b{i}" for i in range(BITMAP_WORDS)]
 _BAND = 1.34  # sizes of similar sets differ by a factor of at most 4/3
 
 
-def bitmaps(sets: ShingleSets, words: int) -> np.ndarray:
-    """One row of 64-bit words per set: the parity of the shingles hashed to each bit."""
-    width = 64 * words
-    bit = (sets.hashes >> np.uint64(20)).astype(np.int64) % width
-    odd = np.bincount(sets.owner * width + bit, minlength=len(sets.sizes) * width) & 1
-    return np.packbits(odd.astype(np.uint8).reshape(-1, width), axis=1, bitorder="little").view(np.uint64)
-
-
-def _overlap_bound(a: str, b: str) -> Column:
-    """At most so many shingles are in both sets."""
-    differing = sum((F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in _BITS), F.lit(0))
-    return F.floor((F.col(f"{a}.n") + F.col(f"{b}.n") - differing) / 2)
-
-
 def _still_possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (a, b) pairs whose wide bitmaps, which also tell long documents apart, allow a link."""
     sets = sets.where("wide is not null")
@@ -60,8 +46,12 @@ def _still_possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return pairs.where(similar(F.col("n_a"), F.col("n_b"), overlap, percent)).select("a", "b").checkpoint()
 
 
+def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    return verify(pairs, read_sets(pairs, texts, whole_texts, size), percent)
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
-    return similar(F.col(f"{a}.n"), F.col(f"{b}.n"), F.least(F.col(f"{a}.n"), F.col(f"{b}.n"), _overlap_bound(a, b)), percent)
+    return similar(F.col(f"{a}.n"), F.col(f"{b}.n"), overlap_bound(a, b, _BITS), percent)
 
 
 def group(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
@@ -118,14 +108,14 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
                .join(shared_tokens, "token").checkpoint())
 
     pivots = sets.select(F.col("node").alias("pivot"), signature.alias("t"))
-    shared_part = _overlap_bound("s", "t") / (F.col("s.n") + F.col("t.n"))
+    shared_part = overlap_bound("s", "t", _BITS) / (F.col("s.n") + F.col("t.n"))
     pairs = (members.where("node != pivot").select("node", "pivot", "s").distinct().join(pivots, "pivot")
              .where(_may_link("s", "t", percent)).groupBy(F.col("node").alias("a"))
              .agg(F.max(F.struct(shared_part.alias("part"), "pivot")).alias("x")).select("a", F.col("x.pivot").alias("b"))
              .checkpoint())
-    links = verify(_still_possible(pairs, sets, percent), texts, whole_texts, size, percent).checkpoint()
+    links = _verified(_still_possible(pairs, sets, percent), texts, size, percent).checkpoint()
     near = _unconnected_pairs(members, components(links), percent)
-    links = links.union(verify(_still_possible(near, sets, percent), texts, whole_texts, size, percent))
+    links = links.union(_verified(_still_possible(near, sets, percent), texts, size, percent))
 
     labels = sets.select("node", "least").join(components(links), "node", "left").withColumn(
         "label", F.coalesce("label", "node"))

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,12 +94,28 @@ def similar(n_a: Column, n_b: Column, common: Column, percent: int) -> Column:
     return 100 * common >= percent * (n_a + n_b - common)
 
 
-def verify(pairs: DataFrame, texts: DataFrame, ends: Ends, size: int, percent: int) -> DataFrame:
-    """Those (a, b) pairs of set keys whose sets are similar, by intersecting the sorted arrays.
+def bitmaps(sets: ShingleSets, words: int) -> np.ndarray:
+    """One row of 64-bit words per set: the parity of the shingles hashed to each bit."""
+    width = 64 * words
+    bit = (sets.hashes >> np.uint64(20)).astype(np.int64) % width
+    odd = np.bincount(sets.owner * width + bit, minlength=len(sets.sizes) * width) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(-1, width), axis=1, bitorder="little").view(np.uint64)
 
-    Only texts that hold a set of some pair give their arrays."""
+
+def overlap_bound(a: str, b: str, words: list[str]) -> Column:
+    """At most so many shingles are in both sets, by the bits in which their bitmaps differ."""
+    differing = sum((F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in words), F.lit(0))
+    return F.least(F.col(f"{a}.n"), F.col(f"{b}.n"), F.floor((F.col(f"{a}.n") + F.col(f"{b}.n") - differing) / 2))
+
+
+def _sets_of(pairs: DataFrame) -> Broadcast:
     needed = pairs.select(F.col("a").alias("k")).union(pairs.select("b"))
-    shared = texts.sparkSession.sparkContext.broadcast(membership_filter(needed, "k"))
+    return pairs.sparkSession.sparkContext.broadcast(membership_filter(needed, "k"))
+
+
+def read_sets(pairs: DataFrame, texts: DataFrame, ends: Ends, size: int) -> DataFrame:
+    """(k, s): the sorted arrays of the sets in some (a, b) pair, taken from the texts once more."""
+    shared = _sets_of(pairs)
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given: set[int] = set()
@@ -112,7 +129,24 @@ def verify(pairs: DataFrame, texts: DataFrame, ends: Ends, size: int, percent: i
             if len(given) > 1_000_000:
                 given.clear()
 
-    found = texts.mapInArrow(arrays, "k long, s array<long>").dropDuplicates(["k"])
+    return texts.mapInArrow(arrays, "k long, s array<long>")
+
+
+def pick_sets(pairs: DataFrame, stored: DataFrame) -> DataFrame:
+    """(k, s): those of the stored (k, s) rows whose set is in some (a, b) pair."""
+    shared = _sets_of(pairs)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(may_hold(shared.value, keys)))
+
+    return stored.mapInArrow(chosen, "k long, s array<long>")
+
+
+def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those (a, b) pairs of set keys whose (k, s) sets are similar, by intersecting the arrays."""
+    found = sets.dropDuplicates(["k"])
     both = (pairs.join(found.select(F.col("k").alias("a"), F.col("s").alias("x")), "a")
             .join(found.select(F.col("k").alias("b"), F.col("s").alias("y")), "b"))
     common = F.size(F.array_intersect("x", "y"))
