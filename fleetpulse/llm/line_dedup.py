@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.set_join import (bitmaps, common_shingles, may_hold, membership_filter, overlap_bound, pick_sets,
-                                     signed, similar, tiles, verify)
+from fleetpulse.llm.set_join import (bitmaps, common_shingles, ends_of, keep_held, may_hold, membership_filter,
+                                     overlap_bound, signed, similar, tiles, verify)
 from fleetpulse.llm.text_hash import ShingleSets, text_groups
 from fleetpulse.session import ensure_checkpoint_dir
 
@@ -104,13 +104,13 @@ def repeated_lines(docs: DataFrame, key: str, text: str, size: int, percent: int
     heads = members.groupBy("token").agg(F.min("s").alias("t")).checkpoint()
     pairs = (members.join(heads, "token").where("s.node != t.node").where(_may_match("s", "t", percent))
              .select(F.col("s.node").alias("a"), F.col("t.node").alias("b")).distinct().checkpoint())
-    gone = verify(pairs, pick_sets(pairs, stored), percent).select(F.col("a").alias("node")).distinct().checkpoint()
+    gone = verify(pairs, keep_held(stored, "k", ends_of(pairs)), percent).select(F.col("a").alias("node")).distinct().checkpoint()
     left = members.withColumn("node", F.col("s.node")).join(gone, "node", "left_anti").select("token", "s")
     earlier = members.select("token", F.col("s").alias("t"))
     others = (left.join(earlier, "token").where("t.first < s.first").where(_may_match("s", "t", percent))
               .select(F.col("s.node").alias("a"), F.col("t.node").alias("b")).distinct()
               .join(pairs, ["a", "b"], "left_anti").checkpoint())
-    gone = gone.union(verify(others, pick_sets(others, stored), percent).select("a")).distinct()
+    gone = gone.union(verify(others, keep_held(stored, "k", ends_of(others)), percent).select("a")).distinct()
 
     kept = first.join(gone, "node", "left_anti").select("node", "first").checkpoint()
     again = (rows.select("key", "line", "node").join(kept, "node", "left")

@@ -7,10 +7,11 @@ shingle flips one bit.  Differing bits bound the overlap of two sets from above,
 so most pairs of a tile end there; the others are decided exactly by intersecting
 their sorted shingle arrays.
 
-Copies are one set from the start.  Each set is first held against one other, the
-likeliest of those that stand for its tiles, which joins large groups of near
-copies in a number of pairs that grows with the group, not its square.  After that only pairs of sets that are not
-yet connected are compared, so no link between groups is lost.
+Copies are one set from the start.  Each set is first held against two others, the
+likeliest of the smallest sets of its tiles and the likeliest of sets taken from them
+at random.  That joins large groups of near copies in a number of pairs that grows
+with the group, not its square.  After that only pairs of sets that are not yet
+connected are compared, so no link between groups is lost.
 
 Sets are named by a 64-bit hash.  Null and blank texts have no shingles, and link
 with nothing.  Repeated rows link as copies, one result row each.
@@ -25,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.set_join import (bitmaps, common_shingles, components, may_hold, membership_filter, overlap_bound,
-                                     read_sets, signed, similar, tiles, verify, whole_texts)
+from fleetpulse.llm.set_join import (bitmaps, common_shingles, components, ends_of, keep_held, may_hold,
+                                     membership_filter, overlap_bound, read_sets, signed, similar, tiles, verify,
+                                     whole_texts)
 from fleetpulse.llm.text_hash import ShingleSets, text_groups
 from fleetpulse.session import ensure_checkpoint_dir
 
@@ -46,8 +48,12 @@ def _still_possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return pairs.where(similar(F.col("n_a"), F.col("n_b"), overlap, percent)).select("a", "b").checkpoint()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    return verify(pairs, read_sets(pairs, texts, whole_texts, size), percent)
+def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The similar ones of the (a, b) pairs; only the texts of their sets are hashed again."""
+    pairs = _still_possible(pairs, sets, percent)
+    owners = ends_of(pairs).distinct().join(sets, F.col("k") == F.col("node")).select(F.xxhash64("least").alias("h"))
+    texts = keep_held(docs.select("text", F.xxhash64("key").alias("h")), "h", owners).select("text")
+    return verify(pairs, keep_held(read_sets(texts, size), "k", ends_of(pairs)), percent).checkpoint()
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -108,14 +114,14 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
                .join(shared_tokens, "token").checkpoint())
 
     pivots = sets.select(F.col("node").alias("pivot"), signature.alias("t"))
-    shared_part = overlap_bound("s", "t", _BITS) / (F.col("s.n") + F.col("t.n"))
-    pairs = (members.where("node != pivot").select("node", "pivot", "s").distinct().join(pivots, "pivot")
-             .where(_may_link("s", "t", percent)).groupBy(F.col("node").alias("a"))
-             .agg(F.max(F.struct(shared_part.alias("part"), "pivot")).alias("x")).select("a", F.col("x.pivot").alias("b"))
-             .checkpoint())
-    links = _verified(_still_possible(pairs, sets, percent), texts, size, percent).checkpoint()
+    met = members.select("node", "s", F.explode(F.create_map(F.lit(True), "pivot", F.lit(False), "other")).alias("least", "pivot"))
+    part = overlap_bound("s", "t", _BITS) / (F.col("s.n") + F.col("t.n"))
+    pairs = (met.where("node != pivot").distinct().join(pivots, "pivot").where(_may_link("s", "t", percent))
+             .groupBy(F.col("node").alias("a"), "least").agg(F.max(F.struct(part.alias("part"), "pivot")).alias("x"))
+             .select("a", F.col("x.pivot").alias("b")).distinct().checkpoint())
+    links = _links(pairs, sets, docs, size, percent)
     near = _unconnected_pairs(members, components(links), percent)
-    links = links.union(_verified(_still_possible(near, sets, percent), texts, size, percent))
+    links = links.union(_links(near, sets, docs, size, percent))
 
     labels = sets.select("node", "least").join(components(links), "node", "left").withColumn(
         "label", F.coalesce("label", "node"))

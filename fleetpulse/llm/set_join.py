@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,15 +77,16 @@ def may_hold(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def tiles(tokens: DataFrame) -> DataFrame:
-    """(token, pivot): the shingles that several sets have among their first, with the smallest set.
+    """(token, pivot, other): the shingles that several sets have among their first, with two of
+    these sets: the smallest, often the same in many tiles, and one that differs from tile to tile.
 
     Of shingles that the very same sets share, as those of a copied passage, one is kept."""
     node = F.col("node")
     return (tokens.groupBy("token")
             .agg(F.min(node).alias("pivot"), F.max(node).alias("_last"), F.bit_xor(node).alias("_all"),
-                 F.count(F.lit(1)).alias("_n"))
-            .where("pivot < _last").groupBy("pivot", "_last", "_all", "_n").agg(F.min("token").alias("token"))
-            .select("token", "pivot").checkpoint())
+                 F.min(node.bitwiseXOR(F.col("token"))).alias("_any"), F.count(F.lit(1)).alias("_n"))
+            .where("pivot < _last").groupBy("pivot", "_last", "_all", "_n").agg(F.min(F.struct("token", "_any")).alias("x"))
+            .select("x.token", "pivot", F.col("x._any").bitwiseXOR(F.col("x.token")).alias("other")).checkpoint())
 
 
 def similar(n_a: Column, n_b: Column, common: Column, percent: int) -> Column:
@@ -108,40 +108,34 @@ def overlap_bound(a: str, b: str, words: list[str]) -> Column:
     return F.least(F.col(f"{a}.n"), F.col(f"{b}.n"), F.floor((F.col(f"{a}.n") + F.col(f"{b}.n") - differing) / 2))
 
 
-def _sets_of(pairs: DataFrame) -> Broadcast:
-    needed = pairs.select(F.col("a").alias("k")).union(pairs.select("b"))
-    return pairs.sparkSession.sparkContext.broadcast(membership_filter(needed, "k"))
+def ends_of(pairs: DataFrame) -> DataFrame:
+    """(k): the keys of all sets in some (a, b) pair."""
+    return pairs.select(F.col("a").alias("k")).union(pairs.select("b"))
 
 
-def read_sets(pairs: DataFrame, texts: DataFrame, ends: Ends, size: int) -> DataFrame:
-    """(k, s): the sorted arrays of the sets in some (a, b) pair, taken from the texts once more."""
-    shared = _sets_of(pairs)
+def keep_held(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose column is not among the values, a single column."""
+    shared = rows.sparkSession.sparkContext.broadcast(membership_filter(values, values.columns[0]))
 
-    def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given: set[int] = set()
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, bounds in text_groups(batch.column(0).to_pylist()):
-                sets = ShingleSets(data, ends(data, bounds), size)
-                wanted = np.flatnonzero(may_hold(shared.value, sets.keys) & (sets.sizes > 0))
-                new = [i for i in wanted.tolist() if not (k := int(sets.keys[i])) in given and not given.add(k)]
-                rows = [sets.hashes[sets.offsets[i]:sets.offsets[i] + sets.sizes[i]].view(np.int64) for i in new]
-                yield pa.RecordBatch.from_arrays([signed(sets.keys[new]), pa.array(rows, pa.list_(pa.int64()))], ["k", "s"])
-            if len(given) > 1_000_000:
-                given.clear()
-
-    return texts.mapInArrow(arrays, "k long, s array<long>")
+            found = batch.column(column).to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(may_hold(shared.value, found)))
 
+    return rows.mapInArrow(chosen, rows.schema)
 
-def pick_sets(pairs: DataFrame, stored: DataFrame) -> DataFrame:
-    """(k, s): those of the stored (k, s) rows whose set is in some (a, b) pair."""
-    shared = _sets_of(pairs)
 
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_sets(texts: DataFrame, size: int) -> DataFrame:
+    """(k, s): key and sorted array of each text's set."""
+    def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(0).to_numpy().view(np.uint64)
-            yield batch.filter(pa.array(may_hold(shared.value, keys)))
+            for _, data, bounds in text_groups(batch.column(0).to_pylist()):
+                sets = ShingleSets(data, bounds, size)
+                edges = pa.array(np.append(sets.offsets, len(sets.hashes)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [signed(sets.keys), pa.ListArray.from_arrays(edges, signed(sets.hashes))], ["k", "s"])
 
-    return stored.mapInArrow(chosen, "k long, s array<long>")
+    return texts.mapInArrow(arrays, "k long, s array<long>")
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
