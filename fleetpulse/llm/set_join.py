@@ -80,9 +80,11 @@ def tiles(tokens: DataFrame) -> DataFrame:
     """(token, pivot, other): the shingles that several sets have among their first, with two of
     these sets: the smallest, often the same in many tiles, and one that differs from tile to tile.
 
-    Of shingles that the very same sets share, as those of a copied passage, one is kept."""
+    Of shingles that the very same sets share, as those of a copied passage, one is kept.
+    Rows may repeat: copies in several tasks give the same set more than once, and each
+    set must count once for the combined value to tell which sets a tile holds."""
     node = F.col("node")
-    return (tokens.groupBy("token")
+    return (tokens.select("token", "node").distinct().groupBy("token")
             .agg(F.min(node).alias("pivot"), F.max(node).alias("_last"), F.bit_xor(node).alias("_all"),
                  F.min(node.bitwiseXOR(F.col("token"))).alias("_any"), F.count(F.lit(1)).alias("_n"))
             .where("pivot < _last").groupBy("pivot", "_last", "_all", "_n").agg(F.min(F.struct("token", "_any")).alias("x"))

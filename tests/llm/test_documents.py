@@ -11,7 +11,9 @@ from tokenizers import Tokenizer
 
 from fleetpulse.llm import line_dedup, near_duplicates, packing, quality_classifier, quality_ratio
 from fleetpulse.llm.queries import classify_quality
+from fleetpulse.llm.set_join import tiles
 from fleetpulse.llm.text_hash import ShingleSets, word_hashes
+from fleetpulse.session import ensure_checkpoint_dir
 
 SCHEMA = "doc_id long, text string, label string, score string, node long"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -61,6 +63,16 @@ def test_sets_match_a_plain_count(texts):
         assert ShingleSets(data, np.array([len(data)])).sizes[0] == len(shingles(t))
 
 
+def test_tiles_of_different_sets_stay_when_copies_stand_in_two_partitions(spark):
+    ensure_checkpoint_dir(spark)
+    held = {1: [10, 20, 90], 2: [10, 30, 90], 3: [10, 30, 90], 4: [50], 5: [10, 90]}
+    once = [(token, node) for token, nodes in held.items() for node in nodes]
+    copied = [(token, node) for token, node in once if node in (20, 30, 50)]
+    rows = spark.createDataFrame(once, "token long, node long").coalesce(1).union(
+        spark.createDataFrame(copied, "token long, node long").coalesce(1))
+    assert sorted(r["token"] for r in tiles(rows).collect()) == [1, 2, 5]
+
+
 def test_near_duplicates_match_brute_force(docs, texts):
     sets, group = [shingles(t) for t in texts], list(range(len(texts)))
     for _ in texts:
