@@ -4,9 +4,11 @@ A page is read into blocks of text, each with the path of block-level elements
 from the root to it.  Per path, the mean text length and the mean number of
 punctuation marks of its blocks are taken, smoothed over neighbouring paths in
 page order and multiplied.  Paths that reach a share of the best value select the
-content: every block of the element that holds them is kept, whatever its own
-score, except those in menus, headers, footers, sidebars, notices, adverts,
-forms and reader comments.
+content: every block of the division that holds them all is kept, whatever its own
+score, and of the whole ``article`` or ``main`` element if that division is in one.
+Headings and paragraphs before it or right around it, such as a title or an
+introduction, are kept too.  Menus, headers, footers, sidebars, notices, adverts,
+forms and reader comments are not.
 
 Null and empty pages give an empty text.  The whole page is read; nothing is cut.
 """
@@ -16,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html.parser import HTMLParser
+from os.path import commonprefix
 from typing import NamedTuple
 
 import pandas as pd
@@ -38,6 +41,8 @@ complementary contentinfo search""".split())
 # An opening tag ends open elements of these kinds, up to the nearest of the limits.
 ENDS = {"li": (("li",), ("ul", "ol", "menu", "dir")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
         "tr": (("tr",), ("table",))}
+DIVISIONS = frozenset("div section body html".split())
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 hgroup p blockquote".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？،؟]")
 
 
@@ -134,12 +139,15 @@ def path_scores(blocks: list[tuple[tuple[_Element, ...], str]]) -> dict[tuple[st
     return {path: a * b for path, a, b in zip(texts, length, marks)}
 
 
-def _holder(path: tuple[_Element, ...], main: str | None) -> int:
-    """Number of the element that holds the content around a block: the outermost
-    ``main`` element, or else the innermost division."""
-    if main:
-        return next(x.number for x in path if x.tag == main)
-    return next((x.number for x in reversed(path) if x.tag in ("div", "section", "body", "html")), 0)
+def _content(path: tuple[_Element, ...]) -> tuple[int, int]:
+    """Numbers of the element that holds the content, given what is around all
+    passing blocks, and of the division around that element; 0 is the whole page."""
+    at = next((i for tag in ("article", "main") for i, x in enumerate(path) if x.tag == tag), None)
+    if at is None:
+        at = next((i for i in range(len(path) - 1, -1, -1) if path[i].tag in DIVISIONS), None)
+    if at is None:
+        return 0, 0
+    return path[at].number, next((x.number for x in reversed(path[:at]) if x.tag in ("div", "section", "main")), 0)
 
 
 def main_text(html: str | None, share: float = 0.5) -> str:
@@ -148,13 +156,19 @@ def main_text(html: str | None, share: float = 0.5) -> str:
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    main = next((tag for tag in ("article", "main") if any(x.tag == tag for path, _ in parser.blocks for x in path)), None)
-    within = [b for b in parser.blocks if main is None or any(x.tag == main for x in b[0])]
-    scores = path_scores(within)
+    blocks = parser.blocks
+    scores = path_scores(blocks)
     least = share * max(scores.values(), default=0)
-    holders = {_holder(path, main) for path, _ in within if scores[tuple(x.step for x in path)] >= least}
-    return "\n\n".join(text for path, text in parser.blocks
-                       if 0 in holders or not holders.isdisjoint(x.number for x in path))
+    passing = [path for path, _ in blocks if scores[tuple(x.step for x in path)] >= least]
+    root, around = _content(tuple(commonprefix(passing)))
+    inside = [root == 0 or any(x.number == root for x in path) for path, _ in blocks]
+    first = inside.index(True) if blocks else 0
+
+    def belongs(i: int, path: tuple[_Element, ...]) -> bool:
+        near = i < first or around and any(x.number == around for x in path)
+        return inside[i] or bool(near) and any(x.tag in PROSE for x in path)
+
+    return "\n\n".join(text for i, (path, text) in enumerate(blocks) if belongs(i, path))
 
 
 def extract(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:

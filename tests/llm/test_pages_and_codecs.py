@@ -26,6 +26,20 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "just text", "<script>x")] == ["", "", "", "just text", ""]
 
 
+LONG = "<p>A long paragraph, with marks, that says a lot.</p><p>Another one, also long, and with marks.</p>"
+LONG_TEXT = ["A long paragraph, with marks, that says a lot.", "Another one, also long, and with marks."]
+
+
+def test_path_scores_choose_the_content():
+    page = f"<body><article>Teaser</article><div>{LONG}</div><div>Imprint</div>"
+    assert html_text.main_text(page).split("\n\n") == LONG_TEXT
+    page = (f"<body><ul><li>Home<li>News</ul><div><h1>Title</h1></div><div><p>Intro</p><div>{LONG}</div><p>End</p></div>"
+            "<div>Imprint</div>")
+    assert html_text.main_text(page).split("\n\n") == ["Title", "Intro", *LONG_TEXT, "End"]
+    page = f"<body><div>Imprint</div><article><div><h2>Title</h2>by me</div><div>{LONG}</div></article>"
+    assert html_text.main_text(page).split("\n\n") == ["Title", "by me", *LONG_TEXT]
+
+
 def test_extract_keeps_rows_and_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "old"), (1, PAGE, "old"), (2, None, None)], "page_id long, html string, text string")
     rows = html_text.extract(pages).collect()
