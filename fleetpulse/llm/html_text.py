@@ -29,8 +29,11 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 figure footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre search section
 summary table tbody tfoot thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("""script style noscript template head title iframe object svg math canvas audio video select
+UNSEEN = frozenset("""script style noscript template title iframe object svg math canvas audio video select
 textarea button datalist""".split())
+RAW = frozenset("script style title textarea iframe".split())  # hold text only, up to their end tag
+NESTING = frozenset("template object svg math".split())
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
 ASIDE = frozenset("nav header footer aside form menu dialog search".split())
 # Words of class, id and role values that mark elements beside the content.
 ASIDE_WORDS = frozenset("""ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
@@ -57,8 +60,10 @@ class _Element(NamedTuple):
 class _Blocks(HTMLParser):
     """Collects (open elements, text) of each block outside what is beside the content."""
 
-    def __init__(self):
+    def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
+        self.page = page
+        self.lines = [0, *(x.end() for x in re.finditer("\n", page))]
         self.open: list[_Element] = []
         self.unseen: list[str] = []
         self.blocks: list[tuple[tuple[_Element, ...], str]] = []
@@ -71,10 +76,24 @@ class _Blocks(HTMLParser):
         if text and not any(x.beside for x in self.open):
             self.blocks.append((tuple(x for x in self.open if x.parts), text))
 
+    def _closed(self, tag: str) -> bool:
+        """Whether the element that starts here has an end tag of its own."""
+        line, column = self.getpos()
+        following = re.compile(rf"<(/?){tag}\b", re.IGNORECASE).search(self.page, self.lines[line - 1] + column + 1)
+        return bool(following and (following[1] or tag in NESTING))
+
     def handle_starttag(self, tag, attrs):
-        if tag in UNSEEN:
-            self.unseen.append(tag)
+        if tag == "body":
+            self.unseen.clear()
         if self.unseen:
+            if tag not in VOID:
+                self.unseen.append(tag)
+            return
+        if self.open and self.open[-1].tag == "head" and tag not in HEAD_PARTS:
+            self._end(("head",), ())
+        if tag in UNSEEN:
+            if tag in RAW or self._closed(tag):  # else nothing tells where it ends, and its text stays
+                self.unseen.append(tag)
             return
         if tag in ("br", "td", "th"):
             self.text.append(" ")
@@ -85,7 +104,7 @@ class _Blocks(HTMLParser):
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         words = set(re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", marks).lower()))
         hidden = any(k == "hidden" or k == "style" and re.search(r"display\s*:\s*none", v or "") for k, v in attrs)
-        beside = tag not in ("html", "body") and (tag in ASIDE or hidden or not words.isdisjoint(ASIDE_WORDS))
+        beside = tag not in ("html", "head", "body") and (tag in ASIDE or hidden or not words.isdisjoint(ASIDE_WORDS))
         parts = tag in BLOCKS or beside
         if not parts and all(x.tag != tag for x in self.open):
             return  # an inline element that nothing depends on
@@ -101,8 +120,11 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if self.unseen:
             if tag in self.unseen:
-                del self.unseen[self.unseen.index(tag):]
-            return
+                del self.unseen[len(self.unseen) - 1 - self.unseen[::-1].index(tag):]
+                return
+            if tag not in BLOCKS or all(x.tag != tag for x in self.open):
+                return
+            self.unseen.clear()  # the end of an element around it ends it too
         if tag in BLOCKS:
             self.flush()
         self._end((tag,), ())
@@ -152,8 +174,8 @@ def _content(path: tuple[_Element, ...]) -> tuple[int, int]:
 
 def main_text(html: str | None, share: float = 0.5) -> str:
     """The page's content blocks, joined by blank lines."""
-    parser = _Blocks()
-    parser.feed(html or "")
+    parser = _Blocks(html or "")
+    parser.feed(parser.page)
     parser.close()
     parser.flush()
     blocks = parser.blocks

@@ -40,6 +40,16 @@ def test_path_scores_choose_the_content():
     assert html_text.main_text(page).split("\n\n") == ["Title", "by me", *LONG_TEXT]
 
 
+def test_left_out_end_tags_hide_no_content():
+    article = f"<article>{LONG}</article>"
+    for page in (f"<html><head><title>T</title><meta charset=utf-8><body>{article}", f"<head><title>T</title>{article}",
+                 f"<head><noscript><link href=x></head><body>{article}<noscript>x</noscript>",
+                 f"<body><noscript><img src=x>{article}", f"<body><div><select><option>One</div>{article}<select></select>",
+                 f"<body><div><svg><g></div>{article}<svg></svg>",
+                 f"<body><div><button><div>Menu</div> more</button></div>{article}"):
+        assert html_text.main_text(page).split("\n\n") == LONG_TEXT, page
+
+
 def test_extract_keeps_rows_and_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "old"), (1, PAGE, "old"), (2, None, None)], "page_id long, html string, text string")
     rows = html_text.extract(pages).collect()
