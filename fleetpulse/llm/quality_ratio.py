@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 BUCKETS = 1 << 13
+SLOTS = 1 << 18
 
 
 def _let(value: Column, body) -> Column:
@@ -90,16 +91,22 @@ def form_ngrams(text: Column) -> Column:
 
 
 def fit_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
-               max_trusted: int = 50_000, clip: float = 4.0) -> list[float]:
+               clip: float = 4.0) -> list[float]:
     """Log-likelihood ratio of each bucket: trusted texts against the whole corpus.
 
-    The raw counts cover all rows of ``docs``; the trusted ones the texts of up to
-    ``max_trusted`` keys of ``trusted``, chosen by hash, which are broadcast."""
-    chosen = (trusted.where(F.col(key).isNotNull()).select(F.col(key).alias("_key")).distinct()
-              .orderBy(F.xxhash64("_key"), "_key").limit(max_trusted).withColumn("_trusted", F.lit(1)))
-    texts = docs.select(F.col(key).alias("_doc"), F.col(text).alias("text"))
-    grams = (texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_key"), "left")
-             .select(F.explode(form_ngrams(F.col("text"))).alias("bucket"), F.coalesce("_trusted", F.lit(0)).alias("t")))
+    The raw counts cover all rows of ``docs``; the trusted ones all those whose key is
+    in ``trusted``.  Keys fall into a fixed number of slots, and texts in slots without a
+    trusted key are not moved for the join."""
+    def slot(key: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(SLOTS)).alias("_slot")
+
+    keys = trusted.where(F.col(key).isNotNull()).select(F.col(key).alias("_key")).distinct().withColumn("_trusted", F.lit(1))
+    slots = F.broadcast(keys.select(slot("_key")).distinct())
+    texts = docs.select(F.col(key).alias("_doc"), F.col(text).alias("text"), slot(key))
+    possible = texts.join(slots, "_slot", "left_semi").join(keys, F.col("_doc") == F.col("_key"), "left")
+    others = texts.join(slots, "_slot", "left_anti")
+    marked = possible.select("text", "_trusted").union(others.select("text", F.lit(None).cast("int")))
+    grams = marked.select(F.explode(form_ngrams(F.col("text"))).alias("bucket"), F.coalesce("_trusted", F.lit(0)).alias("t"))
     found = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.sum("t").alias("trusted")).collect()
     raw_total = sum(r["raw"] for r in found) + BUCKETS
     trusted_total = sum(r["trusted"] for r in found) + BUCKETS

@@ -63,6 +63,13 @@ def test_sets_match_a_plain_count(texts):
         assert ShingleSets(data, np.array([len(data)])).sizes[0] == len(shingles(t))
 
 
+def test_ratios_count_every_trusted_text(spark):
+    docs = spark.range(60_000).selectExpr("id doc_id", "'Some words' text")
+    assert not any(quality_ratio.fit_ratios(docs, docs))  # trusted texts are the whole corpus
+    ratios = quality_ratio.fit_ratios(docs.selectExpr("doc_id", "if(doc_id < 30000, 'Some', '7') text"), docs.where("doc_id < 30000"))
+    assert min(ratios) == -4 and max(ratios) > 0
+
+
 def test_tiles_of_different_sets_stay_when_copies_stand_in_two_partitions(spark):
     ensure_checkpoint_dir(spark)
     held = {1: [10, 20, 90], 2: [10, 30, 90], 3: [10, 30, 90], 4: [50], 5: [10, 90]}
