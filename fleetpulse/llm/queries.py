@@ -7,8 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import (html_text, line_dedup, near_duplicates, packing, quality_classifier, quality_ratio,
-                            sentencepiece_codec, url_filter, vector_search)
+from fleetpulse.llm import (html_text, line_dedup, near_duplicates, packing, periodic_runs, prefix_trie,
+                            quality_classifier, quality_ratio, sentencepiece_codec, source_mix, url_filter, vector_search)
+from fleetpulse.operators.common import bounded_broadcast
+from fleetpulse.operators.quantiles import global_positions
+from fleetpulse.session import ensure_checkpoint_dir
 from fleetpulse.sources.tables import table_path
 
 
@@ -86,3 +89,43 @@ def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one of the corpus."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeats(docs)
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Of each document: how many periodic runs it has, the longest of them, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    first = F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], F.signum(b["length"] - a["length"])).otherwise(
+        F.when(a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(F.signum(a["period"] - b["period"]))).cast("int"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("x", F.get(first, F.lit(0))).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "x.start", "x.length", "x.period",
+        F.floor(1000 * F.col("x.length") / F.col("x.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def report_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every node of the conversations' prefix tree and a digest of the conversations that end there."""
+    tree, ends = prefix_trie.build(turns, conversations)
+    ids = ends.select("node", "conv", F.floor(F.col("conv") / 65536).alias("part"))  # long lists are put together from ordered parts
+    parts = ids.groupBy("node", "part").agg(F.array_join(F.array_sort(F.collect_list("conv")), ",").alias("ids"))
+    lists = parts.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("part", "ids"))).alias("parts"))
+    text = F.coalesce(F.array_join(F.transform("parts", lambda p: p["ids"]), ","), F.lit(""))
+    return tree.join(lists, "node", "left").select(
+        F.col("conv").alias("conv_id"), "depth", F.col("parent_conv").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves",
+        F.col("saved").alias("saved_tokens"), F.sha2(text.cast("binary"), 256).alias("ends_sha256"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix as large as the corpus takes of every document, if the sources, in order
+    of name, have the weights 1, 2, 3, 1, 2, 3 and so on, and no text comes more than three times."""
+    ensure_checkpoint_dir(spark)
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(quality_ratio.WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
+    sources = docs.groupBy("source").agg(F.sum("size").alias("size"))
+    ranked = global_positions(sources, [F.col("source").asc_nulls_last()]).select("source", "size", (F.col("_pos") % 3 + 1).alias("weight")).checkpoint()
+    targets = source_mix.shared_targets(ranked, float(ranked.agg(F.sum("size")).first()[0] or 0))
+    named = targets.select(F.struct("source").alias("group"), F.col("size").alias("source_size"), "target")
+    mixed = source_mix.mix(docs, targets).withColumn("group", F.struct("source"))
+    return mixed.join(bounded_broadcast(named, 100_000), "group").select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
