@@ -24,7 +24,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.set_join import signed
 from fleetpulse.llm.text_hash import _BASE as BASE
 from fleetpulse.llm.text_hash import mix, text_groups, word_hashes
 from fleetpulse.session import ensure_checkpoint_dir
@@ -151,8 +150,10 @@ def find_runs(texts: DataFrame, least: int = 12) -> DataFrame:
                     if len(own) < least or name in seen:
                         continue
                     seen.add(name)
-                    for octave, start, end in tiles(own, least):
-                        waiting.append((name, octave, start, own[start:end]))
+                    found = list(tiles(own, least))
+                    codes = np.unique(own, return_inverse=True)[1].astype(np.int32) if found else None  # small numbers travel lighter
+                    for octave, start, end in found:
+                        waiting.append((name, octave, start, codes[start:end]))
                         size += end - start
                         if size > _BATCH_WORDS:
                             yield packed(waiting)
@@ -166,20 +167,20 @@ def find_runs(texts: DataFrame, least: int = 12) -> DataFrame:
         names, octaves, starts, words = zip(*rows)
         edges = pa.array(np.cumsum([0, *map(len, words)]), pa.int32())
         return pa.RecordBatch.from_arrays([pa.array(names), pa.array(octaves, pa.int32()), pa.array(starts, pa.int64()),
-                                           pa.ListArray.from_arrays(edges, signed(np.concatenate(words)))], columns)
+                                           pa.ListArray.from_arrays(edges, pa.array(np.concatenate(words)))], columns)
 
     def solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for name, octave, start, words in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
-                for at, length, period in solve(words.values.to_numpy().view(np.uint64), octave, least):
+                for at, length, period in solve(mix(words.values.to_numpy().astype(np.uint64)), octave, least):
                     found.append({"name": name, "period": period, "start": start + at, "stop": start + at + length})
             yield pa.RecordBatch.from_pylist(found, schema)
 
     schema = pa.schema([("name", pa.string()), ("period", pa.int64()), ("start", pa.int64()), ("stop", pa.int64())])
     columns = ["name", "octave", "start", "words"]
     cutting = texts.select("text", F.md5(F.col("text").cast("binary")).alias("name")).where("text is not null")
-    pieces = cutting.mapInArrow(cut, "name string, octave int, start long, words array<long>")
+    pieces = cutting.mapInArrow(cut, "name string, octave int, start long, words array<int>")
     parts = pieces.repartition("name", "octave", "start").mapInArrow(solved, "name string, period long, start long, stop long")
     return stitched(parts).groupBy("name").agg(F.array_sort(F.collect_list(F.struct("start", "length", "period"))).alias("runs"))
 
