@@ -838,11 +838,12 @@ def publish_layers(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNA
         return wh.path(f"published/{name}")
     feedback = wh.path("predictions/human_review_feedback")
     tables = {
-        ("raw", "fleet_health_snapshot"): (src("fleet_snapshot"), "Raw monthly fleet-health rows as landed"),
+        ("raw", "landed_snapshots"): (src("fleet_snapshot"), "Raw monthly fleet-health rows as landed"),
+        ("raw", "loaded_extracts"): (wh.raw(), "Raw monthly fleet-health rows loaded from CSV extracts"),
         ("raw", "extract_lines"): (src("extract_lines"), "Received CSV extract, one row per line"),
         ("curated", "dim_asset_type"): (wh.asset_type_dim().location() or src("asset_type_dim"),
                                         "Asset type to asset class"),
-        ("curated", "fleet_health"): (wh.path("curated/fleet_health"), "Validated snapshot rows"),
+        ("curated", "fleet_health"): (wh.curated(), "Validated snapshot rows"),
         ("features", "fleet_health_features_v1"): (wh.path("features/fleet_health_features/version=v1"),
                                                    "Feature table version v1"),
         ("models", "model_card"): (log("model_card", wh.model_cards()), "Governance cards of trained models"),

@@ -12,13 +12,15 @@ patterns are built from ordinary Spark writes:
   baselines, dimensions).  Each write goes to a new ``v=<n>`` folder and
   becomes current only once Spark has committed it (``_SUCCESS`` present).
 * ``PartitionedTable`` - snapshot tables partitioned by ``snapshot_date``;
-  writes replace the partitions they contain (dynamic partition overwrite) and
-  those the caller names, which become empty if the new rows have none for them.
+  writes replace the partitions they contain and those the caller names, which
+  become empty if the new rows have none for them.  A manifest names the current
+  files of each partition and is switched as a whole once they are written.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import uuid
 
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-_HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
+HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -49,6 +51,33 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _hadoop_fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()] if fs.exists(p) else []
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    fs, p = _hadoop_fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file with its whole content at once; fails if the file exists."""
+    fs, p = _hadoop_fs(spark, path)
+    jvm, p = spark.sparkContext._jvm, fs.makeQualified(p)
+    draft = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}-{uuid.uuid4().hex[:8]}")
+    stream = fs.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    context.rename(draft, p, no_options)
+
+
 def folder_stamp(spark: SparkSession, path: str) -> str:
     """Names, sizes and modification times of all files under a folder, in any store."""
     fs, p = _hadoop_fs(spark, path)
@@ -173,7 +202,14 @@ class VersionedTable:
 
 
 class PartitionedTable:
-    """A snapshot table partitioned by ``snapshot_date`` (and optionally more keys)."""
+    """A snapshot table partitioned by ``snapshot_date`` (and optionally more keys).
+
+    Each write puts its partitions under a folder of its own, ``commit=<id>``.  Then a
+    manifest, a small file that maps every partition to the commit that holds it, takes the
+    place of the last one in a single rename.  Readers follow the newest manifest, so they
+    see all of a write or nothing of it, and a run that stops halfway changes nothing.  Of
+    two writers that start from the same manifest, the later one fails.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  partition_cols: list[str] | None = None):
@@ -181,33 +217,63 @@ class PartitionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_cols = partition_cols or ["snapshot_date"]
+        self._commits: set[str] = set()
+        self._superseded: list[list[str]] = []
 
     def write(self, df: DataFrame, replaces: dict | list[dict] | None = None) -> None:
         """Replace the partitions present in ``df``, and all others whose values match (one of) ``replaces``."""
-        matches = [replaces] if isinstance(replaces, dict) else replaces or []
-        old = [folder for match in matches for folder in self._partitions(match)]
-        (df.select(*self.schema.names).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_cols).parquet(self.path))
-        if old:
-            new = {self._folder(r) for r in df.select(*self.partition_cols).distinct().collect()}
-            columns = [f for f in self.schema.fields if f.name not in self.partition_cols]
-            for folder in set(old) - new:
-                (self.spark.createDataFrame([], T.StructType(columns)).write.mode("overwrite")
-                 .parquet(f"{self.path}/{folder}"))
-
-    def _folder(self, row) -> str:
-        return "/".join(f"{c}={_HIVE_NULL if row[c] is None else row[c]}" for c in self.partition_cols)
-
-    def _partitions(self, match: dict) -> list[str]:
-        """Folders of the stored partitions that have the values of ``match``."""
+        number, before = self._manifest()
+        commit = uuid.uuid4().hex[:16]
+        target = f"{self.path}/commit={commit}"
+        df.select(*self.schema.names).write.partitionBy(*self.partition_cols).parquet(target)
+        self._commits.add(commit)
+        after = before.copy()
+        for match in [replaces] if isinstance(replaces, dict) else replaces or []:
+            after = {folder: c for folder, c in after.items() if not self._matches(folder, match)}
+        after.update(dict.fromkeys(self._folders_under(target), commit))
+        self._switch(number + 1, after)
+        self._superseded.append([f"{self.path}/commit={c}/{folder}" for folder, c in before.items()
+                                 if c in self._commits and after.get(folder) != c])
+
+    def _switch(self, number: int, folders: dict[str, str]) -> None:
+        create_file(self.spark, f"{self.path}/_manifests/{number:012d}.json", json.dumps(folders, sort_keys=True))
+
+    def _manifest(self) -> tuple[int, dict[str, str]]:
+        """Number and content ({partition folder: commit}) of the newest manifest."""
+        names = [n for n in list_files(self.spark, f"{self.path}/_manifests") if re.fullmatch(r"\d+\.json", n)]
+        if not names:
+            return 0, {}
+        newest = max(names)
+        return int(newest[:-5]), json.loads(read_file(self.spark, f"{self.path}/_manifests/{newest}"))
+
+    def _folders_under(self, root: str) -> list[str]:
         found = [""]
         for c in self.partition_cols:
-            found = [f"{f}/{d}".lstrip("/") for f in found for d in list_dirs(self.spark, f"{self.path}/{f}")
-                     if d.startswith(f"{c}=") and (c not in match or d == f"{c}={match[c]}")]
+            found = [f"{f}/{d}".lstrip("/") for f in found for d in list_dirs(self.spark, f"{root}/{f}") if d.startswith(f"{c}=")]
         return found
 
-    def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
+    @staticmethod
+    def _matches(folder: str, match: dict) -> bool:
+        parts = folder.split("/")
+        return all(f"{c}={HIVE_NULL if value is None else value}" in parts for c, value in match.items())
+
+    def partitions(self, only: list[dict] | None = None) -> list[str]:
+        """Folders of the current partitions, or of those that match one of ``only``."""
+        return [f"{self.path}/commit={commit}/{folder}" for folder, commit in sorted(self._manifest()[1].items())
+                if only is None or any(self._matches(folder, match) for match in only)]
+
+    def read(self, only: list[dict] | None = None) -> DataFrame:
+        """The current rows, or those of the partitions that match one of ``only``."""
+        folders = self.partitions(only)
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return (self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+                .select(*self.schema.names))
+
+    def drop_superseded(self) -> None:
+        """Delete what this object wrote and replaced before its last write.
+
+        What the last write replaced stays, for readers that began before it."""
+        while len(self._superseded) > 1:
+            for folder in self._superseded.pop(0):
+                remove_own_path(self.spark, folder)

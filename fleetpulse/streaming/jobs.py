@@ -5,8 +5,9 @@ snapshot_date) as raw rows, corrections and late rows arrive.  The current
 table is partitioned by snapshot date and a hash bucket of the asset id.  Each
 micro-batch is reduced to its own latest rows, merged with the stored rows of
 the (date, bucket) partitions it touches, and only those partitions are
-replaced (dynamic partition overwrite), so a late correction rewrites one
-bucket of its date, not the whole date.  The merge keeps, per key, the
+replaced, so a late correction rewrites one bucket of its date, not the whole
+date.  They are replaced all at once: a stream that stops during a write leaves the
+table as it was, and runs the batch again when it restarts.  The merge keeps, per key, the
 distinct rows with the greatest ``loaded_at``; it is idempotent and
 order-free, so results do not depend on batch boundaries and a replayed batch
 changes nothing.
@@ -71,17 +72,13 @@ def merge_snapshot_batch(spark: SparkSession, current: PartitionedTable, batch:
     """Upsert one batch of raw rows into the current-version table."""
     latest = dedup_latest(batch.select(*SNAPSHOT_NAMES)).withColumn(_BUCKET, _bucket(buckets))
     # the (date, bucket) partitions the batch touches: at most dates x buckets rows
-    touched = [(r["snapshot_date"], r[_BUCKET]) for r in
-               latest.select("snapshot_date", _BUCKET).distinct().collect()]
+    touched = [r.asDict() for r in latest.select("snapshot_date", _BUCKET).distinct().collect()]
     if not touched:
         return
-    cond = None
-    for d, b in touched:
-        e = (F.col("snapshot_date") == F.lit(d)) & (F.col(_BUCKET) == F.lit(b))
-        cond = e if cond is None else (cond | e)
-    stored = current.read().where(cond).select(*SNAPSHOT_NAMES)
+    stored = current.read(only=touched).select(*SNAPSHOT_NAMES)
     merged = dedup_latest(stored.unionByName(latest.select(*SNAPSHOT_NAMES)))
-    current.write(merged.withColumn(_BUCKET, _bucket(buckets)).checkpoint(eager=True))
+    current.write(merged.withColumn(_BUCKET, _bucket(buckets)))
+    current.drop_superseded()
 
 
 def start_snapshot_ingest(spark: SparkSession, source_path: str, current_path: str,
