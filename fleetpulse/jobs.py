@@ -33,6 +33,7 @@ from fleetpulse.operators import scoring as sc
 from fleetpulse.functions.hashing import md5_hash32, row_fingerprint as _fingerprint, seeded_uniform, split_from_hash
 from fleetpulse.ml import explain
 from fleetpulse.ml import matrix as mx
+from fleetpulse.ml import staged, tree_paths
 from fleetpulse.ml import training as tr
 from fleetpulse.ml.registry import register_model, stored_model
 from fleetpulse.operators.common import cut_lineage
@@ -594,19 +595,21 @@ _FITTED: dict = {}
 
 def trained_model(spark: SparkSession, data_dir: str, algorithm: str, version: str,
                   snapshot_date=DEFAULT_SNAPSHOT, params: dict | None = None,
-                  eval_split: str = "test") -> tr.TrainedModel:
+                  eval_split: str = "test", features: DataFrame | None = None) -> tr.TrainedModel:
     """Fit (or reuse, within this Spark application) a model on the features of S,
     evaluated on ``eval_split``.
 
     Fitting is deterministic for the same data, effective parameters and seed,
     so a model fitted earlier in the same application is reused under the new
-    version name (and re-evaluated when another split is asked for)."""
+    version name (and re-evaluated when another split is asked for).  ``features``
+    may pass the features of S where they are at hand."""
     fit_key = (spark.sparkContext.applicationId, data_dir, folder_stamp(spark, data_dir),
                str(_date(snapshot_date)), algorithm,
                json.dumps(tr.effective_params(algorithm, params), sort_keys=True))
     key = fit_key + (eval_split,)
     if key not in _FITTED:
-        features = feature_table(spark, data_dir, snapshot_date)
+        if features is None:
+            features = feature_table(spark, data_dir, snapshot_date)
         fitted = next((m for k, m in _FITTED.items() if k[:-1] == fit_key), None)
         if fitted is None:
             _FITTED[key] = tr.train(features, algorithm, version, params, eval_split=eval_split)
@@ -705,23 +708,35 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT
                        depths=(4, 6), trees=(100, 300), version: str = "gbt_tuned",
                        run_time=DEFAULT_RUN_TIME, warehouse: Warehouse | None = None) -> DataFrame:
     """Grid search over depth and tree count, chosen by validation AUC (ties to
-    fewer trees, then lower depth); the chosen model is saved with its card."""
+    fewer trees, then lower depth); the chosen model is saved with its card.  One
+    fit a depth serves all tree counts."""
     wh = warehouse or Warehouse.create(spark, data_dir)
+    features = cut_lineage(feature_table(spark, data_dir, snapshot_date))
     results = []
     for depth in depths:
-        for n in trees:
-            params = {"max_depth": depth, "n_estimators": n}
-            m = trained_model(spark, data_dir, tr.GBT, f"{version}_d{depth}_t{n}", snapshot_date,
-                              params, eval_split="validation")
-            results.append((depth, n, m))
+        params = {"max_depth": depth, "n_estimators": max(trees)}
+        fitted = trained_model(spark, data_dir, tr.GBT, version, snapshot_date, params, features=features)
+        for n, (rows, metrics) in staged.quality_by_trees(fitted, features, "validation", list(trees)).items():
+            results.append((depth, n, dataclasses.replace(staged.first_trees(fitted, n), test_rows=rows, metrics=metrics)))
     best = max(results, key=lambda r: (r[2].metrics["auc"] if r[2].metrics["auc"] is not None else -1.0,
                                        -r[1], -r[0]))
-    register_model(spark, wh, dataclasses.replace(best[2], version=version), _date(snapshot_date), _ts(run_time))
+    register_model(spark, wh, best[2], _date(snapshot_date), _ts(run_time))
     rows = [(d, n, m.test_rows, m.metrics["auc"], (d, n) == (best[0], best[1])) for d, n, m in results]
     return spark.createDataFrame(
         rows, "max_depth int, n_trees int, validation_rows long, validation_auc double, chosen boolean")
 
 
+def boosting_curve(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT, step: int = 25) -> DataFrame:
+    """Validation quality of the main model after every ``step`` of its trees, to show
+    how many it needs and when more begin to harm."""
+    features = cut_lineage(feature_table(spark, data_dir, snapshot_date))
+    fitted = trained_model(spark, data_dir, tr.GBT, "curve", snapshot_date, features=features)
+    total = int(fitted.params["n_estimators"])
+    found = staged.quality_by_trees(fitted, features, "validation", [*range(step, total, step), total])
+    return spark.createDataFrame([(n, rows, m["auc"], m["precision"], m["recall"]) for n, (rows, m) in found.items()],
+                                 "n_trees int, validation_rows long, auc double, precision double, recall double")
+
+
 def model_decay_by_snapshot(spark: SparkSession, data_dir: str, cut="2026-10-01", label_days: int = 30) -> DataFrame:
     """Train once on the snapshots whose outcomes were known at ``cut`` and measure
     the model on each snapshot from then on, to show when it needs retraining."""
@@ -809,6 +824,14 @@ def top_contributing_feature(spark: SparkSession, data_dir: str, snapshot_date=D
     return tops
 
 
+def score_reasons(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT, n: int = 3) -> DataFrame:
+    """The ``n`` inputs that push each asset's main-model score up the most, so that a
+    mechanic sees why the asset is in the queue; parts add up to the score's margin."""
+    features = cut_lineage(feature_table(spark, data_dir, snapshot_date))
+    model = trained_model(spark, data_dir, tr.GBT, "main", snapshot_date, features=features)
+    return tree_paths.strongest(tree_paths.score_contributions(features, model), n)
+
+
 # ---------------------------------------------------------------------------
 # Whole-pipeline plans
 # ---------------------------------------------------------------------------

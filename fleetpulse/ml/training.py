@@ -39,7 +39,6 @@ SVM = "linear_svm"
 NEURAL_NET = "neural_net"
 
 ROWS_PER_PARTITION = 50_000
-MIN_PARTITIONS = 8
 
 DEFAULT_GBT_PARAMS = {"n_estimators": 300, "max_depth": 6, "learning_rate": 0.05,
                       "subsample": 0.8, "colsample": 0.8}
@@ -124,7 +123,7 @@ def train(features: DataFrame, algorithm: str, version: str, params: dict | None
     n_train = train_in.count()
     # Row sampling depends on partitions and row order.  Both follow from the ids
     # and the number of rows alone, so any cluster fits the same model.
-    parts = max(MIN_PARTITIONS, n_train // ROWS_PER_PARTITION + 1)
+    parts = n_train // ROWS_PER_PARTITION + 1  # every tree runs several jobs, so few rows take few tasks
     train_rows = (train_in.select("asset_id", "snapshot_date", "label", FEATURES).repartition(parts, "asset_id")
                   .sortWithinPartitions("asset_id", "snapshot_date").select("label", FEATURES).cache())
     train_rows.count()

@@ -101,17 +101,13 @@ def cohort_zscore(df: DataFrame, value_col: str, by: list[str], out_col: str, pl
             .drop("_mean", "_sd", "_cnt"))
 
 
-def recency_order(value_col: str = "days_since_last_maintenance", key_col: str = "asset_id"):
-    return [F.col(value_col).desc_nulls_first(), F.col(key_col).asc()]
-
-
 def recency_quintile(df: DataFrame, exact: bool = True,
                      value_col: str = "days_since_last_maintenance",
                      out_col: str = "maintenance_recency_quintile",
                      per_snapshot: bool = True) -> DataFrame:
     """Quintile within each snapshot date (rows of one date give one ordering)."""
     if exact:
-        return exact_ntile(df, 5, recency_order(value_col), out_col,
+        return exact_ntile(df, 5, value_col, "asset_id", out_col,
                            partition_by=["snapshot_date"] if per_snapshot else None)
     return approx_ntile(df, 5, value_col, "asset_id", out_col)
 

@@ -1,13 +1,19 @@
 """Equal-count buckets over a global ordering, without a one-partition window.
 
-``exact_ntile`` gives the same buckets as SQL ``NTILE(n) OVER (ORDER BY ...)``.
-Rows are range-partitioned on the full ordering (sampling picks the range
-bounds, and the order includes a unique tiebreak, so a hot value is spread over
-several tasks), sorted within partitions and checkpointed.  Each partition's
-row count (one number per partition) gives its starting offset, and a row's
-global position is that offset plus its index inside the partition.
-
-``approx_ntile`` avoids the sort entirely: a bounded random sample of order
+``exact_ntile`` gives the same buckets as SQL ``NTILE(n) OVER (ORDER BY value, key)``
+from counts.  Rows are counted per distinct value, and running totals of the counts
+tell where each value stands.  A value between two bucket edges gives all its rows one
+bucket.  Only for values that straddle an edge, at most n-1 a group, are the keys (not
+the rows) ordered, to find the keys at which the next bucket begins.  A last map-only
+pass then gives each row its bucket.
+
+``global_positions`` numbers all rows of an ordering.  Rows are range-partitioned on the
+full ordering (sampling picks the range bounds, and the order includes a unique tiebreak,
+so a hot value is spread over several tasks), sorted within partitions and checkpointed.
+Each partition's row count (one number per partition) gives its starting offset, and a
+row's global position is that offset plus its index inside the partition.
+
+``approx_ntile`` needs no counts: a bounded random sample of order
 keys fixes the n-1 bucket edges, and each row's bucket is the number of edges
 at or below it - a map-only pass.  With ``sample_size`` 100k the rank error is
 about 0.2% of N (standard deviation), well inside a 1% tolerance, and buckets
@@ -16,7 +22,7 @@ never decrease along the ordering.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.common import bounded_broadcast
@@ -59,30 +65,33 @@ def global_positions(df: DataFrame, order: list[Column], partitions: int | None
     return ranged.withColumn(out_col, offset + local_idx)
 
 
-def exact_ntile(df: DataFrame, n: int, order: list[Column], out_col: str,
+def exact_ntile(df: DataFrame, n: int, value_col: str, key_col: str, out_col: str,
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Add ``out_col`` = NTILE(n) OVER ([PARTITION BY ...] ORDER BY order).
-
-    Groups are handled by prefixing the ordering with the group columns; each
-    group's first position and size come from one small aggregate (one row per
-    group), so no window runs over a whole group in one task."""
-    partition_by = partition_by or []
-    full_order = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
-    with_pos = global_positions(df, full_order)
-    if partition_by:
-        groups = (with_pos.groupBy(*partition_by)
-                  .agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_total")))
-        renamed = groups.select(*[F.col(c).alias(f"_g_{c}") for c in partition_by], "_start", "_total")
-        cond = None
-        for c in partition_by:
-            e = with_pos[c].eqNullSafe(renamed[f"_g_{c}"])
-            cond = e if cond is None else (cond & e)
-        joined = with_pos.join(bounded_broadcast(renamed), cond, "left")
-        bucket = bucket_of_position(F.col("_pos") - F.col("_start"), F.col("_total"), n)
-        return (joined.withColumn(out_col, bucket)
-                .drop("_pos", "_start", "_total", *[f"_g_{c}" for c in partition_by]))
-    total = with_pos.count()
-    return with_pos.withColumn(out_col, bucket_of_position(F.col("_pos"), total, n)).drop("_pos")
+    """Add ``out_col`` = NTILE(n) OVER ([PARTITION BY ...] ORDER BY value_col DESC NULLS FIRST, key_col ASC).
+
+    Rows of one group that agree in value and key get one bucket."""
+    groups = partition_by or []
+    value = F.struct(*groups, F.col(value_col).alias("_v")).alias("_value")
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    within = Window.partitionBy(*([F.col("_value")[c] for c in groups] or [F.lit(0)]))
+    running = within.orderBy(F.col("_value")["_v"].desc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ends = counts.select("_value", (F.sum("_n").over(running) - F.col("_n")).alias("_start"), "_n", F.sum("_n").over(within).alias("_total"))
+    places = ends.withColumns({"_first": bucket_of_position(F.col("_start"), F.col("_total"), n),
+                               "_last": bucket_of_position(F.col("_start") + F.col("_n") - 1, F.col("_total"), n)}).checkpoint()
+
+    torn = bounded_broadcast(places.where("_first < _last"))
+    keys = df.select(value, F.col(key_col).alias("_key")).join(torn, "_value")
+    keys = global_positions(keys, [F.col("_value"), F.col("_key").asc_nulls_first()])
+    begins = keys.groupBy("_value").agg(F.min("_pos").alias("_from"))
+    position = F.col("_start") + F.col("_pos") - F.col("_from")
+    opens = (position > F.col("_start")) & (bucket_of_position(position, F.col("_total"), n) > bucket_of_position(position - 1, F.col("_total"), n))
+    edges = keys.join(bounded_broadcast(begins), "_value").where(opens).groupBy("_value").agg(F.collect_list("_key").alias("_edges"))
+
+    found = places.join(edges, "_value", "left").select("_value", "_first", "_edges").checkpoint()
+    later = F.coalesce(F.size(F.filter("_edges", lambda edge: edge <= F.col(key_col))), F.lit(0))
+    later = F.when(F.col("_edges").isNull(), 0).otherwise(later)
+    return (df.withColumn("_value", value).join(bounded_broadcast(found), "_value")
+            .withColumn(out_col, (F.col("_first") + later).cast("int")).drop("_value", "_first", "_edges"))
 
 
 def _at_or_after(value: Column, key: Column, edge_value, edge_key, value_desc_nulls_first: bool):

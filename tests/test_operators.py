@@ -16,6 +16,7 @@ from fleetpulse.operators import monitoring as mon
 from fleetpulse.operators import quality as dq
 from fleetpulse.operators import reports as rep
 from fleetpulse.operators import scoring as sc
+from fleetpulse.operators import quantiles
 from fleetpulse.operators.quantiles import approx_ntile, exact_ntile
 from fleetpulse.schemas import SCORES_SCHEMA, SNAPSHOT_NAMES, SNAPSHOT_SCHEMA
 
@@ -112,7 +113,7 @@ def test_exact_ntile_matches_definition(spark):
     df = spark.createDataFrame([(f"A{i}", v, DAY) for i, v in enumerate(vals)],
                                "asset_id string, days_since_last_maintenance int, snapshot_date date")
     got = {r["asset_id"]: r["q"] for r in
-           exact_ntile(df, 5, feat.recency_order(), "q", ["snapshot_date"]).collect()}
+           exact_ntile(df, 5, "days_since_last_maintenance", "asset_id", "q", ["snapshot_date"]).collect()}
     assert [got[f"A{i}"] for i in range(7)] == [1, 1, 2, 2, 3, 4, 5]
 
 
@@ -134,7 +135,7 @@ def test_exact_and_approx_ntile_on_many_ties(spark):
     rows = [(f"K{i:05d}", rnd.choice([None, 1, 2, 3, 3, 3, 7, 30])) for i in range(3001)]
     df = spark.createDataFrame(rows, "asset_id string, days_since_last_maintenance int").repartition(5)
     expected = _brute_ntile(rows, 5)
-    exact = {r["asset_id"]: r["q"] for r in exact_ntile(df, 5, feat.recency_order(), "q").collect()}
+    exact = {r["asset_id"]: r["q"] for r in exact_ntile(df, 5, "days_since_last_maintenance", "asset_id", "q").collect()}
     assert exact == expected
     approx = {r["asset_id"]: r["q"] for r in
               approx_ntile(df, 5, "days_since_last_maintenance", "asset_id", "q", sample_size=1500).collect()}
@@ -144,6 +145,19 @@ def test_exact_and_approx_ntile_on_many_ties(spark):
     assert all(abs(approx[k] - expected[k]) <= 1 for k in expected)
 
 
+def test_ntile_orders_only_the_keys_of_torn_values(spark, monkeypatch):
+    rows = [(f"K{i:04d}", i // 100, DAY if i % 2 else None) for i in range(2000)] + [("Z", None, None)]
+    df = spark.createDataFrame(rows, "asset_id string, days int, snapshot_date date")
+    ordered = []
+    plain = quantiles.global_positions
+    monkeypatch.setattr(quantiles, "global_positions", lambda keys, *a: ordered.append(keys.count()) or plain(keys, *a))
+    got = {r["asset_id"]: r["q"] for r in exact_ntile(df, 7, "days", "asset_id", "q", ["snapshot_date"]).collect()}
+    for day in (DAY, None):
+        mine = [(k, v) for k, v, d in rows if d == day]
+        assert {k: got[k] for k, _ in mine} == _brute_ntile([(k, None if v is None else v + 1) for k, v in mine], 7)
+    assert ordered[0] <= 2 * 6 * 50 < len(rows)  # at most six torn values of fifty rows on each date
+
+
 def test_hash_splits(spark):
     df = spark.createDataFrame([("A1",), ("A2",), ("A5",), ("A6",)], "asset_id string")
     h = md5_hash32(F.col("asset_id"))
