@@ -25,6 +25,24 @@ class WordTokens:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {}
+        self.letters = self._plain_letters()
+
+    def _plain_letters(self) -> dict[int, str]:
+        """Small letters that reach the tokenizer's model alone or in a row without a change but
+        for their spelling in bytes, and that spelling.  Words of such letters, nearly all there
+        are, go straight to the model."""
+        normal, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if not (normal and parts):
+            return {}
+        found = {}
+        for c in map(chr, range(0x61, 0x530)):
+            if c.isalpha() and c == c.lower() != c.upper() and normal.normalize_str(c) == c:
+                pieces = parts.pre_tokenize_str(c)
+                if len(pieces) == 1:
+                    found[ord(c)] = pieces[0][0]
+        row = "".join(map(chr, found))
+        alike = normal.normalize_str(row) == row and [x[0] for x in parts.pre_tokenize_str(row)] == ["".join(found.values())]
+        return found if alike and all(found.get(c) == chr(c) for c in range(0x61, 0x7B)) else {}
 
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text; none for a null."""
@@ -42,11 +60,21 @@ class WordTokens:
         if len(self.known) > _MAX_WORDS:
             self.known.clear()
         known, once = self.known, {}
-        missing = {w for words in group for w in words if w not in known}
+        missing = set().union(*group).difference(known)
         marked = [w for w in missing if w[-1:] in _MARKS and w[-2:-1].isalpha()]
         missing.difference_update(marked)
         missing.update(w for m in marked for w in (m[:-1], m[-1:]) if w not in known)
-        new = list(missing)
+        new, letters, tokenize = [], self.letters, self.tokenizer.model.tokenize
+        for word in missing:
+            text = word.decode()
+            if letters and word.isalpha():  # a to z, which stand for themselves
+                pieces = tokenize(text)
+            elif letters.keys() >= set(map(ord, text)):
+                pieces = tokenize(text.translate(letters))
+            else:
+                new.append(word)
+                continue
+            (known if len(word) <= _LONG_WORD else once)[word] = b"".join([x.id.to_bytes(4, "little") for x in pieces])
         for at in range(0, len(new), 1000):
             part = new[at:at + 1000]
             for word, ids in zip(part, self._encode([w.decode() for w in part])):
@@ -56,7 +84,7 @@ class WordTokens:
             (known if len(word) <= _LONG_WORD else once)[word] = (known.get(head) or once.get(head, b"")) + known[mark]
         for words in group:
             try:
-                yield b"".join([known[w] for w in words])
+                yield b"".join(map(known.__getitem__, words))
             except KeyError:
                 yield b"".join([known[w] if w in known else once[w] for w in words])
 
