@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 MARKER = "▁"
 _SEGMENT = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
 _MAX_SEGMENTS = 400_000
+_GROUP = 1 << 18
+_OWN_MARKER = ""  # stands for a marker character that the text itself has
 
 
 class DoubleArrayTrie:
@@ -72,15 +75,18 @@ class PieceModel:
     """Pieces with log scores, by id; ``byte_ids`` are the ids of the 256 byte pieces."""
 
     def __init__(self, pieces: dict[int, tuple[str, float]], byte_ids: list[int]):
-        self.byte_ids = byte_ids
+        self.byte_ids = np.array(byte_ids)
         self.scores = {i: s for i, (_, s) in pieces.items()}
         self.bytes_of = {i: p.replace(MARKER, " ").encode() for i, (p, _) in pieces.items()}
         self.bytes_of |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
-        self.trie = DoubleArrayTrie({p.encode(): i for i, (p, _) in pieces.items()})
-        self.unknown = min(self.scores.values(), default=0.0) - 10.0
+        trie = DoubleArrayTrie({p.encode(): i for i, (p, _) in pieces.items()})
+        self.base, self.check, self.value = (np.array(x, np.int32) for x in (trie.base, trie.check, trie.value))
+        self.score_of = np.zeros(max(self.scores, default=0) + 2)
+        self.score_of[list(self.scores)] = list(self.scores.values())
+        self.score_of[-1] = min(self.scores.values(), default=0.0) - 10.0  # of a character that no piece covers
         # Unless a piece goes on past a space, the parts of a text between spaces are independent.
         self.parted = not any(re.search(f"[^{MARKER}]{MARKER}", p) for p, _ in pieces.values())
-        self.seen: dict[str, list[int]] = {}
+        self.seen: dict[str, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str) -> "PieceModel":
@@ -97,64 +103,104 @@ class PieceModel:
                    [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
     def encode(self, text: str) -> list[int]:
-        if not text:
-            return []
-        out: list[int] = []
-        for i, part in enumerate(text.split(MARKER)):
+        return next(self.encode_all([text])).tolist()
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray | None]:
+        """The ids of each text; the new segments of many texts are searched at once."""
+        group, size = [], 0
+        for text in texts:
+            group.append(None if text is None else self._segments(text))
+            size += len(text or "")
+            if size >= _GROUP:
+                yield from self._join(group)
+                group, size = [], 0
+        yield from self._join(group)
+
+    def _segments(self, text: str) -> list[str]:
+        """Parts of the marked text that are searched alone; a marker of the text itself is one by itself."""
+        out = []
+        for i, part in enumerate(text.split(MARKER)) if text else ():
             if i:
-                out += [self.byte_ids[b] for b in MARKER.encode()]
+                out.append(_OWN_MARKER)
             marked = part.replace(" ", MARKER)
             marked = marked if i else MARKER + marked
-            for segment in _SEGMENT.findall(marked) if self.parted else [marked]:
-                ids = self.seen.get(segment)
-                if ids is None:
-                    if len(self.seen) >= _MAX_SEGMENTS:
-                        self.seen.clear()
-                    ids = self.best_pieces(segment.encode())
-                    if len(segment) <= 64:
-                        self.seen[segment] = ids
-                out += ids
+            out += _SEGMENT.findall(marked) if self.parted else [marked] if marked else []
         return out
 
-    def best_pieces(self, data: bytes) -> list[int]:
-        """Viterbi search; of equally good paths, the one whose last piece is longest."""
-        base, check, value, scores = self.trie.base, self.trie.check, self.trie.value, self.scores
-        n, size = len(data), len(check)
-        best: list[float | None] = [None] * (n + 1)
-        came: list[tuple[int, int]] = [(0, -1)] * (n + 1)
-        best[0] = 0.0
-        start = 0
-        while start < n:
-            here, first = best[start], data[start]
-            width = 1 if first < 0x80 else 2 if first < 0xE0 else 3 if first < 0xF0 else 4
-            node, at, single = 0, start, False
-            while at < n:
-                child = base[node] + data[at] + 1
-                if child >= size or check[child] != node:
-                    break
-                node, at = child, at + 1
-                piece = value[node]
-                if piece >= 0:
-                    single = single or at == start + width
-                    total = here + scores[piece]
-                    if best[at] is None or total > best[at]:
-                        best[at], came[at] = total, (start, piece)
-            if not single:
-                total, at = here + self.unknown, start + width
-                if best[at] is None or total > best[at]:
-                    best[at], came[at] = total, (start, -1)
-            start += width
-        out, at = [], n
-        while at:
-            start, piece = came[at]
-            out += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(data[start:at])]
-            at = start
-        return out[::-1]
+    def _join(self, group: list[list[str] | None]) -> Iterator[np.ndarray | None]:
+        if len(self.seen) >= _MAX_SEGMENTS:
+            self.seen.clear()
+        seen = self.seen
+        seen[_OWN_MARKER] = self.byte_ids[list(MARKER.encode())].astype(np.int32).tobytes()
+        new = list(set().union(*(x for x in group if x)).difference(seen))
+        seen.update(zip(new, self.best_pieces([x.encode() for x in new])))
+        for segments in group:
+            yield None if segments is None else np.frombuffer(b"".join(map(seen.__getitem__, segments)), np.int32)
+        for x in new:
+            if len(x) > 64:
+                del seen[x]
+
+    def best_pieces(self, segments: list[bytes]) -> list[bytes]:
+        """Viterbi search in all segments at once; of equally good paths, the one whose last piece
+        is longest.  The ids of each segment are given as 32-bit numbers."""
+        if not segments:
+            return []
+        data = np.frombuffer(b"\0".join(segments) + b"\0", np.uint8)
+        sizes = np.array([len(x) for x in segments])
+        ends = np.cumsum(sizes + 1) - 1
+        begins, owner = ends - sizes, np.repeat(np.arange(len(segments)), sizes + 1)
+        starts = (data & 0xC0) != 0x80
+        starts[ends] = False
+        first = np.flatnonzero(starts).astype(np.int32)
+        width = 1 + (data >= 0xC0).astype(np.int64) + (data >= 0xE0) + (data >= 0xF0)
+
+        start, at, node, found = first, first, np.zeros(len(first), np.int32), []
+        while len(at):  # from every character, one byte further down the trie
+            child = self.base[node] + data[at] + 1
+            known = child < len(self.check)
+            known[known] = self.check[child[known]] == node[known]
+            start, at, node = start[known], at[known] + 1, child[known]
+            piece = self.value[node]
+            found.append((start[piece >= 0], at[piece >= 0], piece[piece >= 0]))
+            more = at < ends[owner[start]]
+            start, at, node = start[more], at[more], node[more]
+        start, end, piece = (np.concatenate(x) for x in zip(*found))
+        starts[start[end == start + width[start]]] = False
+        bare = np.flatnonzero(starts)  # characters that are no piece
+        start, end, piece = np.append(start, bare), np.append(end, bare + width[bare]), np.append(piece, np.full(len(bare), -1))
+
+        # Pieces that start equally far into their segments end in different places: one step for all.
+        place = start - begins[owner[start]]
+        order = np.argsort(place, kind="stable")
+        start, end, piece, place = start[order], end[order], piece[order], place[order]
+        best, came, by = np.full(len(data), -np.inf), np.zeros(len(data), np.int32), np.zeros(len(data), np.int32)
+        best[begins] = 0.0
+        edges = np.flatnonzero(np.diff(place, prepend=-1, append=-1))
+        for a, b in zip(edges, edges[1:]):
+            total = best[start[a:b]] + self.score_of[piece[a:b]]
+            better = total > best[end[a:b]]
+            to = end[a:b][better]
+            best[to], came[to], by[to] = total[better], start[a:b][better], piece[a:b][better]
+
+        at, live, taken = ends.copy(), np.arange(len(segments)), []
+        while len(live):  # back from the ends
+            here = at[live]
+            at[live] = came[here]
+            taken.append((came[here], by[here]))
+            live = live[at[live] > begins[live]]
+        start, piece = (np.concatenate(x) for x in zip(*taken))
+        order = np.argsort(start)
+        start, piece = start[order], piece[order]
+        count = np.where(piece >= 0, 1, width[start])  # a bare character has an id for each byte
+        each = np.repeat(np.arange(len(start)), count)
+        byte = data[start[each] + np.arange(len(each)) - (np.cumsum(count) - count)[each]]
+        ids = np.where(piece[each] >= 0, piece[each], self.byte_ids[byte]).astype(np.int32).tobytes()
+        edges = 4 * np.searchsorted(owner[start[each]], np.arange(len(segments) + 1))
+        return [ids[a:b] for a, b in zip(edges.tolist(), edges[1:].tolist())]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids; without the marker that encoding put first."""
-        found = self.bytes_of
-        return b"".join([found[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
 _models: dict[str, PieceModel] = {}  # one for each file and Python process
@@ -171,7 +217,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", output: str = "
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
         model = _model(model_file)
-        return pd.Series([None if t is None else model.encode(t) for t in texts], dtype=object)
+        return pd.Series(list(model.encode_all(texts)), dtype=object)
 
     return docs.withColumn(output, ids(F.col(text)))
 
@@ -181,6 +227,6 @@ def decode(docs: DataFrame, model_file: str, ids: str = "ids", output: str = "te
     @F.pandas_udf("string")
     def texts(lists: pd.Series) -> pd.Series:
         model = _model(model_file)
-        return pd.Series([None if x is None else model.decode(x) for x in lists], dtype=object)
+        return pd.Series([None if x is None else model.decode(x.tolist()) for x in lists], dtype=object)
 
     return docs.withColumn(output, texts(F.col(ids)))
