@@ -19,6 +19,7 @@ from fleetpulse.llm.text_hash import ShingleSets, text_groups
 
 FILTER_BITS = 1 << 26
 MAX_COMMON = 1 << 18
+_COUNTED_TOGETHER = 1 << 23
 Ends = Callable[[bytes, np.ndarray], np.ndarray]
 
 
@@ -38,17 +39,26 @@ def common_shingles(texts: DataFrame, ends: Ends, size: int) -> np.ndarray:
     or more sets of a group hold; the sums of all tasks decide.  The result orders
     shingles and has no influence on which sets match."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
         for batch in batches:
-            for _, data, bounds in text_groups(batch.column(0).to_pylist(), 1 << 23):
+            for _, data, bounds in text_groups(batch.column(0).to_pylist()):
                 sets = ShingleSets(data, ends(data, bounds), size)
-                _, one = np.unique(sets.keys, return_index=True)  # equal sets count once
-                distinct = np.zeros(len(sets.keys), bool)
-                distinct[one] = True
-                found = np.sort(sets.hashes[distinct[sets.owner]])
-                edge = np.flatnonzero(np.diff(found, prepend=found[:1] + np.uint64(1), append=found[-1:] + np.uint64(1)))
-                n = np.diff(edge)
-                often = n >= 3
-                yield pa.RecordBatch.from_arrays([signed(found[edge[:-1]][often]), pa.array(n[often])], ["h", "n"])
+                waiting.append((sets.keys, sets.sizes, sets.hashes))
+                held += len(data)
+                if held >= _COUNTED_TOGETHER:
+                    yield often(waiting)
+                    waiting, held = [], 0
+        if waiting:
+            yield often(waiting)
+
+    def often(sets: list[tuple]) -> pa.RecordBatch:
+        keys, sizes, hashes = (np.concatenate(x) for x in zip(*sets))
+        distinct = np.zeros(len(keys), bool)
+        distinct[np.unique(keys, return_index=True)[1]] = True  # equal sets count once
+        found = np.sort(hashes[np.repeat(distinct, sizes)])
+        edge = np.flatnonzero(np.diff(found, prepend=found[:1] + np.uint64(1), append=found[-1:] + np.uint64(1)))
+        n = np.diff(edge)
+        return pa.RecordBatch.from_arrays([signed(found[edge[:-1]][n >= 3]), pa.array(n[n >= 3])], ["h", "n"])
 
     top = (texts.mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "h").limit(MAX_COMMON).toPandas())
@@ -84,7 +94,8 @@ def tiles(tokens: DataFrame) -> DataFrame:
     Rows may repeat: copies in several tasks give the same set more than once, and each
     set must count once for the combined value to tell which sets a tile holds."""
     node = F.col("node")
-    return (tokens.select("token", "node").distinct().groupBy("token")
+    # Dealt out by token once, the rows need no other shuffle to be told apart and grouped.
+    return (tokens.select("token", "node").repartition("token").distinct().groupBy("token")
             .agg(F.min(node).alias("pivot"), F.max(node).alias("_last"), F.bit_xor(node).alias("_all"),
                  F.min(node.bitwiseXOR(F.col("token"))).alias("_any"), F.count(F.lit(1)).alias("_n"))
             .where("pivot < _last").groupBy("pivot", "_last", "_all", "_n").agg(F.min(F.struct("token", "_any")).alias("x"))
