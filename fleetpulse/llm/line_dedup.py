@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.set_join import (bitmaps, common_shingles, ends_of, keep_held, may_hold, membership_filter,
+from fleetpulse.llm.set_join import (bitmaps, common_shingles, ends_of, free_finished, keep_held, may_hold, membership_filter,
                                      overlap_bound, signed, similar, tiles, verify)
 from fleetpulse.llm.text_hash import ShingleSets, text_groups
 from fleetpulse.session import ensure_checkpoint_dir
@@ -63,6 +63,7 @@ def repeated_lines(docs: DataFrame, key: str, text: str, size: int, percent: int
 
     shared_tokens = tiles(texts.mapInArrow(prefixes, "token long, node long")).select("token")
     shared = share(membership_filter(shared_tokens, "token"))
+    free_finished(docs.sparkSession)
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,12 +100,14 @@ def repeated_lines(docs: DataFrame, key: str, text: str, size: int, percent: int
                .select(F.col("x.tokens").alias("token"),
                        F.struct("first", "node", "n", F.col("x.places").alias("at"), *_BITS).alias("s"))
                .join(shared_tokens, "token").checkpoint())
+    free_finished(docs.sparkSession)
 
     # Most repeats show against the first line of their shingle; the rest meet all earlier ones.
     heads = members.groupBy("token").agg(F.min("s").alias("t")).checkpoint()
     pairs = (members.join(heads, "token").where("s.node != t.node").where(_may_match("s", "t", percent))
              .select(F.col("s.node").alias("a"), F.col("t.node").alias("b")).distinct().checkpoint())
     gone = verify(pairs, keep_held(stored, "k", ends_of(pairs)), percent).select(F.col("a").alias("node")).distinct().checkpoint()
+    free_finished(docs.sparkSession)
     left = members.withColumn("node", F.col("s.node")).join(gone, "node", "left_anti").select("token", "s")
     earlier = members.select("token", F.col("s").alias("t"))
     others = (left.join(earlier, "token").where("t.first < s.first").where(_may_match("s", "t", percent))
@@ -112,6 +115,7 @@ def repeated_lines(docs: DataFrame, key: str, text: str, size: int, percent: int
               .join(pairs, ["a", "b"], "left_anti").checkpoint())
     gone = gone.union(verify(others, keep_held(stored, "k", ends_of(others)), percent).select("a")).distinct()
 
+    free_finished(docs.sparkSession)
     kept = first.join(gone, "node", "left_anti").select("node", "first").checkpoint()
     again = (rows.select("key", "line", "node").join(kept, "node", "left")
              .where(F.col("first").isNull() | (F.struct("key", "line") != F.col("first"))))

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.set_join import (bitmaps, common_shingles, components, ends_of, keep_held, may_hold,
+from fleetpulse.llm.set_join import (bitmaps, common_shingles, components, ends_of, free_finished, keep_held, may_hold,
                                      membership_filter, overlap_bound, read_sets, signed, similar, tiles, verify,
                                      whole_texts)
 from fleetpulse.llm.text_hash import ShingleSets, text_groups
@@ -85,6 +85,7 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
 
     shared_tokens = tiles(texts.mapInArrow(prefixes, "token long, node long"))
     shared = share(membership_filter(shared_tokens, "token"))
+    free_finished(docs.sparkSession)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,6 +114,8 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
     members = (sets.select("node", signature.alias("s"), F.explode("tokens").alias("token"))
                .join(shared_tokens, "token").checkpoint())
 
+    free_finished(docs.sparkSession)
+
     pivots = sets.select(F.col("node").alias("pivot"), signature.alias("t"))
     met = members.select("node", "s", F.explode(F.create_map(F.lit(True), "pivot", F.lit(False), "other")).alias("least", "pivot"))
     part = overlap_bound("s", "t", _BITS) / (F.col("s.n") + F.col("t.n"))
@@ -120,8 +123,10 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
              .groupBy(F.col("node").alias("a"), "least").agg(F.max(F.struct(part.alias("part"), "pivot")).alias("x"))
              .select("a", F.col("x.pivot").alias("b")).distinct().checkpoint())
     links = _links(pairs, sets, docs, size, percent)
+    free_finished(docs.sparkSession)
     near = _unconnected_pairs(members, components(links), percent)
     links = links.union(_links(near, sets, docs, size, percent))
+    free_finished(docs.sparkSession)
 
     labels = sets.select("node", "least").join(components(links), "node", "left").withColumn(
         "label", F.coalesce("label", "node"))

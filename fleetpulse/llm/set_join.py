@@ -8,11 +8,12 @@ Ordering by rarity keeps passages that many texts share out of those prefixes.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.text_hash import ShingleSets, text_groups
@@ -23,6 +24,15 @@ _COUNTED_TOGETHER = 1 << 23
 Ends = Callable[[bytes, np.ndarray], np.ndarray]
 
 
+def free_finished(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle and checkpoint files of results that are no longer in use.
+
+    It does so when the driver's JVM collects what refers to them, which a busy cluster's
+    driver may not do for hours while the files of every round pile up on the executors."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def whole_texts(data: bytes, ends: np.ndarray) -> np.ndarray:
     """Segments that are whole texts."""
     return ends
@@ -181,6 +191,7 @@ def components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
     while True:
         edges = hang(hang(edges, True).checkpoint(), False).checkpoint()
+        free_finished(edges.sparkSession)
         labels, inner = edges.groupBy("a").count(), edges.select(F.col("b").alias("a")).distinct()
         if labels.where("count > 1").isEmpty() and edges.join(inner, "a", "left_semi").isEmpty():
             break
