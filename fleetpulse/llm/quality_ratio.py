@@ -92,7 +92,8 @@ def form_ngrams(text: Column) -> Column:
 
 def fit_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
                clip: float = 4.0) -> list[float]:
-    """Log-likelihood ratio of each bucket: trusted texts against the whole corpus.
+    """Log-likelihood ratio of each bucket: trusted texts against the whole corpus.  Without
+    trusted texts nothing tells n-grams apart and all ratios are 0, so the base rules decide.
 
     The raw counts cover all rows of ``docs``; the trusted ones all those whose key is
     in ``trusted``.  Keys fall into a fixed number of slots, and texts in slots without a
@@ -108,6 +109,8 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: s
     marked = possible.select("text", "_trusted").union(others.select("text", F.lit(None).cast("int")))
     grams = marked.select(F.explode(form_ngrams(F.col("text"))).alias("bucket"), F.coalesce("_trusted", F.lit(0)).alias("t"))
     found = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.sum("t").alias("trusted")).collect()
+    if not any(r["trusted"] for r in found):
+        return [0.0] * BUCKETS
     raw_total = sum(r["raw"] for r in found) + BUCKETS
     trusted_total = sum(r["trusted"] for r in found) + BUCKETS
     ratios = [0.0] * BUCKETS

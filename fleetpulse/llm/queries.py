@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import (html_text, line_dedup, near_duplicates, packing, periodic_runs, prefix_trie,
-                            quality_classifier, quality_ratio, sentencepiece_codec, source_mix, url_filter, vector_search)
+                            quality_classifier, quality_ratio, sentencepiece_codec, source_mix, url_filter, vector_search,
+                            warc)
 from fleetpulse.operators.common import bounded_broadcast
 from fleetpulse.operators.quantiles import global_positions
-from fleetpulse.session import ensure_checkpoint_dir
+from fleetpulse.session import ensure_checkpoint_dir, new_workspace
 from fleetpulse.sources.tables import table_path
 
 
@@ -69,6 +70,24 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "unwanted")
 
 
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives, equal long payloads once, read them back and assemble the captures.
+
+    A page without an id is a capture like any other."""
+    folder = new_workspace(spark, "archives") + "/warc"
+    pages = warc.mark_revisits(read(spark, data_dir, "pages").select("page_id", "url", F.col("html").alias("payload")), "page_id")
+    # Pages that repeat an id with other content are captures of their own.
+    name = lambda page: F.concat_ws("-", F.coalesce(page.cast("string"), F.lit("none")), F.col("digest"))
+    revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
+    warc.write(pages.withColumns({"capture_id": name(F.col("page_id")), "refers_to": F.when(revisit, name(F.col("original")))}), folder)
+    page = lambda c: F.nullif(F.regexp_extract(c, r"<urn:capture:(-?\d+)-", 1), F.lit("")).cast("long")
+    return warc.assemble(warc.read(spark, folder)).select(
+        page(F.col("capture_id")).alias("page_id"), "capture.payload_bytes", "capture.payload_digest", "capture.record_type",
+        page(F.col("capture.refers_to")).alias("refers_to"), F.col("capture.uri").alias("url"),
+        F.col("request.record_id").isNotNull().alias("has_request"), F.col("metadata.record_id").isNotNull().alias("has_metadata"),
+        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+
+
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = html_text.extract(read(spark, data_dir, "pages"))

@@ -7,8 +7,7 @@ joins them again into one nested row a capture.
 
 Archives are written by Spark's text writer, a record a row, so they are committed
 like any other table.  They are read file by file; a task holds one file at a
-time, so files should stay within a few hundred megabytes (set
-``spark.sql.files.maxRecordsPerFile`` when writing).
+time, so ``write`` begins a new file after so many records.
 
 Null payloads count as empty and null URLs are left out of the records.  Records
 that repeat an id are one capture with a count.  A record cut off by the end of
@@ -57,7 +56,7 @@ def _record(kind: Column | str, capture: Column, suffix: str, media: str, conten
 
 
 def write(captures: DataFrame, path: str, capture_id: str = "capture_id", url: str = "url",
-          payload: str = "payload", refers_to: str = "refers_to", date: str = "2026-01-01T00:00:00Z") -> None:
+          payload: str = "payload", refers_to: str = "refers_to", date: str = "2026-01-01T00:00:00Z", per_file: int = 30_000) -> None:
     """Write each capture's records to gzip files under ``path``, which must not exist.
 
     ``refers_to`` holds the capture id whose payload a revisit repeats, or null."""
@@ -77,7 +76,7 @@ def write(captures: DataFrame, path: str, capture_id: str = "capture_id", url: s
     about = _record("metadata", capture, ":metadata", "application/warc-fields",
                     F.concat(F.lit("payloadBytes: "), F.octet_length(body), F.lit(END)), when, uri, together)
     (captures.select(F.explode(F.array(request, main, about)).alias("value"))
-     .write.option("lineSep", END * 2).option("compression", "gzip").text(path))
+     .write.option("lineSep", END * 2).option("compression", "gzip").option("maxRecordsPerFile", per_file).text(path))
 
 
 def _parse(file: io.BufferedIOBase) -> Iterator[dict]:
