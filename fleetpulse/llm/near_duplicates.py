@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.set_join import (bitmaps, common_shingles, components, ends_of, free_finished, keep_held, may_hold,
+from fleetpulse.llm.set_join import (bitmaps, common_shingles, components, ends_of, free_finished, may_hold,
                                      membership_filter, overlap_bound, read_sets, signed, similar, tiles, verify,
                                      whole_texts)
 from fleetpulse.llm.text_hash import ShingleSets, text_groups
@@ -52,8 +52,8 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percen
     """The similar ones of the (a, b) pairs; only the texts of their sets are hashed again."""
     pairs = _still_possible(pairs, sets, percent)
     owners = ends_of(pairs).distinct().join(sets, F.col("k") == F.col("node")).select(F.xxhash64("least").alias("h"))
-    texts = keep_held(docs.select("text", F.xxhash64("key").alias("h")), "h", owners).select("text")
-    return verify(pairs, keep_held(read_sets(texts, size), "k", ends_of(pairs)), percent).checkpoint()
+    texts = docs.select("text", F.xxhash64("key").alias("h"))
+    return verify(pairs, read_sets(texts, size, owners, ends_of(pairs)), percent).checkpoint()
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:

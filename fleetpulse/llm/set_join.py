@@ -148,17 +148,25 @@ def keep_held(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     return rows.mapInArrow(chosen, rows.schema)
 
 
-def read_sets(texts: DataFrame, size: int) -> DataFrame:
-    """(k, s): key and sorted array of each text's set."""
+def read_sets(texts: DataFrame, size: int, owners: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(k, s): key and sorted array of the sets of (text, h) rows, without most of those whose
+    ``h`` is not among the owners or whose key is not wanted.
+
+    All is done in one pass through Python, as each further one would hold a worker of its own."""
+    share = texts.sparkSession.sparkContext.broadcast
+    held, named = (share(membership_filter(x, x.columns[0])) for x in (owners, wanted))
+
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, bounds in text_groups(batch.column(0).to_pylist()):
+            needed = may_hold(held.value, batch.column(1).to_numpy().view(np.uint64))
+            for _, data, bounds in text_groups(batch.column(0).filter(pa.array(needed)).to_pylist()):
                 sets = ShingleSets(data, bounds, size)
                 edges = pa.array(np.append(sets.offsets, len(sets.hashes)), pa.int32())
-                yield pa.RecordBatch.from_arrays(
+                found = pa.RecordBatch.from_arrays(
                     [signed(sets.keys), pa.ListArray.from_arrays(edges, signed(sets.hashes))], ["k", "s"])
+                yield found.filter(pa.array(may_hold(named.value, sets.keys)))
 
-    return texts.mapInArrow(arrays, "k long, s array<long>")
+    return texts.select("text", "h").mapInArrow(arrays, "k long, s array<long>")
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
