@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from fleetpulse.operators import curate as cur
 from fleetpulse.operators import demand
 from fleetpulse.operators import features as feat
+from fleetpulse.operators import history
 from fleetpulse.operators import monitoring as mon
+from fleetpulse.operators import partners
 from fleetpulse.operators import quality as dq
 from fleetpulse.operators import reports as rep
 from fleetpulse.operators import reviews as rev
@@ -297,6 +299,16 @@ def build_feature_table(spark: SparkSession, data_dir: str, snapshot_date=DEFAUL
     return wh.publish_features(features, version)
 
 
+def asset_history_features(spark: SparkSession, data_dir: str, version: str = "history_v1",
+                           warehouse: Warehouse | None = None) -> DataFrame:
+    """Each curated row with its asset's own past (changes, averages, failures known by then),
+    published as a feature table version of its own."""
+    wh = warehouse or Warehouse.create(spark, data_dir)
+    t = Tables(spark, data_dir)
+    curated = cur.curated_rows(t.fleet_snapshot(), t.asset_type_dim(), t.quarantine_log(), history.HISTORY_INPUTS)
+    return wh.publish_features(history.asset_history(curated), version, history.HISTORY_DESCRIPTIONS)
+
+
 def hash_split_signed(spark: SparkSession, data_dir: str) -> DataFrame:
     """md5-hash split with signed remainder (every negative hash is train)."""
     return _hash_split(spark, data_dir, "signed")
@@ -366,6 +378,13 @@ def maintenance_queue(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_
                                  _date(plan_date or snapshot_date))
 
 
+def maintenance_plan_backtest(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT) -> DataFrame:
+    """Whether the work queue acts in time: failures before and after each tier's due date."""
+    outcomes = curated_snapshot(spark, data_dir, snapshot_date,
+                                ["asset_id", "failure_within_30d", "days_to_next_failure_or_censor"])
+    return rep.plan_outcomes(outcomes, Tables(spark, data_dir).fleet_scores(), _date(snapshot_date))
+
+
 def critical_alerts(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT) -> DataFrame:
     """Critical assets; those scored by an Elevated-risk model need human review."""
     return rep.critical_alerts(_overview(spark, data_dir, snapshot_date),
@@ -704,6 +723,38 @@ def retrain_model(spark: SparkSession, data_dir: str, previous_snapshot="2026-10
     return spark.createDataFrame(rows, "model_version string, test_rows long, auc double, recall double")
 
 
+def retrain_with_feedback(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
+                          version: str = "gbt_feedback", run_time=DEFAULT_RUN_TIME, params: dict | None = None,
+                          warehouse: Warehouse | None = None) -> DataFrame:
+    """Fit the main model on observed outcomes and again on labels corrected by reviewers, and
+    test both on the same observed outcomes.  The second is saved with its card.
+
+    Rows whose label is not 0 or 1 are not learned from; a model without rows has no figures."""
+    wh = warehouse or Warehouse.create(spark, data_dir)
+    features = cut_lineage(feature_table(spark, data_dir, snapshot_date))
+    labels = rev.feedback_labels(features, Tables(spark, data_dir).review_feedback())
+    observed, training = F.col(mx.LABEL), F.col("data_split") == "train"
+    both = cut_lineage(features.join(labels.select("asset_id", "training_label"), "asset_id"))
+    corrected = both.withColumn("_observed", observed).withColumn(
+        mx.LABEL, F.when(training, F.col("training_label")).otherwise(observed))
+    relabelled = corrected.where(training & observed.isin(0, 1) & ~observed.eqNullSafe(F.col("_observed"))).count()
+    rows = []
+    for source, data, changed in (("observed", features, 0), ("feedback", corrected, relabelled)):
+        data = data.select(features.columns).where(observed.isin(0, 1))
+        if data.where(training).isEmpty():
+            rows.append((source, 0, 0, data.where("data_split = 'test'").count(), None, None, None))
+            continue
+        if source == "observed":
+            fitted = trained_model(spark, data_dir, tr.GBT, source, snapshot_date, params, features=data)
+        else:
+            fitted = tr.train(data, tr.GBT, version, params)
+            register_model(spark, wh, fitted, _date(snapshot_date), _ts(run_time))
+        m = fitted.metrics
+        rows.append((source, fitted.train_rows, changed, fitted.test_rows, m["auc"], m["precision"], m["recall"]))
+    return spark.createDataFrame(rows, "label_source string, train_rows long, relabelled_rows long, test_rows long, "
+                                       "auc double, precision double, recall double")
+
+
 def tune_boosted_trees(spark: SparkSession, data_dir: str, snapshot_date=DEFAULT_SNAPSHOT,
                        depths=(4, 6), trees=(100, 300), version: str = "gbt_tuned",
                        run_time=DEFAULT_RUN_TIME, warehouse: Warehouse | None = None) -> DataFrame:
@@ -906,3 +957,12 @@ def demand_forecast(spark: SparkSession, data_dir: str, start="2001-10-01") -> D
     t = Tables(spark, data_dir)
     regions = demand.supplier_regions(t.read("supplier"), t.read("nation"), t.read("region"))
     return demand.forecast(demand.daily_demand(t.read("lineitem"), regions, _date(start)), _date(start))
+
+
+def partner_risk_score(spark: SparkSession, data_dir: str, before="2001-10-01",
+                       weights=(1.0, 1.0, 1.0), threshold: float = 1.0) -> DataFrame:
+    """Risk of each shipping partner per month from open shipments, returns and cost, compared
+    with the month's other partners; those above the threshold are to be escalated."""
+    t = Tables(spark, data_dir)
+    months = partners.partner_months(t.read("lineitem"), t.read("part"), _date(before))
+    return partners.risk_scores(months, tuple(weights), threshold)

@@ -7,7 +7,7 @@ rows; Spark (adaptive) chooses broadcast or sort-merge from the runtime size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,6 +99,18 @@ TIER_ACTIONS = {
 }
 
 
+def _planned(tier: Column, plan_date) -> tuple[Column, Column]:
+    """Action and due date of a risk tier."""
+    d = F.lit(plan_date).cast("date")
+    action = F.lit(None).cast("string")
+    due = F.lit(None).cast("date")
+    for name, (act, days) in TIER_ACTIONS.items():
+        action = F.when(tier == name, act).otherwise(action)
+        if days is not None:
+            due = F.when(tier == name, F.date_add(d, days)).otherwise(due)
+    return action, due
+
+
 def maintenance_queue(overview: DataFrame, plan_date) -> DataFrame:
     """Scored assets as a per-depot work queue, riskiest first.
 
@@ -107,14 +119,8 @@ def maintenance_queue(overview: DataFrame, plan_date) -> DataFrame:
     (depot, probability desc, id) order over range partitions, and each depot's
     first position (one row per depot) is subtracted.
     """
-    d = F.lit(plan_date).cast("date")
     tier = F.col("risk_tier")
-    action = F.lit(None).cast("string")
-    due = F.lit(None).cast("date")
-    for name, (act, days) in TIER_ACTIONS.items():
-        action = F.when(tier == name, act).otherwise(action)
-        if days is not None:
-            due = F.when(tier == name, F.date_add(d, days)).otherwise(due)
+    action, due = _planned(tier, plan_date)
     scored = (overview.where(tier.isNotNull())
               .select("asset_id", "depot_location", "risk_tier", "predicted_probability",
                       action.alias("action"), due.alias("due_date")))
@@ -130,6 +136,26 @@ def maintenance_queue(overview: DataFrame, plan_date) -> DataFrame:
                          (F.col("_pos") - F.col("_start") + 1).cast("int").alias("queue_position"))
 
 
+def plan_outcomes(curated: DataFrame, scores: DataFrame, plan_date) -> DataFrame:
+    """Per risk tier of the queue planned on ``plan_date``: failures that came after the
+    action was due, and those that came before or without one.
+
+    ``curated`` has the outcomes of the snapshot taken on that date."""
+    queue = curated.join(scores.where(F.col("risk_tier").isNotNull()).select("asset_id", "risk_tier"), "asset_id")
+    _, due = _planned(F.col("risk_tier"), plan_date)
+    days = F.col("days_to_next_failure_or_censor").cast("int")
+    failed_on = F.date_add(F.lit(plan_date).cast("date"), days)
+    failed = F.col("failure_within_30d") == 1
+    in_time = F.coalesce(failed_on > due, F.lit(False))
+    return queue.groupBy("risk_tier").agg(
+        F.count(F.lit(1)).alias("assets"),
+        F.count_if(F.col("failure_within_30d").isNull()).alias("unknown_outcomes"),
+        F.count_if(failed).alias("failures"),
+        F.count_if(failed & in_time).alias("failures_in_time"),
+        F.count_if(failed & days.isNotNull() & ~in_time).alias("failures_too_late"),
+        F.count_if(failed & days.isNull()).alias("failures_undated"))
+
+
 def critical_alerts(overview: DataFrame, model_cards: DataFrame) -> DataFrame:
     elevated = (model_cards.where(F.col("risk_classification") == "Elevated")
                 .select(F.col("model_version").alias("_mv")).distinct()

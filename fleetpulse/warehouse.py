@@ -86,7 +86,8 @@ class Warehouse:
         return PartitionedTable(self.spark, self.path("features/fleet_health_history"), schema)
 
     # --- features and models ----------------------------------------------
-    def publish_features(self, features: DataFrame, version: str = "v1") -> DataFrame:
+    def publish_features(self, features: DataFrame, version: str = "v1",
+                         column_descriptions: dict[str, str] = FEATURE_DESCRIPTIONS) -> DataFrame:
         """Write feature table ``version`` (replacing only it) with descriptions.
 
         Fails when asset_id repeats or is NULL within a snapshot date."""
@@ -96,7 +97,7 @@ class Warehouse:
             raise ValueError(f"feature key repeats or is NULL: {bad[0]['asset_id']!r}")
         target = self.path(f"features/fleet_health_features/version={version}")
         features.write.mode("overwrite").parquet(target)
-        descriptions = [(k, v) for k, v in FEATURE_DESCRIPTIONS.items()]
+        descriptions = [(k, v) for k, v in column_descriptions.items()]
         (self.spark.createDataFrame(descriptions, "column_name string, description string")
          .coalesce(1).write.mode("overwrite").json(self.path(f"features/descriptions/version={version}")))
         return self.spark.read.parquet(target)

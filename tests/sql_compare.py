@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["fleet_snapshot", "extract_lines", "asset_type_dim", "quarantine_log", "fleet_scores",
-          "review_feedback", "feature_baseline", "drift_log", "model_cards", "distribution_log"]
+          "review_feedback", "feature_baseline", "drift_log", "model_cards", "distribution_log", "lineitem", "part"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,8 @@ from fleetpulse import jobs
 from fleetpulse.sql import expected_sql
 from sql_compare import compare, duck_connection
 
-ZSCORE_TOLERANCE = 0.0015  # z-scores near a rounding edge may differ by 0.001
+# Rounded scores near a rounding edge may differ by one in their last place.
+TOLERANCE = {"fault_code_zscore": 0.0015, "partner_risk_score": 0.0000015}
 
 CASES = sorted(n for n in expected_sql() if hasattr(jobs, n))
 
@@ -19,14 +20,14 @@ def duck(sf001):
 @pytest.mark.parametrize("name", CASES)
 def test_job_matches_expected_sql(spark, sf001, duck, name):
     df = getattr(jobs, name)(spark, sf001)
-    tol = ZSCORE_TOLERANCE if name == "fault_code_zscore" else 0.0
-    assert compare(df, duck, expected_sql()[name], tol) is None
+    assert compare(df, duck, expected_sql()[name], TOLERANCE.get(name, 0.0)) is None
 
 
 @pytest.mark.parametrize("name", ["curate_snapshot", "quality_scorecard_by_snapshot", "raw_dedup_latest",
                                   "key_check", "foreign_key_check", "maintenance_recency_quintile",
-                                  "recall_threshold", "drift_by_snapshot"])
+                                  "recall_threshold", "drift_by_snapshot", "partner_risk_score",
+                                  "asset_history_features", "maintenance_plan_backtest"])
 def test_job_matches_expected_sql_on_odd_tables(spark, data_root, name):
     odd = f"{data_root}/odd"
     df = getattr(jobs, name)(spark, odd)
-    assert compare(df, duck_connection(odd), expected_sql()[name]) is None
+    assert compare(df, duck_connection(odd), expected_sql()[name], TOLERANCE.get(name, 0.0)) is None
