@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.set_join import (bitmaps, common_shingles, ends_of, free_finished, keep_held, may_hold, membership_filter,
-                                     overlap_bound, signed, similar, tiles, verify)
+from fleetpulse.llm.set_join import (bitmaps, common_shingles, ends_of, first_seen, free_finished, keep_held, may_hold,
+                                     membership_filter, overlap_bound, signed, similar, tiles, verify)
 from fleetpulse.llm.text_hash import ShingleSets, text_groups
 from fleetpulse.session import ensure_checkpoint_dir
 
@@ -55,7 +55,7 @@ def repeated_lines(docs: DataFrame, key: str, text: str, size: int, percent: int
             for _, data, bounds in text_groups(batch.column(0).to_pylist()):
                 sets = ShingleSets(data, line_ends(data, bounds), size)
                 token, owner, _ = sets.prefixes(common.value, percent)
-                new = np.array([k not in given and not given.add(k) for k in sets.keys.tolist()], bool)
+                new = first_seen(sets.keys, given)
                 token, owner = token[new[owner]], owner[new[owner]]
                 yield pa.RecordBatch.from_arrays([signed(token), signed(sets.keys[owner])], ["token", "node"])
             if len(given) > 1_000_000:
@@ -66,6 +66,8 @@ def repeated_lines(docs: DataFrame, key: str, text: str, size: int, percent: int
     free_finished(docs.sparkSession)
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every line; what it is compared by stands at the first of equal sets of a task."""
+        given: set[int] = set()
         for batch in batches:
             keys = batch.column(1)
             for first, data, bounds in text_groups(batch.column(0).to_pylist()):
@@ -74,7 +76,7 @@ def repeated_lines(docs: DataFrame, key: str, text: str, size: int, percent: int
                 number = np.arange(len(ends)) - np.searchsorted(doc, doc)
                 sets = ShingleSets(data, ends, size)
                 token, owner, at = sets.prefixes(common.value, percent)
-                keep = may_hold(shared.value, token)
+                keep = may_hold(shared.value, token) & first_seen(sets.keys, given)[owner]
                 token, owner, at = token[keep], owner[keep], at[keep]
                 edges = pa.array(np.searchsorted(owner, np.arange(len(ends) + 1)), pa.int32())
                 meets = np.bincount(owner, minlength=len(ends)) > 0  # the other lines are compared with none
@@ -83,14 +85,17 @@ def repeated_lines(docs: DataFrame, key: str, text: str, size: int, percent: int
                 out = pa.RecordBatch.from_arrays(
                     [keys.take(pa.array(doc + first)), pa.array(number), signed(sets.keys), pa.array(sets.sizes),
                      pa.ListArray.from_arrays(edges, signed(token)), pa.ListArray.from_arrays(edges, pa.array(at)),
-                     pa.ListArray.from_arrays(bits, signed(bitmaps(sets, len(_BITS))[meets].ravel())),
+                     pa.ListArray.from_arrays(bits, signed(bitmaps(sets, len(_BITS), meets).ravel())),
                      pa.ListArray.from_arrays(spans, signed(sets.hashes[meets[sets.owner]]))], names)
                 yield out.filter(pa.array(sets.sizes > 0))
+            if len(given) > 1_000_000:
+                given.clear()
 
     names = ["key", "line", "node", "n", "tokens", "places", "bits", "shingles"]
     kind = docs.schema["key"].dataType.simpleString()
-    rows = docs.mapInArrow(lines, f"key {kind}, line long, node long, n long, tokens array<long>, "
-                                  "places array<long>, bits array<long>, shingles array<long>").where("key is not null").checkpoint()
+    rows = docs.where("key is not null").mapInArrow(
+        lines, f"key {kind}, line long, node long, n long, tokens array<long>, "
+               "places array<long>, bits array<long>, shingles array<long>").checkpoint()
     first = rows.groupBy("node").agg(F.min(F.struct("key", "line")).alias("first")).checkpoint()
     meeting = rows.where(F.size("tokens") > 0)
     stored = meeting.select(F.col("node").alias("k"), F.col("shingles").alias("s"))

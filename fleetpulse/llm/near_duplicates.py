@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.set_join import (bitmaps, common_shingles, components, ends_of, free_finished, may_hold,
+from fleetpulse.llm.set_join import (bitmaps, common_shingles, components, ends_of, first_seen, free_finished, may_hold,
                                      membership_filter, overlap_bound, read_sets, signed, similar, tiles, verify,
                                      whole_texts)
 from fleetpulse.llm.text_hash import ShingleSets, text_groups
@@ -77,7 +77,7 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int =
             for _, data, ends in text_groups(batch.column(0).to_pylist()):
                 sets = ShingleSets(data, ends, size)
                 token, owner, _ = sets.prefixes(common.value, percent)
-                new = np.array([k not in given and not given.add(k) for k in sets.keys.tolist()], bool)
+                new = first_seen(sets.keys, given)
                 token, owner = token[new[owner]], owner[new[owner]]
                 yield pa.RecordBatch.from_arrays([signed(token), signed(sets.keys[owner])], ["token", "node"])
             if len(given) > 1_000_000:

@@ -117,11 +117,20 @@ def similar(n_a: Column, n_b: Column, common: Column, percent: int) -> Column:
     return 100 * common >= percent * (n_a + n_b - common)
 
 
-def bitmaps(sets: ShingleSets, words: int) -> np.ndarray:
-    """One row of 64-bit words per set: the parity of the shingles hashed to each bit."""
+def first_seen(keys: np.ndarray, given: set[int]) -> np.ndarray:
+    """Which sets are neither among those ``given`` before nor repeat an earlier key; all join ``given``."""
+    return np.array([k not in given and not given.add(k) for k in keys.tolist()], bool)
+
+
+def bitmaps(sets: ShingleSets, words: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """One row of 64-bit words per (wanted) set: the parity of the shingles hashed to each bit."""
     width = 64 * words
-    bit = (sets.hashes >> np.uint64(20)).astype(np.int64) % width
-    odd = np.bincount(sets.owner * width + bit, minlength=len(sets.sizes) * width) & 1
+    hashes, row, rows = sets.hashes, sets.owner, len(sets.sizes)
+    if wanted is not None:
+        held = wanted[row]
+        hashes, row, rows = hashes[held], (np.cumsum(wanted) - 1)[row[held]], int(wanted.sum())
+    bit = (hashes >> np.uint64(20)).astype(np.int64) % width
+    odd = np.bincount(row * width + bit, minlength=rows * width) & 1
     return np.packbits(odd.astype(np.uint8).reshape(-1, width), axis=1, bitorder="little").view(np.uint64)
 
 

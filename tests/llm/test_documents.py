@@ -104,6 +104,16 @@ def test_repeated_lines_match_brute_force(docs, texts):
     assert {r["doc_id"]: r["text"] for r in out.collect()} == expected
 
 
+def test_lines_of_rows_without_a_key_hide_no_repeats(spark):
+    line = " ".join(f"w{i}" for i in range(30))
+    near = line + " end"
+    rows = [(None, line), (1, near), (None, near), (2, line), (3, line + "\nother words stay here too")]
+    out = line_dedup.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert sorted((r["doc_id"], r["text"]) for r in out.where("doc_id is not null").collect()) == [
+        (1, near), (2, ""), (3, "other words stay here too")]
+    assert sorted(r["text"] for r in out.where("doc_id is null").collect()) == [line, near]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     assert near_duplicates.group(none).isEmpty() and line_dedup.drop_repeats(none).isEmpty()
