@@ -15,7 +15,9 @@ changes nothing.
 ``start_quality_checks`` runs the quality rules continuously.  Row rules are
 stateless and written per batch.  The uniqueness rule keeps a running count
 per (snapshot_date, asset_id) in Spark's state store (update mode); an id is
-reported once, in the batch where its count first reaches two.
+reported once, in the batch where its count first reaches two.  Given a
+quarantine log, each batch's violations also go there, so that curation leaves
+those assets out; a batch that runs again replaces its own entries.
 
 ``start_critical_alerts`` writes one alert per arriving Critical score.
 
@@ -27,6 +29,9 @@ nothing.
 
 from __future__ import annotations
 
+import hashlib
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +41,7 @@ from fleetpulse.operators.curate import dedup_latest
 from fleetpulse.operators.quality import DUPLICATE_ID, row_rule_violations
 from fleetpulse.plans.drift import snapshot_drift
 from fleetpulse.schemas import SCORES_SCHEMA, SNAPSHOT_NAMES, SNAPSHOT_SCHEMA
-from fleetpulse.sources.sinks import PartitionedTable, list_dirs
+from fleetpulse.sources.sinks import AppendLog, PartitionedTable, list_dirs
 
 STREAM_VIOLATION_COLUMNS = ["asset_id", "snapshot_date", "rule_violated", "detail"]
 
@@ -123,7 +128,18 @@ _VIOLATION_SCHEMA = "asset_id string, snapshot_date date, rule_violated string,
 
 def start_quality_checks(spark: SparkSession, source_path: str, dim: DataFrame, sink_path: str,
                          checkpoint_path: str, files_per_batch: int | None = 1,
-                         trigger: dict | None = None) -> list[StreamingQuery]:
+                         trigger: dict | None = None, log: AppendLog | None = None) -> list[StreamingQuery]:
+    """Start both kinds of rules; violations go to ``sink_path`` by snapshot date and, if given, to
+    the quarantine ``log``.  Only these two streams may append to the log while they run."""
+    one_at_a_time = threading.Lock()  # entries are numbered on from the last one
+    name = hashlib.sha256(checkpoint_path.encode()).hexdigest()[:16]
+
+    def quarantine(path: str, rule_kind: str, batch_id: int) -> None:
+        if log is not None:
+            found = spark.read.schema(_VIOLATION_SCHEMA).parquet(f"{path}/batch_id={batch_id}")
+            with one_at_a_time:
+                log.append(found.withColumn("quarantined_at", F.current_timestamp()), f"{name}-{rule_kind}-{batch_id}")
+
     rows_path = f"{sink_path}/row_rules"
     dup_path = f"{sink_path}/duplicates"
     stream = _reader(spark, source_path, SNAPSHOT_SCHEMA, files_per_batch)
@@ -131,6 +147,7 @@ def start_quality_checks(spark: SparkSession, source_path: str, dim: DataFrame,
     def row_batch(df: DataFrame, batch_id: int) -> None:
         found = row_rule_violations(df.select(*SNAPSHOT_NAMES), dim, carry=("snapshot_date",))
         _write_batch(found.select(*STREAM_VIOLATION_COLUMNS), rows_path, batch_id)
+        quarantine(rows_path, "rows", batch_id)
 
     counts = stream.groupBy("snapshot_date", "asset_id").agg(F.count(F.lit(1)).alias("n"))
 
@@ -142,6 +159,7 @@ def start_quality_checks(spark: SparkSession, source_path: str, dim: DataFrame,
             "asset_id", "snapshot_date", F.lit(DUPLICATE_ID).alias("rule_violated"),
             F.lit("count>1").alias("detail"))
         _write_batch(new, dup_path, batch_id)
+        quarantine(dup_path, "repeats", batch_id)
 
     q1 = _start(stream.writeStream.option("checkpointLocation", f"{checkpoint_path}/row_rules")
                 .foreachBatch(row_batch), trigger)
@@ -152,8 +170,10 @@ def start_quality_checks(spark: SparkSession, source_path: str, dim: DataFrame,
 
 
 def run_quality_checks_stream(spark: SparkSession, source_path: str, dim: DataFrame, sink_path: str,
-                              checkpoint_path: str, files_per_batch: int | None = 1) -> DataFrame:
-    for q in start_quality_checks(spark, source_path, dim, sink_path, checkpoint_path, files_per_batch):
+                              checkpoint_path: str, files_per_batch: int | None = 1,
+                              log: AppendLog | None = None) -> DataFrame:
+    """Process everything available, stop, and return all violations so far."""
+    for q in start_quality_checks(spark, source_path, dim, sink_path, checkpoint_path, files_per_batch, log=log):
         q.awaitTermination()
     return quality_sink(spark, sink_path)
 
