@@ -80,22 +80,17 @@ def _field_value(raw: Column, text: Column, dtype: T.DataType):
     return converted, ok, text
 
 
-def _file_headers(clean: DataFrame) -> DataFrame:
-    """One row per file: whether line 1 names the 45 source columns in order."""
+def _well_headed(lines: DataFrame) -> DataFrame:
+    """The files whose line 1 names the 45 source columns in order; no other line is read for it."""
     expected = F.array(*[F.lit(n) for n in SOURCE_NAMES])
-    header_ok = F.coalesce(F.col("_texts") == expected, F.lit(False))
-    files = clean.select("file_name").distinct()
-    heads = clean.where(F.col("line_no") == 1).select("file_name", header_ok.alias("_header_ok"))
-    return (files.join(heads, "file_name", "left")
-            .select("file_name", F.coalesce(F.col("_header_ok"), F.lit(False)).alias("_header_ok")))
+    return (clean_lines(lines.where(F.col("line_no") == 1)).where(F.col("_texts") == expected)
+            .select("file_name").distinct().withColumn("_named", F.lit(True)))
 
 
 def _with_headers(lines: DataFrame) -> DataFrame:
-    clean = clean_lines(lines)
-    headers = bounded_broadcast(_file_headers(clean))
-    n_fields = F.size(F.col("fields"))
-    good_shape = F.col("fields").isNotNull() & (n_fields == len(SOURCE_COLUMNS))
-    return clean.join(headers, "file_name", "left").withColumn("_good_shape", good_shape)
+    headed = clean_lines(lines).join(bounded_broadcast(_well_headed(lines)), "file_name", "left")
+    good_shape = F.col("fields").isNotNull() & (F.size("fields") == len(SOURCE_COLUMNS))
+    return headed.withColumns({"_header_ok": F.col("_named").isNotNull(), "_good_shape": good_shape}).drop("_named")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
