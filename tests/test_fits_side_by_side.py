@@ -26,3 +26,9 @@ def test_retraining(spark, sf001, fits):
     rows = jobs.retrain_model(spark, sf001).collect()
     assert sorted(fits) == ["gbt_retrained", "gbt_retrained_previous"]
     assert [r["model_version"] for r in rows] == ["previous", "current"] and rows[0]["test_rows"] == rows[1]["test_rows"] > 0
+
+
+def test_retraining_on_corrections(spark, sf001, fits):
+    rows = jobs.retrain_with_feedback(spark, sf001).collect()
+    assert sorted(fits) == ["gbt_feedback", "observed"]
+    assert [r["label_source"] for r in rows] == ["observed", "feedback"]
