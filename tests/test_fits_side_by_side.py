@@ -32,3 +32,9 @@ def test_retraining_on_corrections(spark, sf001, fits):
     rows = jobs.retrain_with_feedback(spark, sf001).collect()
     assert sorted(fits) == ["gbt_feedback", "observed"]
     assert [r["label_source"] for r in rows] == ["observed", "feedback"]
+
+
+def test_tuning(spark, sf001, fits):
+    rows = jobs.tune_boosted_trees(spark, sf001, depths=(1, 2), trees=(1, 2)).collect()
+    assert len(fits) == 2
+    assert [(r["max_depth"], r["n_trees"]) for r in rows] == [(1, 1), (1, 2), (2, 1), (2, 2)]
