@@ -15,7 +15,8 @@ changes nothing.
 ``start_quality_checks`` runs the quality rules continuously.  Row rules are
 stateless and written per batch.  The uniqueness rule keeps a running count
 per (snapshot_date, asset_id) in Spark's state store (update mode); an id is
-reported once, in the batch where its count first reaches two.  Given a
+reported once, in the batch where its count first reaches two.  The counts are
+kept on disk (RocksDB); memory holds only its write buffers and caches.  Given a
 quarantine log, each batch's violations also go there, so that curation leaves
 those assets out; a batch that runs again replaces its own entries.
 
@@ -31,6 +32,8 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +60,20 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start in here keep their state in RocksDB; a stream copies the session's settings when it starts.
+
+    One that continues from a checkpoint stays with the store that it began with."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 # --- ingest -------------------------------------------------------------------
 
 DEFAULT_KEY_BUCKETS = 16
@@ -163,9 +180,10 @@ def start_quality_checks(spark: SparkSession, source_path: str, dim: DataFrame,
 
     q1 = _start(stream.writeStream.option("checkpointLocation", f"{checkpoint_path}/row_rules")
                 .foreachBatch(row_batch), trigger)
-    q2 = _start(counts.writeStream.outputMode("update")
-                .option("checkpointLocation", f"{checkpoint_path}/duplicates")
-                .foreachBatch(dup_batch), trigger)
+    with _state_on_disk(spark):
+        q2 = _start(counts.writeStream.outputMode("update")
+                    .option("checkpointLocation", f"{checkpoint_path}/duplicates")
+                    .foreachBatch(dup_batch), trigger)
     return [q1, q2]
 
 
