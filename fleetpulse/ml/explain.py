@@ -26,13 +26,13 @@ def top_contributions(features: DataFrame, model: TrainedModel) -> DataFrame:
         if c is None or mean is None or c == 0.0:
             continue
         x = F.coalesce(F.col(f"n_{name}"), F.lit(mean))
-        terms.append(F.struct((F.lit(c) * (x - F.lit(mean))).alias("v"), F.lit(name).alias("name")))
+        pushed = F.lit(c) * (x - F.lit(mean))
+        # of equal contributions the first name has the greatest place
+        terms.append(F.when(pushed > 0, F.struct(pushed.alias("v"), F.lit(-len(terms)).alias("place"), F.lit(name).alias("name"))))
     rows = numeric_inputs(features, model.numeric_inputs)
     if not terms:
         return rows.select("asset_id", F.lit(None).cast("string").alias("top_contributing_feature"))
-    positive = F.filter(F.array(*terms), lambda t: t["v"] > 0)
-    best = F.array_max(F.transform(positive, lambda t: t["v"]))
-    name = F.array_min(F.transform(F.filter(positive, lambda t: t["v"] == best), lambda t: t["name"]))
+    name = F.array_max(F.array(*terms))["name"]
     return rows.select("asset_id", name.alias("top_contributing_feature"))
 
 
